@@ -73,5 +73,5 @@ def rate_percent(numerator, denominator) -> Column:
     The rounding is done in integers: ``(20000 n + d) div 2d`` hundredths.
     """
     n, d = _col(numerator).cast("long"), _col(denominator).cast("long")
-    hundredths = (F.lit(20000) * n + d).try_divide(F.lit(2) * d)
+    hundredths = F.try_divide(F.lit(20000) * n + d, F.lit(2) * d)
     return F.when(d > 0, F.floor(hundredths).cast("double") / F.lit(100.0))

@@ -1,7 +1,7 @@
 import pytest
 
 from marketlens.plans import orders as q
-from tests.helpers import assert_same_rows, data_dir, duck
+from tests.helpers import assert_same_rows, data_dir, duck, odd_dir
 
 CASES = [
     (q.join_lines_orders, q.JOIN_LINES_ORDERS_SQL),
@@ -17,8 +17,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("scale", ["0.01", "odd"])
+@pytest.mark.parametrize("folder", [data_dir("0.01"), odd_dir()], ids=["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, query, sql, scale):
-    folder = data_dir(scale) if scale != "odd" else data_dir("0.001").replace("sf0.001", "odd")
+def test_matches_sql(spark, query, sql, folder):
     assert_same_rows(query(spark, folder), duck(folder), sql)
