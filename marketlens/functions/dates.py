@@ -29,7 +29,8 @@ def quarter_hour_label(ts) -> Column:
     """``HH:00 - HH:15`` ... ``HH:45 - HH:60`` of a timestamp's hour and minute."""
     ts = _col(ts)
     start = F.floor(F.minute(ts) / 15) * 15
-    return F.format_string("%02d:%02d - %02d:%02d", F.hour(ts), start, F.hour(ts), start + 15)
+    label = F.format_string("%02d:%02d - %02d:%02d", F.hour(ts), start, F.hour(ts), start + 15)
+    return F.when(ts.isNotNull(), label)
 
 
 def as_timestamp(value) -> Column:
