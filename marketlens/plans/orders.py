@@ -166,3 +166,31 @@ PRODUCT_ID_VALID_SQL = (
 PRODUCT_ID_INVALID_SQL = (
     "SELECT * FROM catalog_products WHERE NOT regexp_matches(PRODUCTID, '[0-9]{5}')"
 )
+
+
+# The sales report stated in Spark SQL over temporary views of the three
+# inputs; text numbers follow the same rules as the DataFrame form.
+SALES_REPORT_SPARK_SQL = r"""
+WITH l AS (
+  SELECT productid,
+    CASE WHEN trim(orderid) RLIKE '^-?[0-9]+\\z' THEN try_cast(trim(orderid) AS BIGINT) END AS orderid,
+    CASE WHEN trim(numunits) RLIKE '^-?[0-9]+\\z' THEN try_cast(trim(numunits) AS INT) END AS numunits,
+    CASE WHEN trim(totalprice) RLIKE '^-?[0-9]+(\\.[0-9]+)?\\z'
+         THEN try_cast(trim(totalprice) AS DECIMAL(18,2)) END AS line_totalprice
+  FROM order_lines_view
+)
+SELECT o.state, o.city, CAST(SUM(ROUND(l.numunits * l.line_totalprice, 0)) AS DECIMAL(38,2)) AS total_sales
+FROM l
+JOIN orders_view o ON l.orderid = o.orderid
+JOIN products_view p ON p.PRODUCTID = l.productid
+GROUP BY o.state, o.city
+"""
+
+
+def sales_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales report by state and city as one SQL query over temporary views."""
+    lines, orders_df, products = _inputs(spark, data_dir)
+    lines.createOrReplaceTempView("order_lines_view")
+    orders_df.createOrReplaceTempView("orders_view")
+    products.createOrReplaceTempView("products_view")
+    return spark.sql(SALES_REPORT_SPARK_SQL)

@@ -21,3 +21,18 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, query, sql, folder):
     assert_same_rows(query(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("folder", [data_dir("0.01"), odd_dir()], ids=["sf0.01", "odd"])
+def test_sales_report_in_spark_sql(spark, folder):
+    assert_same_rows(q.sales_report_sql(spark, folder), duck(folder), q.SALES_BY_CITY_WHOLE_SQL)
+
+
+def test_order_messages_parse_to_the_same_objects(spark):
+    import json
+
+    folder = data_dir("0.01")
+    got = {r.key: json.loads(r.value) for r in q.order_messages(spark, folder).collect()}
+    want = {k: json.loads(v) for _, k, v in duck(folder).execute(q.ORDER_MESSAGES_SQL).fetchall()}
+    assert got == want
+    assert all(len(v) == 11 for v in got.values())
