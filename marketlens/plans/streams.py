@@ -156,3 +156,78 @@ SELECT DISTINCT id, userid, event_date, text FROM ({_PARSED}) WHERE id IS NOT NU
 ZIPCODE_STREAM_CONSUMER_SQL = (
     f"SELECT Zipcode, ZipCodeType, City, State FROM ({PARSED_ZIPCODES_SQL})"
 )
+
+
+def deliver_messages(
+    spark: SparkSession,
+    landing: str,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = 1,
+) -> None:
+    """One run of the message delivery job: every message file in ``landing``
+    not yet recorded in ``checkpoint`` is delivered to ``out``.
+
+    Progress is recorded in the checkpoint only after a batch's output is
+    committed, and the file sink records each batch's files once, so
+    stopping and running again with the same checkpoint delivers every
+    message exactly once."""
+    use_utc(spark)
+    stream = jobs.progress_rows(
+        sources.message_files(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    )
+    sinks.run(sinks.append_files(stream, out, checkpoint))
+
+
+def ingest_spool(
+    spark: SparkSession,
+    spool: str,
+    pattern: str,
+    out: str,
+    errors: str,
+    archive: str,
+    checkpoint: str,
+    schema=None,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """One run of the spool ingestion job.
+
+    Header CSV files of ``spool`` whose names match ``pattern`` are read with
+    the declared schema.  Rows that do not fit (wrong field count, null id)
+    go to ``errors`` with their raw text and the job goes on; good rows are
+    kept once per id, so a file delivered twice adds nothing.  Finished files
+    are moved to ``archive`` (those of the latest batch once more input
+    arrives).  The id de-duplication state grows with the
+    number of distinct ids; on large spools use the RocksDB state store
+    provider."""
+    from marketlens.schemas import INVOICE_SPOOL
+
+    schema = schema or INVOICE_SPOOL
+    rows = sources.spooled_csv(
+        spark, spool, pattern, schema, archive_dir=archive, max_files_per_trigger=max_files_per_trigger
+    )
+    raw = F.coalesce(F.col("_raw"), F.lit(""))
+    bad = F.col("id").isNull() | F.col("_raw").isNotNull()
+    keyed = rows.withColumn(
+        "_key",
+        F.when(bad, F.concat(F.lit("bad:"), F.col("_metadata.file_path"), F.lit(":"), raw)).otherwise(
+            F.concat(F.lit("id:"), F.col("id").cast("string"))
+        ),
+    ).dropDuplicates(["_key"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.drop("_key")
+        jobs.good_spool_rows(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        # A row that parsed but has no id keeps its fields as CSV text.
+        fields = F.to_csv(F.struct(*[c for c in schema.fieldNames()]))
+        jobs.bad_spool_rows(batch).select(
+            F.coalesce("_raw", fields).alias("raw"), "id"
+        ).write.mode("overwrite").parquet(f"{errors}/batch_id={batch_id}")
+
+    writer = keyed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    sinks.run(writer.trigger(availableNow=True).start())
+
+
+def spooled_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The ingested spool rows, keyed by id."""
+    return spark.read.parquet(out).drop("batch_id")

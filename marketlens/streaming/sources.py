@@ -65,12 +65,14 @@ def spooled_csv(
     archive_dir: str | None = None,
     corrupt_column: str = "_raw",
     sep: str = ",",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Header CSV files of a spool folder whose names match ``pattern``.
 
     Rows that do not fit the schema keep their raw text in ``corrupt_column``
     and the stream goes on.  With ``archive_dir`` each finished file is moved
-    there."""
+    there; Spark moves a batch's files once the next batch is planned, so the
+    files of the latest batch stay until more input arrives."""
     full = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
     reader = (
         spark.readStream.schema(full)
@@ -87,4 +89,6 @@ def spooled_csv(
     )
     if archive_dir:
         reader = reader.options(cleanSource="archive", sourceArchiveDir=archive_dir)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(folder)
