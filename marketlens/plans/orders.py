@@ -194,3 +194,34 @@ def sales_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     orders_df.createOrReplaceTempView("orders_view")
     products.createOrReplaceTempView("products_view")
     return spark.sql(SALES_REPORT_SPARK_SQL)
+
+
+def jdbc_snapshot_messages(spark: SparkSession, data_dir: str, prefix: str = "db-") -> DataFrame:
+    """Every row of the orders and product tables as a JSON message on topic
+    ``prefix + table``.  Here the tables are read from ``data_dir``; with a
+    database they come from ``sources.connectors.jdbc_table_scan``."""
+    from marketlens.sources.connectors import snapshot_messages
+
+    use_utc(spark)
+    return snapshot_messages(
+        {
+            "shop_orders": read_table(spark, data_dir, "shop_orders"),
+            "catalog_products": read_table(spark, data_dir, "catalog_products"),
+        },
+        prefix,
+    )
+
+
+JDBC_SNAPSHOT_MESSAGES_SQL = r"""
+SELECT 'db-shop_orders' AS topic,
+  json_object('orderid', orderid, 'customerid', customerid, 'campaignid', campaignid,
+              'orderdate', strftime(orderdate AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'),
+              'city', city, 'state', state, 'zipcode', zipcode, 'paymenttype', paymenttype,
+              'totalprice', totalprice, 'numorderlines', numorderlines, 'numunit', numunit)::VARCHAR AS value
+FROM shop_orders
+UNION ALL
+SELECT 'db-catalog_products' AS topic,
+  json_object('PRODUCTID', PRODUCTID, 'PRODUCTGROUPNAME', PRODUCTGROUPNAME, 'PRODUCTGROUPCODE', PRODUCTGROUPCODE,
+              'INSTOCKFLAG', INSTOCKFLAG, 'FULLPRICE', FULLPRICE)::VARCHAR AS value
+FROM catalog_products
+"""
