@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import MONEY, decimal_text, integer_text
+from marketlens.operators.tables import broadcast_if_small
 
 
 def join_lines_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -48,6 +49,8 @@ def join_order_facts(lines: DataFrame, orders: DataFrame, products: DataFrame) -
 
     Numbers in the text columns are parsed once here (units as int, the
     line total as ``decimal(18,2)``) so every report downstream shares them.
+    The catalog is broadcast after its size is checked, so a product that
+    holds a large share of the lines never concentrates in one task.
     """
     l = lines.select(
         "orderlineid",
@@ -65,11 +68,13 @@ def join_order_facts(lines: DataFrame, orders: DataFrame, products: DataFrame) -
         "state",
         "zipcode",
     )
-    p = products.select(
-        F.col("PRODUCTID").alias("productid"),
-        F.col("PRODUCTGROUPNAME").alias("productgroupname"),
-        F.col("PRODUCTGROUPCODE").alias("productgroupcode"),
-        F.col("INSTOCKFLAG").alias("instockflag"),
+    p = broadcast_if_small(
+        products.select(
+            F.col("PRODUCTID").alias("productid"),
+            F.col("PRODUCTGROUPNAME").alias("productgroupname"),
+            F.col("PRODUCTGROUPCODE").alias("productgroupcode"),
+            F.col("INSTOCKFLAG").alias("instockflag"),
+        )
     )
     return (
         l.join(o, "orderid", "inner")
@@ -112,18 +117,53 @@ def sales_by_city(facts: DataFrame, scale: int | None = 3, out_scale: int | None
     )
 
 
+def sales_by_city_from_lines(
+    lines: DataFrame, orders: DataFrame, products: DataFrame, scale: int | None = 3, out_scale: int | None = None
+) -> DataFrame:
+    """Sales per (state, city) with the lines pre-aggregated per order.
+
+    Lines are first kept only when their product exists (a broadcast semi
+    join against the bounded catalog), then their rounded values are summed
+    per order id, combined map-side.  Only one row per order crosses the
+    shuffle into the join with the orders, which is partitioned on the same
+    key; the last aggregate runs over one row per order.  The result equals
+    ``sales_by_city(join_order_facts(...))``: sums ignore nulls and are null
+    only when every line value is null."""
+    out_scale = (scale if scale is not None else 2) if out_scale is None else out_scale
+    l = lines.select(
+        "productid",
+        integer_text("orderid", "long").alias("orderid"),
+        integer_text("numunits").alias("numunits"),
+        decimal_text("totalprice", MONEY).alias("line_totalprice"),
+    ).where(F.col("orderid").isNotNull())
+    known = broadcast_if_small(products.select(F.col("PRODUCTID").alias("productid")))
+    per_order = (
+        l.join(known, "productid", "left_semi")
+        .groupBy("orderid")
+        .agg(F.sum(line_value(scale)).alias("order_sales"))
+    )
+    o = orders.select("orderid", "state", "city")
+    return (
+        per_order.join(o, "orderid", "inner")
+        .groupBy("state", "city")
+        .agg(F.sum("order_sales").cast(f"decimal(38,{out_scale})").alias("total_sales"))
+    )
+
+
 def state_sales_window(facts: DataFrame, scale: int = 3) -> DataFrame:
     """Every fact line with the total sales of its state.
 
     Equivalent to ``sum(...) over (partition by state)``, but planned as a
     grouped aggregate joined back to the lines on a null-safe key: a window
     would put every line of a state into one task, while the aggregate is
-    combined map-side and its result (one row per state) is small enough for
-    adaptive execution to broadcast back.
+    combined map-side and its result (one row per state) is broadcast back
+    once its size is checked.
     """
-    totals = facts.groupBy("state").agg(
-        F.sum(line_value(scale)).cast(f"decimal(38,{scale})").alias("state_sales")
-    ).withColumnRenamed("state", "total_state")
+    totals = broadcast_if_small(
+        facts.groupBy("state")
+        .agg(F.sum(line_value(scale)).cast(f"decimal(38,{scale})").alias("state_sales"))
+        .withColumnRenamed("state", "total_state")
+    )
     return facts.join(
         totals, facts["state"].eqNullSafe(totals["total_state"]), "inner"
     ).select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import posts as P
 from marketlens.functions.dates import as_date
 from marketlens.functions.text import hashtags as split_hashtags
+from marketlens.operators.tables import broadcast_if_small, materialize
 
 KPI_LANGUAGES = ("en", "fr")
 
@@ -93,10 +94,10 @@ def post_kpi_window(posts: DataFrame) -> DataFrame:
 
     Planned as the grouped counts joined back on a null-safe key instead of a
     window: counting is combined map-side and the counts table (one row per
-    day and quarter hour) is small enough for adaptive execution to
-    broadcast, so a busy quarter hour never lands in a single task."""
+    day and quarter hour) is broadcast back once its size is checked, so a
+    busy quarter hour never lands in a single task."""
     slotted = with_slot(posts)
-    counts = (
+    counts = broadcast_if_small(
         slotted.groupBy("event_day", "slot")
         .agg(*kpi_aggregates())
         .withColumnsRenamed({"event_day": "k_day", "slot": "k_slot"})
@@ -112,11 +113,25 @@ def post_kpi_window(posts: DataFrame) -> DataFrame:
 def sort_by_slot(kpis: DataFrame) -> DataFrame:
     """KPI rows by slot then day, nulls first, numbered from 1.
 
-    The KPI table has one row per day and quarter hour (96 a day), so the
-    global numbering handles a bounded number of rows."""
-    order = [F.col("slot").asc_nulls_first(), F.col("event_day").asc_nulls_first()]
-    return kpis.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
+    Numbered without a global single-task window: rows are ranked by day
+    within each slot, and each slot's offset is the number of rows in the
+    slots before it.  Slot labels are a fixed set (96 quarter hours and
+    null), so the offsets table is tiny and always broadcast.  The KPI rows
+    (one per day and quarter hour) are saved once so both uses read them."""
+    slot_first = F.col("slot").asc_nulls_first()
+    kpis = materialize(kpis)
+    sizes = kpis.groupBy("slot").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.orderBy(slot_first).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        F.col("slot").alias("o_slot"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
+    )
+    ranked = kpis.withColumn(
+        "rank_in_slot",
+        F.row_number().over(Window.partitionBy("slot").orderBy(F.col("event_day").asc_nulls_first())),
+    )
+    joined = ranked.join(F.broadcast(offsets), ranked["slot"].eqNullSafe(offsets["o_slot"]), "inner")
+    return joined.select(
+        (F.col("offset") + F.col("rank_in_slot")).cast("int").alias("position"),
         "event_day",
         "slot",
         "posts",

@@ -7,6 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.session import shared_dir
+
+# Largest derived table broadcast to every task after its size is checked.
+BROADCAST_ROWS = 100_000
+
 
 def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
     """Rows whose column equals the value exactly; null never matches."""
@@ -53,3 +58,22 @@ def with_constant_and_rename(df: DataFrame, constants: dict, renames: dict) -> D
     return df.withColumnsRenamed(renames).withColumns(
         {name: F.lit(v) for name, v in constants.items()}
     )
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a table once and save it to the shared checkpoint folder, so
+    later uses read it back instead of recomputing its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A derived table (such as per-group totals) for joining back.
+
+    The table is computed once and saved to the shared checkpoint folder,
+    then its rows are counted: within ``max_rows`` it is marked for
+    broadcast, so the big side of the join is never shuffled on a possibly
+    skewed key; beyond it the planner's shuffle join (with adaptive skew
+    splitting) takes over."""
+    saved = materialize(df)
+    return F.broadcast(saved) if saved.count() <= max_rows else saved

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import lines as split_lines
-from marketlens.functions.text import text_tokens, tokens
+from marketlens.functions.text import tokens
 
 
 def document_lines(docs: DataFrame, text: str = "text", keep=("doc_id",)) -> DataFrame:
@@ -20,20 +20,23 @@ def document_lines(docs: DataFrame, text: str = "text", keep=("doc_id",)) -> Dat
     return docs.select(*keep, F.explode(split_lines(text)).alias("line"))
 
 
+def tokens_of(docs: DataFrame, text: str = "text", name: str = "token") -> DataFrame:
+    """One row per token of every line of the texts.
+
+    Splitting on runs of spaces and newlines leaves at most one empty piece
+    per text (before a leading separator), dropped by a plain filter that
+    stays in generated code."""
+    return docs.select(F.explode(F.split(F.col(text), "[ \n]+")).alias(name)).where(F.col(name) != "")
+
+
 def token_pairs(docs: DataFrame, text: str = "text") -> DataFrame:
     """One ``(token, 1)`` row per token occurrence."""
-    return docs.select(F.explode(text_tokens(text)).alias("token")).select(
-        "token", F.lit(1).alias("one")
-    )
+    return tokens_of(docs, text).select("token", F.lit(1).alias("one"))
 
 
 def word_count(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Occurrences of each exact, case-sensitive token."""
-    return (
-        docs.select(F.explode(text_tokens(text)).alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    """Occurrences of each exact, case-sensitive token, counted map-side first."""
+    return tokens_of(docs, text, "word").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def filter_contains(pairs: DataFrame, needle: str, column: str = "token") -> DataFrame:

@@ -56,8 +56,7 @@ def batch_sales_report(
     orders = files.read_csv_schema(spark, orders_path, ORDERS, sep=sep, multi_line=False)
     lines = files.read_csv_text(spark, lines_path, sep=sep, multi_line=False)
     products = files.read_csv_text(spark, products_path, sep=sep, multi_line=False)
-    facts = order_ops.join_order_facts(lines, orders, products)
-    report = order_ops.sales_by_city(facts, scale=scale, out_scale=2)
+    report = order_ops.sales_by_city_from_lines(lines, orders, products, scale=scale, out_scale=2)
     files.save_table(report, table)
     return files.read_catalog_table(spark, table)
 

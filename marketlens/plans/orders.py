@@ -36,7 +36,7 @@ def join_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: sales per state and city, line values rounded to 3 places."""
-    return ops.sales_by_city(ops.join_order_facts(*_inputs(spark, data_dir)), scale=3)
+    return ops.sales_by_city_from_lines(*_inputs(spark, data_dir), scale=3)
 
 
 def state_sales_window(spark: SparkSession, data_dir: str) -> DataFrame:
