@@ -22,10 +22,14 @@ KPI_LANGUAGES = ("en", "fr")
 
 
 def parse_posts(messages: DataFrame, value: str = "value", keep=()) -> DataFrame:
-    """Every message as the 15 typed post fields, copies and failures kept."""
-    return messages.select(
-        *keep, P.parse_json(F.col(value).cast("string"), P.POST_SCHEMA).alias("post")
-    ).select(*keep, "post.*")
+    """Every message as the 15 typed post fields, copies and failures kept.
+
+    The parsed struct is expanded by a generator (``inline`` of a one-element
+    array) rather than a projection: a filter on a post field then stays
+    above the parse, so each message is parsed once, where a projection lets
+    the optimizer copy the parse into the pushed-down filter."""
+    parsed = P.parse_json(F.col(value).cast("string"), P.POST_SCHEMA)
+    return messages.select(*keep, F.inline(F.array(parsed)))
 
 
 def filter_languages(posts: DataFrame, langs=KPI_LANGUAGES) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,3 +79,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     splitting) takes over."""
     saved = materialize(df)
     return F.broadcast(saved) if saved.count() <= max_rows else saved
+
+
+@contextmanager
+def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
+    """Keep a table that is used more than once for the length of a block,
+    spilling to disk when memory is short, then release it."""
+    df.persist(level)
+    try:
+        yield df
+    finally:
+        df.unpersist()

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.operators.zipcodes import share_globally
-from marketlens.plans.posts import PARSED_POSTS_SQL, PARSED_ZIPCODES_SQL, POST_PARSE_SQL
+from marketlens.plans.posts import PARSED_POSTS_SQL, PARSED_ZIPCODES_SQL, POST_KPIS_SQL, POST_PARSE_SQL
 from marketlens.session import fresh_path, use_utc
 from marketlens.streaming import jobs, sinks, sources
 
@@ -231,3 +232,72 @@ def ingest_spool(
 def spooled_rows(spark: SparkSession, out: str) -> DataFrame:
     """The ingested spool rows, keyed by id."""
     return spark.read.parquet(out).drop("batch_id")
+
+
+KPI_BATCH_SCHEMA = T.StructType(
+    [
+        T.StructField("event_day", T.DateType()),
+        T.StructField("slot", T.StringType()),
+        T.StructField("posts", T.LongType()),
+        T.StructField("retweeted", T.LongType()),
+        T.StructField("rate", T.DoubleType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
+def kpi_batches(
+    spark: SparkSession,
+    stream: DataFrame,
+    out: str,
+    marker: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+):
+    """Quarter-hour KPIs of each micro-batch, as written per batch.
+
+    Every batch's KPIs go to a headerless CSV folder named by its batch id
+    (rewritten if the batch is replayed), so a quarter hour spread over two
+    batches appears twice, once per batch.  A batch with no messages at all
+    overwrites a one-row marker log instead; a batch whose messages hold no
+    English or French post writes neither."""
+    from marketlens.operators import posts as post_ops
+    from marketlens.sources import files
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            files.write_csv(
+                spark.createDataFrame([(batch_id, "no events")], "batch_id long, status string"),
+                marker,
+                header=True,
+                single_file=True,
+            )
+            return
+        kpis = post_ops.post_kpis(post_ops.post_parse(batch))
+        files.write_csv(kpis, f"{out}/batch_id={batch_id}", header=False, mode="overwrite")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return sinks.run(writer.trigger(**(trigger or sinks.AVAILABLE_NOW)).start())
+
+
+def read_kpi_batches(spark: SparkSession, out: str) -> DataFrame:
+    from marketlens.sources import files
+
+    return files.read_csv_schema(spark, out, KPI_BATCH_SCHEMA, header=False)
+
+
+def stream_kpi_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-batch quarter-hour KPIs of the post stream, with their batch id."""
+    out = fresh_path(spark, "kpi-batches")
+    kpi_batches(
+        spark,
+        _posts_stream(spark, data_dir),
+        out,
+        fresh_path(spark, "kpi-marker"),
+        fresh_path(spark, "kpi-batches-checkpoint"),
+    )
+    return read_kpi_batches(spark, out)
+
+
+# The message table is one file, so the stream reads it in a single batch.
+STREAM_KPI_BATCHES_SQL = f"SELECT *, CAST(0 AS BIGINT) AS batch_id FROM ({POST_KPIS_SQL})"

@@ -87,3 +87,19 @@ def test_file_manifest_lists_direct_files_only(spark, tmp_path):
     (tmp_path / "sub" / "c.bin").write_bytes(b"123")
     got = {r.path.rsplit("/", 1)[1]: r.length for r in files.file_manifest(spark, str(tmp_path)).collect()}
     assert got == {"a.bin": 5, "b.bin": 1}
+
+
+def test_csv_scan_infer_types(spark, tmp_path):
+    # Made-up semicolon file.
+    (tmp_path / "a.csv").write_text("id;price;name\n1;2.5;x\n2;3;y\n")
+    df = files.read_csv_infer(spark, str(tmp_path / "a.csv"), sep=";")
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["int", "double", "string"]
+
+
+def test_persisted_releases_the_table(spark):
+    from marketlens.operators.tables import persisted
+
+    df = spark.range(10)
+    with persisted(df) as kept:
+        assert kept.is_cached and kept.count() == 10
+    assert not df.is_cached

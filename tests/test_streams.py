@@ -77,3 +77,28 @@ def test_late_row_beyond_delay_is_dropped_in_append_mode(spark, tmp_path):
     # Only the 10:00 window is final (the 12:00 one stays open), and the late
     # post did not change it.
     assert [(r.window_start.hour, r.posts) for r in rows] == [(10, 1)]
+
+
+def test_kpi_batches_keep_partial_rows_and_mark_empty_batches(spark, tmp_path):
+    import json
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    out, marker, ckpt = (fresh_path(spark, n) for n in ("kpi", "marker", "kpi-ckpt"))
+
+    def deliver(rows):
+        # Made-up posts; an empty list delivers an empty file.
+        env = [(None, json.dumps(r), "posts", 0, i, "2024-03-01 10:00:00") for i, r in enumerate(rows)]
+        df = spark.createDataFrame(env, "key string, value string, topic string, partition int, offset long, timestamp string")
+        df.withColumn("timestamp", F.to_timestamp("timestamp")).coalesce(1).write.mode("append").parquet(str(folder))
+        streams.kpi_batches(spark, sources.message_files(spark, str(folder)), out, marker, ckpt)
+
+    post = {"event_date": "2024-03-01T10:01:00Z", "id": "1", "lang": "fr", "retweetCount": 1}
+    deliver([post])
+    deliver([{**post, "id": "2", "retweetCount": 0}])
+    deliver([{**post, "lang": "es"}])
+    deliver([])
+    rows = streams.read_kpi_batches(spark, out).orderBy("batch_id").collect()
+    assert [(r.batch_id, r.posts, r.retweeted) for r in rows] == [(0, 1, 1), (1, 1, 0)]
+    (mark,) = spark.read.csv(marker, header=True).collect()
+    assert mark.status == "no events" and mark.batch_id == "3"
