@@ -15,6 +15,33 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Session settings for large clusters.  Adaptive execution re-plans joins
+# with runtime sizes, coalesces small shuffle partitions and splits skewed
+# ones; the RocksDB state store keeps streaming state (de-duplication keys,
+# open windows) off the JVM heap.  The shuffle partition count is an upper
+# bound that adaptive execution coalesces from; size it so a partition of
+# the largest shuffle stays near 128-256 MB.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def builder_for_cluster(builder, checkpoint_dir: str, settings: dict | None = None):
+    """Apply the cluster settings and the shared folder to a session builder."""
+    for key, value in {**CLUSTER_SETTINGS, **(settings or {})}.items():
+        builder = builder.config(key, value)
+    return builder.config("spark.checkpoint.dir", checkpoint_dir)
+
+
 def use_utc(spark: SparkSession) -> None:
     """All jobs read and print times in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
