@@ -44,3 +44,18 @@ def test_elasticsearch_options_carry_credentials_and_id():
 def test_safe_producer_settings():
     assert connectors.SAFE_PRODUCER["kafka.acks"] == "all"
     assert connectors.SAFE_PRODUCER["kafka.enable.idempotence"] == "true"
+
+
+def test_sales_summary_query_groups_and_rounds_in_the_database():
+    q = connectors.SALES_SUMMARY_QUERY.format(table="order_facts")
+    assert 'GROUP BY "state", "city"' in q and 'ROUND("numunits" * "line_totalprice", 0)' in q
+
+
+def test_order_fact_rows_columns(spark):
+    from marketlens.operators.orders import join_order_facts
+
+    d = data_dir("0.001")
+    facts = join_order_facts(
+        read_table(spark, d, "shop_order_lines"), read_table(spark, d, "shop_orders"), read_table(spark, d, "catalog_products")
+    )
+    assert connectors.order_fact_rows(facts).columns == ["state", "city", "numunits", "line_totalprice"]
