@@ -49,7 +49,7 @@ FILTER_CONTAINS_SQL = f"SELECT token, 1 AS one FROM ({TOKENS_SQL}) WHERE contain
 LINES_SQL = "SELECT doc_id, unnest(string_split(text, chr(10))) AS line FROM documents"
 
 # Unicode full case mapping upper-cases 'ß' to 'SS'; DuckDB's upper() gives
-# 'ẞ', so the reference statement spells that mapping out.
+# 'ẞ', so the SQL statement spells that mapping out.
 LINE_FEATURES_SQL = f"""
 SELECT doc_id, lower(line) AS line_lower, replace(upper(line), 'ẞ', 'SS') AS line_upper,
        CAST(length(line) AS INTEGER) AS length, contains(line, 'data') AS has_keyword
