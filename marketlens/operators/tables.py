@@ -90,3 +90,17 @@ def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK)
         yield df
     finally:
         df.unpersist()
+
+
+def inline_table(spark, rows, schema, name: str | None = None) -> DataFrame:
+    """Small literal rows as a table, registered as a view when named."""
+    df = spark.createDataFrame(rows, schema)
+    if name:
+        df.createOrReplaceTempView(name)
+    return df
+
+
+def view_sql(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Register a table under ``name`` and run a SQL query over it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)
