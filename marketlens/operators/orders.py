@@ -81,8 +81,8 @@ def join_order_facts(lines: DataFrame, orders: DataFrame, products: DataFrame) -
         .join(p, "productid", "inner")
         .select(
             "orderlineid",
-            "productid",
             "orderid",
+            "productid",
             "numunits",
             "line_totalprice",
             "order_totalprice",

@@ -91,7 +91,7 @@ WITH l AS (
          THEN TRY_CAST(trim(totalprice, ' ') AS DECIMAL(18,2)) END AS line_totalprice
   FROM shop_order_lines
 )
-SELECT l.orderlineid, l.productid, o.orderid, l.numunits, l.line_totalprice,
+SELECT l.orderlineid, o.orderid, l.productid, l.numunits, l.line_totalprice,
        o.totalprice AS order_totalprice, o.customerid, o.orderdate, o.city, o.state,
        o.zipcode, p.PRODUCTGROUPNAME AS productgroupname,
        p.PRODUCTGROUPCODE AS productgroupcode, p.INSTOCKFLAG AS instockflag
