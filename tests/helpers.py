@@ -78,11 +78,13 @@ def rows_of_sql(con, sql: str) -> Counter:
 
 
 def assert_same_rows(df, con, sql: str, columns: list[str] | None = None):
-    """The Spark result and the SQL result hold the same rows, as multisets."""
+    """The Spark result and the SQL result hold the same columns and the same
+    rows, as multisets."""
     got = rows_of_spark(df)
-    want = rows_of_sql(con, sql)
-    if columns is not None:
-        assert df.columns == columns
+    cursor = con.execute(sql)
+    names = [d[0] for d in cursor.description]
+    want = Counter(tuple(_norm(x) for x in r) for r in cursor.fetchall())
+    assert df.columns == (columns or names)
     missing = want - got
     extra = got - want
     assert not missing and not extra, (
