@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.operators.tables import persisted
 from marketlens.operators.zipcodes import share_globally
 from marketlens.plans.posts import PARSED_POSTS_SQL, PARSED_ZIPCODES_SQL, POST_KPIS_SQL, POST_PARSE_SQL
 from marketlens.session import fresh_path, use_utc
@@ -98,8 +99,9 @@ def zipcode_stream_consumer(spark: SparkSession, data_dir: str, view: str = "zip
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        jobs.zipcode_rows(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-        jobs.offset_audit(batch).write.mode("overwrite").parquet(f"{audit}/batch_id={batch_id}")
+        with persisted(batch) as kept:
+            jobs.zipcode_rows(kept).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+            jobs.offset_audit(kept).write.mode("overwrite").parquet(f"{audit}/batch_id={batch_id}")
 
     writer = (
         stream.writeStream.option("checkpointLocation", fresh_path(spark, "zipcode-checkpoint"))
@@ -217,13 +219,13 @@ def ingest_spool(
     ).dropDuplicates(["_key"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.drop("_key")
-        jobs.good_spool_rows(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-        # A row that parsed but has no id keeps its fields as CSV text.
-        fields = F.to_csv(F.struct(*[c for c in schema.fieldNames()]))
-        jobs.bad_spool_rows(batch).select(
-            F.coalesce("_raw", fields).alias("raw"), "id"
-        ).write.mode("overwrite").parquet(f"{errors}/batch_id={batch_id}")
+        with persisted(batch.drop("_key")) as kept:
+            jobs.good_spool_rows(kept).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+            # A row that parsed but has no id keeps its fields as CSV text.
+            fields = F.to_csv(F.struct(*schema.fieldNames()))
+            jobs.bad_spool_rows(kept).select(
+                F.coalesce("_raw", fields).alias("raw"), "id"
+            ).write.mode("overwrite").parquet(f"{errors}/batch_id={batch_id}")
 
     writer = keyed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     sinks.run(writer.trigger(availableNow=True).start())
@@ -265,16 +267,17 @@ def kpi_batches(
     from marketlens.sources import files
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            files.write_csv(
-                spark.createDataFrame([(batch_id, "no events")], "batch_id long, status string"),
-                marker,
-                header=True,
-                single_file=True,
-            )
-            return
-        kpis = post_ops.post_kpis(post_ops.post_parse(batch))
-        files.write_csv(kpis, f"{out}/batch_id={batch_id}", header=False, mode="overwrite")
+        with persisted(batch) as kept:
+            if kept.isEmpty():
+                files.write_csv(
+                    spark.createDataFrame([(batch_id, "no events")], "batch_id long, status string"),
+                    marker,
+                    header=True,
+                    single_file=True,
+                )
+                return
+            kpis = post_ops.post_kpis(post_ops.post_parse(kept))
+            files.write_csv(kpis, f"{out}/batch_id={batch_id}", header=False, mode="overwrite")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return sinks.run(writer.trigger(**(trigger or sinks.AVAILABLE_NOW)).start())

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlens.operators.tables import persisted
+
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -46,9 +48,13 @@ def batch_folders(
     """Each micro-batch written to ``path/batch_id=N`` (idempotent per batch)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        if also is not None:
-            also(batch, batch_id)
+        if also is None:
+            batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            return
+        # The batch feeds two writes: keep it for their length only.
+        with persisted(batch) as kept:
+            kept.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            also(kept, batch_id)
 
     writer = (
         stream.writeStream.outputMode(output_mode)
