@@ -54,11 +54,16 @@ def orc_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_orc(spark, out)
 
 
-def table_scan(spark: SparkSession, data_dir: str, name: str = "shop_orders_copy") -> DataFrame:
-    """Orders saved as a managed table, read back by name."""
+REPORT_DATABASE = "marketlens"
+
+
+def table_scan(
+    spark: SparkSession, data_dir: str, name: str = "shop_orders_copy", database: str = REPORT_DATABASE
+) -> DataFrame:
+    """Orders saved as a managed table of the report database, read back by name."""
     use_utc(spark)
-    files.save_table(read_table(spark, data_dir, "shop_orders"), name)
-    return files.read_catalog_table(spark, name)
+    qualified = files.save_table(read_table(spark, data_dir, "shop_orders"), name, database)
+    return files.read_catalog_table(spark, qualified)
 
 
 def text_sink(spark: SparkSession, data_dir: str) -> DataFrame:

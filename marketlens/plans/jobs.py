@@ -48,17 +48,19 @@ def batch_sales_report(
     table: str,
     scale: int = 0,
     sep: str = "\t",
+    database: str | None = "marketlens",
 ) -> DataFrame:
     """Orders (declared schema), lines and products (header files, all text)
     joined into order facts, summed per state and city with each line's value
-    rounded to ``scale`` places, and saved over the catalog table ``table``."""
+    rounded to ``scale`` places, and saved over the catalog table ``table``
+    (in ``database``, created under the shared folder when missing)."""
     use_utc(spark)
     orders = files.read_csv_schema(spark, orders_path, ORDERS, sep=sep, multi_line=False)
     lines = files.read_csv_text(spark, lines_path, sep=sep, multi_line=False)
     products = files.read_csv_text(spark, products_path, sep=sep, multi_line=False)
     report = order_ops.sales_by_city_from_lines(lines, orders, products, scale=scale, out_scale=2)
-    files.save_table(report, table)
-    return files.read_catalog_table(spark, table)
+    qualified = files.save_table(report, table, database)
+    return files.read_catalog_table(spark, qualified)
 
 
 def daily_invoice_enrichment(spark: SparkSession, daily_paths, report_path: str) -> DataFrame:

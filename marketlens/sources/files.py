@@ -164,9 +164,23 @@ def read_orc(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.orc(path)
 
 
-def save_table(df: DataFrame, name: str) -> None:
-    """Overwrite a managed catalog table."""
+def ensure_database(spark: SparkSession, name: str) -> None:
+    """Create the catalog database when missing, with its folder under the
+    application's shared folder; managed tables of the database live there."""
+    if not spark.catalog.databaseExists(name):
+        from marketlens.session import fresh_path
+
+        location = fresh_path(spark, f"{name}-database")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+
+
+def save_table(df: DataFrame, name: str, database: str | None = None) -> str:
+    """Overwrite a managed catalog table; returns its qualified name."""
+    if database:
+        ensure_database(df.sparkSession, database)
+        name = f"`{database}`.`{name}`"
     df.write.mode("overwrite").saveAsTable(name)
+    return name
 
 
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
