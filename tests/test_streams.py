@@ -102,3 +102,66 @@ def test_kpi_batches_keep_partial_rows_and_mark_empty_batches(spark, tmp_path):
     assert [(r.batch_id, r.posts, r.retweeted) for r in rows] == [(0, 1, 1), (1, 1, 0)]
     (mark,) = spark.read.csv(marker, header=True).collect()
     assert mark.status == "no events" and mark.batch_id == "3"
+
+
+def _replay_last_batch(checkpoint: str) -> None:
+    """Forget that the last batch was committed, as after a crash between
+    writing its output and recording it, so the next run replays it."""
+    import os
+
+    commits = os.path.join(checkpoint.removeprefix("file:"), "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+
+
+def test_replayed_batch_adds_no_rows(spark, tmp_path):
+    import json
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    # Made-up posts: one resent with a later broker time, one without id.
+    rows = [
+        (None, json.dumps({"id": "1", "text": "a"}), "posts", 0, 0, "2024-03-01 10:00:00"),
+        (None, json.dumps({"id": "1", "text": "a"}), "posts", 0, 5, "2024-03-01 10:03:00"),
+        (None, json.dumps({"id": "2", "text": "b"}), "posts", 1, 0, "2024-03-01 10:01:00"),
+        (None, json.dumps({"id": None, "text": "c"}), "posts", 1, 1, "2024-03-01 10:02:00"),
+    ]
+    df = spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset long, timestamp string")
+    df.withColumn("timestamp", F.to_timestamp("timestamp")).coalesce(1).write.mode("append").parquet(str(folder))
+    out, ckpt = fresh_path(spark, "once"), fresh_path(spark, "once-ckpt")
+
+    def run():
+        stream = jobs.deliver_once(sources.message_files(spark, str(folder)), "10 minutes")
+        sinks.run(sinks.append_files(stream, out, ckpt))
+
+    run()
+    assert sorted(r.id for r in spark.read.parquet(out).collect()) == ["1", "2"]
+    _replay_last_batch(ckpt)
+    run()
+    assert sorted(r.id for r in spark.read.parquet(out).collect()) == ["1", "2"]
+
+
+def test_replayed_window_batch_rewrites_the_same_rows(spark, tmp_path):
+    import json
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    rows = [(None, json.dumps({"event_date": "2024-03-01T10:01:00Z", "id": "1", "lang": "en", "retweetCount": 2}),
+             "posts", 0, 0, "2024-03-01 10:01:00")]
+    df = spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset long, timestamp string")
+    df.withColumn("timestamp", F.to_timestamp("timestamp")).coalesce(1).write.mode("append").parquet(str(folder))
+    out, ckpt = fresh_path(spark, "win"), fresh_path(spark, "win-ckpt")
+
+    def run():
+        stream = jobs.post_kpis_by_window(sources.message_files(spark, str(folder)), "1 day")
+        sinks.run(sinks.batch_folders(stream, out, ckpt))
+
+    run()
+    _replay_last_batch(ckpt)
+    run()
+    got = sinks.latest_versions(spark, out, ["window_start"]).collect()
+    assert [(r.posts, r.retweeted, r.rate) for r in got] == [(1, 1, 100.0)]
+    assert spark.read.parquet(out).count() == 1
