@@ -35,7 +35,7 @@ def jdbc_table_scan(
     run by the database; rows outside them are still read."""
     use_utc(spark)
     C.jdbc_write(read_table(spark, data_dir, "shop_orders"), url, table, properties,
-                 column_types=ORDER_TEXT_COLUMNS)
+                 mode="overwrite", column_types=ORDER_TEXT_COLUMNS)
     lo, hi = C.jdbc_query_scan(
         spark, url, f'SELECT MIN("orderid") AS lo, MAX("orderid") AS hi FROM {table}', properties
     ).first()
@@ -55,7 +55,7 @@ def jdbc_sales_summary(
         read_table(spark, data_dir, "catalog_products"),
     )
     C.jdbc_write(C.order_fact_rows(facts), url, table, properties,
-                 column_types="state VARCHAR(50), city VARCHAR(200)")
+                 mode="overwrite", column_types="state VARCHAR(50), city VARCHAR(200)")
     summary = C.jdbc_query_scan(spark, url, C.SALES_SUMMARY_QUERY.format(table=table), properties)
     return summary.select(
         "state", "city", F.col("total_sales").cast("decimal(38,2)").alias("total_sales")

@@ -60,11 +60,12 @@ def jdbc_write(
     url: str,
     table: str,
     properties: dict,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     column_types: str | None = None,
 ) -> None:
-    """Store rows in a database table; ``column_types`` sets the DDL types of
-    text columns (``"city VARCHAR(200), ..."``)."""
+    """Store rows in a database table (an existing table is only replaced with
+    ``mode="overwrite"``); ``column_types`` sets the DDL types of text columns
+    (``"city VARCHAR(200), ..."``)."""
     w = df.write.mode(mode).format("jdbc").options(url=url, dbtable=table, **properties)
     if column_types:
         w = w.option("createTableColumnTypes", column_types)

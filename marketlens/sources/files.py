@@ -78,10 +78,11 @@ def write_csv(
     path: str,
     sep: str = ",",
     header: bool = True,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     single_file: bool = False,
 ) -> None:
-    """Write delimited text.  ``single_file`` funnels the rows through one task
+    """Write delimited text.  An existing output is only replaced with
+    ``mode="overwrite"``.  ``single_file`` funnels the rows through one task
     to produce exactly one file: meant for small reports only."""
     out = df.repartition(1) if single_file else df
     out.write.mode(mode).options(**_CSV_WRITE).options(sep=sep, header=str(header).lower()).csv(path)
@@ -135,7 +136,7 @@ def read_text(spark: SparkSession, paths, line_sep: str = "\n") -> DataFrame:
     return spark.read.option("lineSep", line_sep).text(_paths(paths))
 
 
-def write_text(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
+def write_text(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write a one-column text table, one line per row."""
     out = df.repartition(1) if single_file else df
     out.write.mode(mode).option("lineSep", "\n").text(path)
@@ -147,7 +148,7 @@ def write_orc(
     bloom_filter_columns=(),
     dictionary_key_threshold: float | None = None,
     direct_encoding_columns=(),
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """ORC files with bloom filters and encoding choices per column."""
     w = df.write.mode(mode).format("orc")
