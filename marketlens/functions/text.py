@@ -35,11 +35,6 @@ def tokens(c) -> Column:
     return F.filter(F.split(_col(c), " ", -1), lambda t: t != "")
 
 
-def text_tokens(c) -> Column:
-    """All tokens of all lines of a text: split on space or newline, no empties."""
-    return F.filter(F.split(_col(c), "[ \n]", -1), lambda t: t != "")
-
-
 def hashtags(c) -> Column:
     """Pieces of a text split on single spaces that start with ``#``."""
     return F.filter(F.split(_col(c), " ", -1), lambda t: t.startswith("#"))

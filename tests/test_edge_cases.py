@@ -248,3 +248,16 @@ def test_inline_table_and_view_sql(spark):
     assert spark.table("staff").count() == 3
     (top,) = view_sql(df, "staff2", "SELECT max(Salaire) AS m FROM staff2").collect()
     assert top.m == 20
+
+
+def test_command_line_lists_every_plan_query():
+    import inspect
+
+    from marketlens.__main__ import QUERIES
+    from marketlens.plans import addresses as a, files as f, orders as o, posts as p, retail as r, streams as s, text as t
+
+    for module in (a, f, o, p, r, s, t):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and params[:2] == ["spark", "data_dir"] and not name.startswith("_"):
+                assert name in QUERIES, name
