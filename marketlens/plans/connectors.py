@@ -43,7 +43,12 @@ def jdbc_table_scan(
 
 
 def jdbc_sales_summary(
-    spark: SparkSession, data_dir: str, url: str, properties: dict, table: str = "order_facts"
+    spark: SparkSession,
+    data_dir: str,
+    url: str,
+    properties: dict,
+    table: str = "order_facts",
+    scale: int | None = 0,
 ) -> DataFrame:
     """Store the order facts (state, city, units, line price) in a database
     table and read back the sales per state and city that the database
@@ -56,7 +61,7 @@ def jdbc_sales_summary(
     )
     C.jdbc_write(C.order_fact_rows(facts), url, table, properties,
                  mode="overwrite", column_types="state VARCHAR(50), city VARCHAR(200)")
-    summary = C.jdbc_query_scan(spark, url, C.SALES_SUMMARY_QUERY.format(table=table), properties)
+    summary = C.jdbc_query_scan(spark, url, C.sales_summary_query(table, scale), properties)
     return summary.select(
         "state", "city", F.col("total_sales").cast("decimal(38,2)").alias("total_sales")
     )

@@ -80,6 +80,15 @@ SALES_SUMMARY_QUERY = (
 )
 
 
+def sales_summary_query(table: str, scale: int | None = 0) -> str:
+    """The grouped sales query for a database; ``scale=None`` sums the exact
+    line values, otherwise each line is rounded to ``scale`` places first."""
+    value = '"numunits" * "line_totalprice"'
+    if scale is not None:
+        value = f"ROUND({value}, {scale})"
+    return f'SELECT "state", "city", SUM({value}) AS "total_sales" FROM {table} GROUP BY "state", "city"'
+
+
 def order_fact_rows(facts: DataFrame) -> DataFrame:
     """The columns of the order facts stored for the database summary."""
     return facts.select("state", "city", "numunits", "line_totalprice")

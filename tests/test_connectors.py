@@ -59,3 +59,8 @@ def test_order_fact_rows_columns(spark):
         read_table(spark, d, "shop_order_lines"), read_table(spark, d, "shop_orders"), read_table(spark, d, "catalog_products")
     )
     assert connectors.order_fact_rows(facts).columns == ["state", "city", "numunits", "line_totalprice"]
+
+
+def test_sales_summary_query_scales():
+    assert "ROUND" not in connectors.sales_summary_query("t", None)
+    assert connectors.sales_summary_query("t", 0) == connectors.SALES_SUMMARY_QUERY.format(table="t")
