@@ -165,3 +165,30 @@ def test_replayed_window_batch_rewrites_the_same_rows(spark, tmp_path):
     got = sinks.latest_versions(spark, out, ["window_start"]).collect()
     assert [(r.posts, r.retweeted, r.rate) for r in got] == [(1, 1, 100.0)]
     assert spark.read.parquet(out).count() == 1
+
+
+def test_slot_over_two_batches_is_partial_per_batch_and_merged_by_event_time(spark, tmp_path):
+    import json
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    # Made-up posts of one quarter hour, delivered in two files.
+    for i, rt in enumerate([1, 0]):
+        event = f"2024-03-01T10:0{i + 1}:00Z"
+        env = [(None, json.dumps({"event_date": event, "id": str(i), "lang": "en", "retweetCount": rt}),
+                "posts", 0, i, "2024-03-01 10:05:00")]
+        spark.createDataFrame(env, "key string, value string, topic string, partition int, offset long, timestamp string").withColumn(
+            "timestamp", F.to_timestamp("timestamp")
+        ).coalesce(1).write.mode("append").parquet(str(folder))
+
+    def stream():
+        return sources.message_files(spark, str(folder), max_files_per_trigger=1)
+
+    out = fresh_path(spark, "partial")
+    streams.kpi_batches(spark, stream(), out, fresh_path(spark, "m"), fresh_path(spark, "c1"))
+    partial = streams.read_kpi_batches(spark, out).collect()
+    assert sorted((r.batch_id, r.posts, r.retweeted) for r in partial) == [(0, 1, 1), (1, 1, 0)]
+    merged_out, ckpt = fresh_path(spark, "merged"), fresh_path(spark, "c2")
+    sinks.run(sinks.batch_folders(jobs.post_kpis_by_window(stream(), "1 day"), merged_out, ckpt))
+    (merged,) = sinks.latest_versions(spark, merged_out, ["window_start"]).collect()
+    assert (merged.posts, merged.retweeted, merged.rate) == (2, 1, 50.0)
