@@ -127,3 +127,20 @@ def elasticsearch_invoice_index(
     return C.elasticsearch_read(spark, index, es_options).select(
         "id", "InvoiceNo", "StockCode", "Quantity", "UnitPrice", "CustomerID", "Country"
     )
+
+
+def tracked_posts_to_broker(
+    spark: SparkSession,
+    messages: DataFrame,
+    servers: str,
+    checkpoint: str,
+    terms=("spark", "data"),
+    topic: str = "tracked-posts",
+    options: dict | None = None,
+):
+    """Publish, as a stream, the text of every post that mentions a tracked
+    term, keyed by post id; progress is kept in ``checkpoint``."""
+    from marketlens.streaming import jobs
+
+    tracked = jobs.tracked_posts(messages, terms, topic)
+    return C.publish_stream(tracked, servers, topic, checkpoint, value="text", key="id", options=options)
