@@ -110,8 +110,11 @@ def write_csv_partitioned(
     folder_column = folder_column or f"{key}_folder"
     out = df.withColumn(folder_column, F.col(key))
     if files_per_key > 1:
+        # An explicit partition count keeps adaptive execution from merging
+        # the spread partitions of a hot value back into one.
         salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_key))
-        out = out.repartition(folder_column, salt)
+        count = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartition(max(count, files_per_key), folder_column, salt)
     else:
         out = out.repartition(folder_column)
     (

@@ -103,3 +103,25 @@ def test_persisted_releases_the_table(spark):
     with persisted(df) as kept:
         assert kept.is_cached and kept.count() == 10
     assert not df.is_cached
+
+
+def test_declared_schema_nulls_bad_fields_and_keeps_rows(spark, tmp_path):
+    from marketlens.schemas import ORDERS
+
+    # Made-up order rows; the second has text where numbers belong.
+    header = "\t".join(f.name for f in ORDERS.fields)
+    good = "1\t2\t3\t2024-01-01T10:00:00.000Z\tBoston\tMA\t02101\tVI\t9.5\t1\t2"
+    bad = "4\tx\t3\tnot a time\tBoston\tMA\t02101\tVI\tcheap\t1\t2"
+    (tmp_path / "o.tsv").write_text(f"{header}\n{good}\n{bad}\n")
+    rows = files.read_csv_schema(spark, str(tmp_path / "o.tsv"), ORDERS, sep="\t").orderBy("orderid").collect()
+    assert [r.orderid for r in rows] == [1, 4]
+    assert (rows[1].customerid, rows[1].orderdate, rows[1].totalprice, rows[1].zipcode) == (None, None, None, "02101")
+
+
+def test_hot_key_spread_over_several_files(spark):
+    df = spark.range(1000).select(F.lit("75").alias("dep"), F.col("id").cast("string").alias("id"))
+    out = fresh_path(spark, "spread")
+    files.write_csv_partitioned(df, "dep", out, files_per_key=3, folder_column="dep_folder")
+    assert 1 < len(_data_files(os.path.join(out, "dep_folder=75"))) <= 3
+    back = files.read_csv_partitioned(spark, out, df.schema, "dep_folder")
+    assert back.count() == 1000 and back.select("id").distinct().count() == 1000
