@@ -9,6 +9,7 @@ from marketlens.session import read_table
 
 
 def distinct_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct non-null departments of the address registry."""
     return ops.distinct_departments(read_table(spark, data_dir, "street_addresses"))
 
 

@@ -27,11 +27,13 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 
 def join_lines_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines joined to their orders, the order total renamed."""
     lines, orders, _ = _inputs(spark, data_dir)
     return ops.join_lines_orders(lines, orders)
 
 
 def join_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order facts: each line with its order and its product."""
     return ops.join_order_facts(*_inputs(spark, data_dir))
 
 
@@ -41,20 +43,24 @@ def sales_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_sales_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order fact line with the total sales of its state."""
     return ops.state_sales_window(ops.join_order_facts(*_inputs(spark, data_dir)), scale=3)
 
 
 def order_time_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with the 10-minute window that holds its time."""
     use_utc(spark)
     return ops.order_time_bucket(read_table(spark, data_dir, "shop_orders"))
 
 
 def filter_equals(spark: SparkSession, data_dir: str, state: str = "MA") -> DataFrame:
+    """Orders of one state, by exact equality."""
     use_utc(spark)
     return tables.filter_equals(read_table(spark, data_dir, "shop_orders"), "state", state)
 
 
 def first_n(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` orders by order date (nulls first), then order id."""
     use_utc(spark)
     orders = read_table(spark, data_dir, "shop_orders").select(
         "orderid", "orderdate", "state", "city", "totalprice"
@@ -63,19 +69,23 @@ def first_n(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 def order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order as a keyed JSON message for the orders topic."""
     use_utc(spark)
     return ops.order_messages(read_table(spark, data_dir, "shop_orders"), topic="orders")
 
 
 def product_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """String features of every product."""
     return ops.product_strings(read_table(spark, data_dir, "catalog_products"))
 
 
 def product_id_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose trimmed id is exactly five digits."""
     return ops.product_id_valid(read_table(spark, data_dir, "catalog_products"))
 
 
 def product_id_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose id holds no run of five digits."""
     return ops.product_id_invalid(read_table(spark, data_dir, "catalog_products"))
 
 

@@ -27,66 +27,82 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message parsed to the 15 post fields, English and French posts only."""
     return _parsed(spark, data_dir)
 
 
 def struct_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message parsed to the 15 post fields as columns, all languages, copies and failures kept."""
     return ops.parse_posts(_messages(spark, data_dir))
 
 
 def filter_language(spark: SparkSession, data_dir: str, langs=("fr",)) -> DataFrame:
+    """Parsed posts whose language is exactly one of ``langs``."""
     return ops.filter_languages(ops.parse_posts(_messages(spark, data_dir)), langs)
 
 
 def hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hashtag occurrence of every parsed post, as written."""
     return ops.hashtags(ops.parse_posts(_messages(spark, data_dir)))
 
 
 def post_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per JSON post: the text, and the text followed by the language."""
     return ops.post_payloads(_messages(spark, data_dir))
 
 
 def quarter_hour_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter-hour label of each English or French post's time."""
     return ops.quarter_hour_label(_parsed(spark, data_dir))
 
 
 def retweet_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retweet flag of each English or French post."""
     return ops.retweet_flags(_parsed(spark, data_dir))
 
 
 def post_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, retweeted posts and retweet rate per event day and quarter hour."""
     return ops.post_kpis(_parsed(spark, data_dir))
 
 
 def post_kpi_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every English or French post with the counts of its day and quarter hour."""
     return ops.post_kpi_window(_parsed(spark, data_dir))
 
 
 def sort_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter-hour KPI rows numbered by slot, then day."""
     return ops.sort_by_slot(ops.post_kpis(_parsed(spark, data_dir)))
 
 
 def default_event_date(spark: SparkSession, data_dir: str, as_of=AS_OF_DAY) -> DataFrame:
+    """The quarter-hour KPIs with a missing event day set to the processing date."""
     return ops.default_event_date(ops.post_kpis(_parsed(spark, data_dir)), as_of)
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and emptiness of the post message table."""
     return tables.row_count(_messages(spark, data_dir))
 
 
 def phone_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every contact flagged with whether its number is a valid national number."""
     return contacts.phone_validation(read_table(spark, data_dir, "contact_phones"))
 
 
 def phone_check_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phone check as a SQL function, applied to every contact in SQL."""
     return contacts.phone_check_sql(spark, read_table(spark, data_dir, "contact_phones"))
 
 
 def json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zip-code messages parsed to their four fields, with partition and offset."""
     return zipcodes.parse_zipcodes(read_table(spark, data_dir, "zipcode_messages"))
 
 
 def global_view_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed zip-code rows shared as a global view, counted per state from another session."""
     rows = zipcodes.parse_zipcodes(read_table(spark, data_dir, "zipcode_messages"))
     return zipcodes.rows_per_state(spark, zipcodes.share_globally(rows, "zipcode_rows"))
 

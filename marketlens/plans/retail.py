@@ -35,46 +35,57 @@ def union_daily_files(spark: SparkSession, data_dir: str, files=DAILY_FILES) ->
 
 
 def select_cast_alias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice rows as four renamed columns, the stock code as an integer."""
     return ops.select_cast_alias(_invoices(spark, data_dir))
 
 
 def with_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice rows with the client column renamed and a constant column added."""
     return ops.with_columns(_invoices(spark, data_dir))
 
 
 def invoice_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invoice line: order id and amount to two decimals."""
     return ops.invoice_amounts(_invoices(spark, data_dir))
 
 
 def flat_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invoice line: amount and flat discount."""
     return ops.with_flat_discount(_invoices(spark, data_dir))
 
 
 def tiered_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invoice line: amount, tiered discount and net income."""
     return ops.with_tiered_discount(_invoices(spark, data_dir))
 
 
 def undiscounted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice lines without tiered discount from the report countries."""
     return ops.undiscounted_lines(_invoices(spark, data_dir))
 
 
 def date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice date and time text parsed; bad text gives null."""
     return ops.date_parse(_invoices(spark, data_dir))
 
 
 def date_arithmetic(spark: SparkSession, data_dir: str, as_of=AS_OF_DATE) -> DataFrame:
+    """Calendar features of each invoice date relative to ``as_of``."""
     return ops.date_arithmetic(_invoices(spark, data_dir), as_of)
 
 
 def date_epoch_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Epoch seconds and two text forms of each invoice date."""
     return ops.date_epoch_format(_invoices(spark, data_dir))
 
 
 def load_stamps(spark: SparkSession, data_dir: str, as_of=AS_OF_INSTANT) -> DataFrame:
+    """Every invoice row stamped with a load time and load date from ``as_of``."""
     return ops.load_stamps(_invoices(spark, data_dir), as_of)
 
 
 def clean_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleansed invoice columns: trimmed length, integer parses, their quotient."""
     return ops.clean_columns(_invoices(spark, data_dir))
 
 

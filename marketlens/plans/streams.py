@@ -44,6 +44,7 @@ def stream_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic, key, value, offset and partition of every message, copies kept."""
     return _append_and_read(spark, jobs.envelope(_posts_stream(spark, data_dir)), "envelope")
 
 
@@ -82,11 +83,15 @@ def hashtag_window_stream(spark: SparkSession, data_dir: str, delay: str = "1 da
 
 
 def tracked_term_stream(spark: SparkSession, data_dir: str, terms=TRACKED_TERMS) -> DataFrame:
+    """Posts whose text holds a tracked term as a whole word (any case),
+    shaped for publishing on the tracked-posts topic."""
     stream = jobs.tracked_posts(_posts_stream(spark, data_dir), terms)
     return _append_and_read(spark, stream, "tracked-posts")
 
 
 def stream_idempotent_delivery(spark: SparkSession, data_dir: str, delay: str = "10 minutes") -> DataFrame:
+    """One row per post id although the broker redelivers and producers
+    resend messages; copies arrive within ``delay`` by broker time."""
     stream = jobs.deliver_once(_posts_stream(spark, data_dir), delay)
     return _append_and_read(spark, stream, "delivered-posts")
 

@@ -16,22 +16,27 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every space-separated, case-sensitive word of the documents."""
     return ops.word_count(_docs(spark, data_dir))
 
 
 def token_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ``(token, 1)`` row per token occurrence of the documents."""
     return ops.token_pairs(_docs(spark, data_dir))
 
 
 def filter_contains(spark: SparkSession, data_dir: str, needle: str = NEEDLE) -> DataFrame:
+    """Token occurrences that contain ``needle``, case-sensitive."""
     return ops.filter_contains(ops.token_pairs(_docs(spark, data_dir)), needle)
 
 
 def line_features(spark: SparkSession, data_dir: str, keyword: str = KEYWORD) -> DataFrame:
+    """Per document line: lower and upper case, length and keyword flag."""
     return ops.line_features(_docs(spark, data_dir), keyword)
 
 
 def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document line: its tokens, their number and the first in lower case."""
     return ops.line_tokens(_docs(spark, data_dir))
 
 
