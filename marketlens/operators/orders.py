@@ -1,10 +1,12 @@
 """Order analytics: order facts, sales by state and city, per-line state totals.
 
 Inputs are the orders table (declared schema), the order lines (all text) and
-the product catalog (all text).  Joins are plain equi-joins: Catalyst picks a
-broadcast join when a side's size is known to be small (the catalog) and a
-shuffle join otherwise; adaptive execution re-plans with runtime sizes and
-splits skewed partitions.  Nothing is collected to the driver.
+the product catalog (all text).  Joins with base tables are plain equi-joins:
+Catalyst picks a broadcast join when a side's file size is under the
+broadcast threshold (the catalog) and a shuffle join otherwise; adaptive
+execution re-plans with runtime sizes and splits skewed partitions.  Derived
+per-group totals, whose size the planner cannot know, are saved and counted
+before they are broadcast.  Nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -49,8 +51,11 @@ def join_order_facts(lines: DataFrame, orders: DataFrame, products: DataFrame) -
 
     Numbers in the text columns are parsed once here (units as int, the
     line total as ``decimal(18,2)``) so every report downstream shares them.
-    The catalog is broadcast after its size is checked, so a product that
-    holds a large share of the lines never concentrates in one task.
+    The catalog is a bounded table read from files, so the planner knows
+    its size from the file statistics and broadcasts it (a product that
+    holds a large share of the lines then never concentrates in one task);
+    beyond the broadcast threshold it falls back to a shuffle join whose
+    skewed partitions adaptive execution splits.
     """
     l = lines.select(
         "orderlineid",
@@ -68,13 +73,11 @@ def join_order_facts(lines: DataFrame, orders: DataFrame, products: DataFrame) -
         "state",
         "zipcode",
     )
-    p = broadcast_if_small(
-        products.select(
-            F.col("PRODUCTID").alias("productid"),
-            F.col("PRODUCTGROUPNAME").alias("productgroupname"),
-            F.col("PRODUCTGROUPCODE").alias("productgroupcode"),
-            F.col("INSTOCKFLAG").alias("instockflag"),
-        )
+    p = products.select(
+        F.col("PRODUCTID").alias("productid"),
+        F.col("PRODUCTGROUPNAME").alias("productgroupname"),
+        F.col("PRODUCTGROUPCODE").alias("productgroupcode"),
+        F.col("INSTOCKFLAG").alias("instockflag"),
     )
     return (
         l.join(o, "orderid", "inner")
@@ -122,8 +125,8 @@ def sales_by_city_from_lines(
 ) -> DataFrame:
     """Sales per (state, city) with the lines pre-aggregated per order.
 
-    Lines are first kept only when their product exists (a broadcast semi
-    join against the bounded catalog), then their rounded values are summed
+    Lines are first kept only when their product exists (a semi join that
+    the planner broadcasts, the catalog's file size being small), then their rounded values are summed
     per order id, combined map-side.  Only one row per order crosses the
     shuffle into the join with the orders, which is partitioned on the same
     key; the last aggregate runs over one row per order.  The result equals
@@ -136,7 +139,7 @@ def sales_by_city_from_lines(
         integer_text("numunits").alias("numunits"),
         decimal_text("totalprice", MONEY).alias("line_totalprice"),
     ).where(F.col("orderid").isNotNull())
-    known = broadcast_if_small(products.select(F.col("PRODUCTID").alias("productid")))
+    known = products.select(F.col("PRODUCTID").alias("productid"))
     per_order = (
         l.join(known, "productid", "left_semi")
         .groupBy("orderid")

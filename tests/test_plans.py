@@ -60,14 +60,19 @@ def test_state_totals_are_broadcast_not_shuffled_by_state(spark):
     assert "hashpartitioning(state" not in plan
 
 
-def test_catalog_is_broadcast_even_without_size_statistics(spark):
+def test_catalog_is_broadcast_by_its_file_size(spark):
+    plan = _plan(orders.sales_by_city(spark, data_dir("0.001")))
+    assert "hashpartitioning(productid" not in plan
+    assert "BroadcastHashJoin [productid" in plan
+
+
+def test_catalog_beyond_the_threshold_falls_back_to_a_shuffle_join(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = _plan(orders.sales_by_city(spark, data_dir("0.001")))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "hashpartitioning(productid" not in plan
-    assert "BroadcastHashJoin [productid" in plan
+    assert "SortMergeJoin [productid" in plan and "AdaptiveSparkPlan" in plan
 
 
 def test_lines_are_pre_aggregated_per_order(spark):
