@@ -64,22 +64,18 @@ def stream_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.merge_offset_audits(spark.read.parquet(audit))
 
 
-def _windowed(spark: SparkSession, stream: DataFrame, label: str, keys: list[str]) -> DataFrame:
-    out, ckpt = fresh_path(spark, label), fresh_path(spark, f"{label}-checkpoint")
-    sinks.run(sinks.batch_folders(stream, out, ckpt, output_mode="update"))
-    return sinks.latest_versions(spark, out, keys)
-
-
 def stream_post_kpis(spark: SparkSession, data_dir: str, delay: str = "1 day") -> DataFrame:
     """Quarter-hour post KPIs by event time, merged across micro-batches."""
-    stream = jobs.post_kpis_by_window(_posts_stream(spark, data_dir), delay)
-    return _windowed(spark, stream, "post-kpis", ["window_start"])
+    out, ckpt = fresh_path(spark, "post-kpis"), fresh_path(spark, "post-kpis-checkpoint")
+    sinks.run(post_kpis_job(_posts_stream(spark, data_dir), out, ckpt, delay))
+    return sinks.latest_versions(spark, out, ["window_start"])
 
 
 def hashtag_window_stream(spark: SparkSession, data_dir: str, delay: str = "1 day") -> DataFrame:
     """French hashtags per sliding 3-minute window advancing by 15 seconds."""
-    stream = jobs.hashtag_windows(_posts_stream(spark, data_dir), delay)
-    return _windowed(spark, stream, "hashtag-windows", ["window_start", "hashtag"])
+    out, ckpt = fresh_path(spark, "hashtag-windows"), fresh_path(spark, "hashtag-windows-checkpoint")
+    sinks.run(hashtag_windows_job(_posts_stream(spark, data_dir), out, ckpt, delay))
+    return sinks.latest_versions(spark, out, ["window_start", "hashtag"])
 
 
 def tracked_term_stream(spark: SparkSession, data_dir: str, terms=TRACKED_TERMS) -> DataFrame:
@@ -306,3 +302,26 @@ def stream_kpi_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The message table is one file, so the stream reads it in a single batch.
 STREAM_KPI_BATCHES_SQL = f"SELECT *, CAST(0 AS BIGINT) AS batch_id FROM ({POST_KPIS_SQL})"
+
+
+def post_kpis_job(
+    messages: DataFrame, out: str, checkpoint: str, delay: str = "1 day", trigger: dict | None = None
+):
+    """The event-time KPI job over any message stream (a broker subscription
+    from ``streaming.sources.broker_messages`` or a landing folder): updated
+    windows go to per-batch folders of ``out``; ``sinks.latest_versions(spark,
+    out, ["window_start"])`` reads the current KPIs.  With a processing-time
+    trigger the query keeps running; stop it with ``query.stop()``."""
+    return sinks.batch_folders(
+        jobs.post_kpis_by_window(messages, delay), out, checkpoint, output_mode="update", trigger=trigger
+    )
+
+
+def hashtag_windows_job(
+    messages: DataFrame, out: str, checkpoint: str, delay: str = "1 day", trigger: dict | None = None
+):
+    """The French hashtag window job over any message stream; updated
+    (window, hashtag) counts go to per-batch folders of ``out``."""
+    return sinks.batch_folders(
+        jobs.hashtag_windows(messages, delay), out, checkpoint, output_mode="update", trigger=trigger
+    )
