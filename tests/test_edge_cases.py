@@ -63,9 +63,11 @@ def test_stock_code_cast(spark):
 
 def test_dates(spark):
     inv = _invoices(spark, [{"date": "2024-01-31"}, {"date": "2023-12-30"}, {"date": "05/01/2024"},
-                            {"date": "2024-02-30"}, {"date": "2011-02-28"}])
+                            {"date": "2024-02-30"}, {"date": "2011-02-28"}, {"date": "2010-12-31"}])
     rows = retail.date_arithmetic(inv, dt.date(2024, 6, 30)).orderBy("id").collect()
-    assert [r.plus_2_months for r in rows] == [dt.date(2024, 3, 31), dt.date(2024, 2, 29), None, None, dt.date(2011, 4, 28)]
+    assert [r.plus_2_months for r in rows] == [
+        dt.date(2024, 3, 31), dt.date(2024, 2, 29), None, None, dt.date(2011, 4, 28), dt.date(2011, 2, 28)
+    ]
     assert rows[0].age_days == 151 and rows[0].quarter == 1
     epoch = retail.date_epoch_format(inv).orderBy("id").first()
     assert (epoch.epoch_seconds, epoch.date_dmy, epoch.date_ymd) == (1706659200, "31-01-2024", "2024-01-31")
