@@ -26,6 +26,11 @@ from marketlens.streaming import jobs, sinks, sources
 TRACKED_TERMS = ("spark", "data")
 
 
+def _cores(spark: SparkSession) -> int:
+    """Partitions for a query started on a fresh checkpoint: one per core."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _posts_stream(spark: SparkSession, data_dir: str, table: str = "post_messages") -> DataFrame:
     use_utc(spark)
     return sources.message_files(spark, data_dir, pattern=f"{table}.parquet")
@@ -33,7 +38,7 @@ def _posts_stream(spark: SparkSession, data_dir: str, table: str = "post_message
 
 def _append_and_read(spark: SparkSession, stream: DataFrame, label: str, trigger=None) -> DataFrame:
     out, ckpt = fresh_path(spark, label), fresh_path(spark, f"{label}-checkpoint")
-    sinks.run(sinks.append_files(stream, out, ckpt, trigger))
+    sinks.run(sinks.append_files(stream, out, ckpt, trigger, partitions=_cores(spark)))
     return spark.read.parquet(out)
 
 
@@ -58,7 +63,12 @@ def stream_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stream = jobs.envelope(_posts_stream(spark, data_dir))
     query = sinks.batch_folders(
-        stream, out, fresh_path(spark, "audit-checkpoint"), output_mode="append", also=write_audit
+        stream,
+        out,
+        fresh_path(spark, "audit-checkpoint"),
+        output_mode="append",
+        also=write_audit,
+        partitions=_cores(spark),
     )
     sinks.run(query)
     return jobs.merge_offset_audits(spark.read.parquet(audit))
@@ -67,14 +77,14 @@ def stream_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_post_kpis(spark: SparkSession, data_dir: str, delay: str = "1 day") -> DataFrame:
     """Quarter-hour post KPIs by event time, merged across micro-batches."""
     out, ckpt = fresh_path(spark, "post-kpis"), fresh_path(spark, "post-kpis-checkpoint")
-    sinks.run(post_kpis_job(_posts_stream(spark, data_dir), out, ckpt, delay))
+    sinks.run(post_kpis_job(_posts_stream(spark, data_dir), out, ckpt, delay, partitions=_cores(spark)))
     return sinks.latest_versions(spark, out, ["window_start"])
 
 
 def hashtag_window_stream(spark: SparkSession, data_dir: str, delay: str = "1 day") -> DataFrame:
     """French hashtags per sliding 3-minute window advancing by 15 seconds."""
     out, ckpt = fresh_path(spark, "hashtag-windows"), fresh_path(spark, "hashtag-windows-checkpoint")
-    sinks.run(hashtag_windows_job(_posts_stream(spark, data_dir), out, ckpt, delay))
+    sinks.run(hashtag_windows_job(_posts_stream(spark, data_dir), out, ckpt, delay, partitions=_cores(spark)))
     return sinks.latest_versions(spark, out, ["window_start", "hashtag"])
 
 
@@ -112,7 +122,9 @@ def zipcode_stream_consumer(spark: SparkSession, data_dir: str, view: str = "zip
         .foreachBatch(write_batch)
         .trigger(processingTime="15 seconds")
     )
-    sinks.run(writer.start())
+    with sinks.partitions_at_start(spark, _cores(spark)):
+        query = writer.start()
+    sinks.run(query)
     qualified = share_globally(spark.read.parquet(out).drop("batch_id"), view)
     return spark.table(qualified)
 
@@ -183,7 +195,7 @@ def deliver_messages(
     stream = jobs.progress_rows(
         sources.message_files(spark, landing, max_files_per_trigger=max_files_per_trigger)
     )
-    sinks.run(sinks.append_files(stream, out, checkpoint))
+    sinks.run(sinks.append_files(stream, out, checkpoint, partitions=_cores(spark)))
 
 
 def ingest_spool(
@@ -196,6 +208,7 @@ def ingest_spool(
     checkpoint: str,
     schema=None,
     max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> None:
     """One run of the spool ingestion job.
 
@@ -230,7 +243,9 @@ def ingest_spool(
             ).write.mode("overwrite").parquet(f"{errors}/batch_id={batch_id}")
 
     writer = keyed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    sinks.run(writer.trigger(availableNow=True).start())
+    with sinks.partitions_at_start(spark, partitions):
+        query = writer.trigger(availableNow=True).start()
+    sinks.run(query)
 
 
 def spooled_rows(spark: SparkSession, out: str) -> DataFrame:
@@ -257,6 +272,7 @@ def kpi_batches(
     marker: str,
     checkpoint: str,
     trigger: dict | None = None,
+    partitions: int | None = None,
 ):
     """Quarter-hour KPIs of each micro-batch, as written per batch.
 
@@ -280,7 +296,9 @@ def kpi_batches(
             files.write_csv(kpis, f"{out}/batch_id={batch_id}", header=False, mode="overwrite")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return sinks.run(writer.trigger(**(trigger or sinks.AVAILABLE_NOW)).start())
+    with sinks.partitions_at_start(spark, partitions):
+        query = writer.trigger(**(trigger or sinks.AVAILABLE_NOW)).start()
+    return sinks.run(query)
 
 
 def read_kpi_batches(spark: SparkSession, out: str) -> DataFrame:
@@ -296,6 +314,7 @@ def stream_kpi_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         out,
         fresh_path(spark, "kpi-marker"),
         fresh_path(spark, "kpi-batches-checkpoint"),
+        partitions=_cores(spark),
     )
     return read_kpi_batches(spark, out)
 
@@ -305,7 +324,12 @@ STREAM_KPI_BATCHES_SQL = f"SELECT *, CAST(0 AS BIGINT) AS batch_id FROM ({POST_K
 
 
 def post_kpis_job(
-    messages: DataFrame, out: str, checkpoint: str, delay: str = "1 day", trigger: dict | None = None
+    messages: DataFrame,
+    out: str,
+    checkpoint: str,
+    delay: str = "1 day",
+    trigger: dict | None = None,
+    partitions: int | None = None,
 ):
     """The event-time KPI job over any message stream (a broker subscription
     from ``streaming.sources.broker_messages`` or a landing folder): updated
@@ -313,15 +337,30 @@ def post_kpis_job(
     out, ["window_start"])`` reads the current KPIs.  With a processing-time
     trigger the query keeps running; stop it with ``query.stop()``."""
     return sinks.batch_folders(
-        jobs.post_kpis_by_window(messages, delay), out, checkpoint, output_mode="update", trigger=trigger
+        jobs.post_kpis_by_window(messages, delay),
+        out,
+        checkpoint,
+        output_mode="update",
+        trigger=trigger,
+        partitions=partitions,
     )
 
 
 def hashtag_windows_job(
-    messages: DataFrame, out: str, checkpoint: str, delay: str = "1 day", trigger: dict | None = None
+    messages: DataFrame,
+    out: str,
+    checkpoint: str,
+    delay: str = "1 day",
+    trigger: dict | None = None,
+    partitions: int | None = None,
 ):
     """The French hashtag window job over any message stream; updated
     (window, hashtag) counts go to per-batch folders of ``out``."""
     return sinks.batch_folders(
-        jobs.hashtag_windows(messages, delay), out, checkpoint, output_mode="update", trigger=trigger
+        jobs.hashtag_windows(messages, delay),
+        out,
+        checkpoint,
+        output_mode="update",
+        trigger=trigger,
+        partitions=partitions,
     )

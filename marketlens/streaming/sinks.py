@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,12 +22,35 @@ from marketlens.operators.tables import persisted
 AVAILABLE_NOW = {"availableNow": True}
 
 
+@contextmanager
+def partitions_at_start(spark: SparkSession, count: int | None):
+    """Start a query with ``count`` shuffle (and state) partitions.
+
+    A streaming query fixes its partition count when it first starts and
+    keeps it in its checkpoint; adaptive execution does not coalesce them.
+    The session setting is restored once the query is started."""
+    if count is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(count))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or AVAILABLE_NOW))
 
 
 def append_files(
-    stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     writer = (
         stream.writeStream.format("parquet")
@@ -34,7 +58,8 @@ def append_files(
         .option("checkpointLocation", checkpoint)
         .option("path", path)
     )
-    return _trigger(writer, trigger).start()
+    with partitions_at_start(stream.sparkSession, partitions):
+        return _trigger(writer, trigger).start()
 
 
 def batch_folders(
@@ -44,6 +69,7 @@ def batch_folders(
     output_mode: str = "update",
     trigger: dict | None = None,
     also: Callable[[DataFrame, int], None] | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Each micro-batch written to ``path/batch_id=N`` (idempotent per batch)."""
 
@@ -61,7 +87,8 @@ def batch_folders(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
     )
-    return _trigger(writer, trigger).start()
+    with partitions_at_start(stream.sparkSession, partitions):
+        return _trigger(writer, trigger).start()
 
 
 def run(query: StreamingQuery) -> StreamingQuery:
