@@ -80,12 +80,15 @@ def address_department_export(
     dest: str,
     sep: str = ",",
     files_per_department: int = 1,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Addresses (declared schema, header) with department and source label,
     exported as one ``;`` CSV with header per non-null department into
     ``dest`` in a single pass; earlier files of the same departments are
-    replaced."""
-    addresses = files.read_csv_schema(spark, addresses_path, ADDRESSES, sep=sep)
+    replaced.  Registry extracts hold one address per line, so large files
+    are split across tasks; set ``multi_line`` when quoted values span
+    lines."""
+    addresses = files.read_csv_schema(spark, addresses_path, ADDRESSES, sep=sep, multi_line=multi_line)
     exported = address_ops.enrich(addresses).where(F.col("department").isNotNull())
     files.write_csv_partitioned(
         exported,
