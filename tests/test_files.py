@@ -125,3 +125,20 @@ def test_hot_key_spread_over_several_files(spark):
     assert 1 < len(_data_files(os.path.join(out, "dep_folder=75"))) <= 3
     back = files.read_csv_partitioned(spark, out, df.schema, "dep_folder")
     assert back.count() == 1000 and back.select("id").distinct().count() == 1000
+
+
+def test_orc_files_record_the_order_id_bloom_filter(spark):
+    df = q.orc_sink(spark, data_dir("0.001"))
+    jvm = spark._jvm
+    reader = jvm.org.apache.orc.OrcFile.createReader(
+        jvm.org.apache.hadoop.fs.Path(df.inputFiles()[0]),
+        jvm.org.apache.orc.OrcFile.readerOptions(spark._jsc.hadoopConfiguration()),
+    )
+    columns = reader.getSchema().getMaximumId() + 1
+    gateway = spark.sparkContext._gateway
+    included, wanted = gateway.new_array(jvm.boolean, columns), gateway.new_array(jvm.boolean, columns)
+    for i in range(columns):
+        included[i] = True
+    wanted[1] = wanted[2] = True  # orderid and customerid
+    index = reader.rows().readRowIndex(0, included, wanted).getBloomFilterIndex()
+    assert index[1] is not None and index[2] is None
