@@ -84,6 +84,7 @@ QUERIES = {
 
 
 def main(argv=None) -> None:
+    """Parse the arguments, run the query and save its result."""
     parser = argparse.ArgumentParser(prog="marketlens", description=__doc__.splitlines()[0])
     parser.add_argument("query", choices=sorted(QUERIES))
     parser.add_argument("data_dir")

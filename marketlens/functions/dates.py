@@ -43,6 +43,7 @@ def as_timestamp(value) -> Column:
 
 
 def as_date(value) -> Column:
+    """A fixed date as a date literal."""
     if isinstance(value, str):
         return F.to_date(F.lit(value))
     return F.lit(value).cast("date")

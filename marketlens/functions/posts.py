@@ -60,10 +60,12 @@ def retweet_flag(c) -> Column:
 
 
 def event_day(ts) -> Column:
+    """The UTC calendar day of a timestamp."""
     return F.to_date(_col(ts))
 
 
 def slot(ts) -> Column:
+    """The quarter-hour label of a timestamp."""
     return quarter_hour_label(ts)
 
 

@@ -30,6 +30,7 @@ def with_source_label(addresses: DataFrame, labels: dict = SOURCE_LABELS) -> Dat
 
 
 def enrich(addresses: DataFrame) -> DataFrame:
+    """Addresses with department and source label."""
     return with_source_label(with_department(addresses))
 
 

@@ -30,6 +30,7 @@ def register_valid_phone(spark: SparkSession) -> None:
 
 
 def phone_check_sql(spark: SparkSession, contacts: DataFrame, view: str = "contact_phones") -> DataFrame:
+    """The phone check run as SQL over the contacts registered as ``view``."""
     register_valid_phone(spark)
     contacts.createOrReplaceTempView(view)
     return spark.sql(

@@ -38,6 +38,7 @@ def filter_languages(posts: DataFrame, langs=KPI_LANGUAGES) -> DataFrame:
 
 
 def post_parse(messages: DataFrame, langs=KPI_LANGUAGES) -> DataFrame:
+    """Parsed posts of the KPI languages (English and French by default)."""
     return filter_languages(parse_posts(messages), langs)
 
 
@@ -61,16 +62,19 @@ def post_payloads(messages: DataFrame) -> DataFrame:
 
 
 def with_slot(posts: DataFrame) -> DataFrame:
+    """Posts with their UTC event day and quarter-hour label."""
     return posts.withColumn("event_day", P.event_day("event_date")).withColumn(
         "slot", P.slot("event_date")
     )
 
 
 def quarter_hour_label(posts: DataFrame) -> DataFrame:
+    """Each post's id and time with its quarter-hour label."""
     return posts.select("id", "event_date", P.slot("event_date").alias("slot"))
 
 
 def retweet_flags(posts: DataFrame) -> DataFrame:
+    """Each post's id and retweet count with its retweet flag."""
     return posts.select("id", "retweetCount", P.retweet_flag("retweetCount").alias("retweet_flag"))
 
 
@@ -83,6 +87,7 @@ def kpi_aggregates():
 
 
 def with_rate(kpis: DataFrame) -> DataFrame:
+    """KPI rows with the retweet rate of their counts."""
     return kpis.withColumn("rate", P.rate_percent("retweeted", "posts"))
 
 

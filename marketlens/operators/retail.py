@@ -78,16 +78,19 @@ def with_columns(invoices: DataFrame) -> DataFrame:
 
 
 def invoice_amounts(invoices: DataFrame) -> DataFrame:
+    """Per invoice line: order id and amount."""
     return invoices.select("id", order_id().alias("order_id"), total_amount().alias("total_amount"))
 
 
 def with_flat_discount(invoices: DataFrame) -> DataFrame:
+    """Per invoice line: amount and flat discount."""
     return invoices.select("id", total_amount().alias("total_amount")).withColumn(
         "discount_flat", flat_discount(F.col("total_amount"))
     )
 
 
 def with_tiered_discount(invoices: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per invoice line: amount, tiered discount and net income (plus ``keep`` columns)."""
     amount = F.col("total_amount")
     return (
         invoices.select("id", *keep, total_amount().alias("total_amount"))
@@ -106,6 +109,7 @@ def undiscounted_lines(invoices: DataFrame, countries=REPORT_COUNTRIES) -> DataF
 
 
 def date_parse(invoices: DataFrame) -> DataFrame:
+    """Invoice date and time text parsed strictly; bad text gives null."""
     return invoices.select(
         "id",
         strict_date("InvoiceDate").alias("invoice_date"),

@@ -26,6 +26,7 @@ def filter_in(df: DataFrame, column: str, values) -> DataFrame:
 
 
 def filter_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose column is not null."""
     return df.where(F.col(column).isNotNull())
 
 

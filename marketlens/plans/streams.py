@@ -302,6 +302,7 @@ def kpi_batches(
 
 
 def read_kpi_batches(spark: SparkSession, out: str) -> DataFrame:
+    """The per-batch KPI rows written by ``kpi_batches``, with their batch id."""
     return files.read_csv_schema(spark, out, KPI_BATCH_SCHEMA, header=False)
 
 

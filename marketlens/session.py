@@ -67,6 +67,7 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet file of a named table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

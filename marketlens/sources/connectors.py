@@ -201,6 +201,7 @@ def orders_as_cells(orders: DataFrame) -> DataFrame:
 
 
 def hbase_write(df: DataFrame, catalog: str, new_table_regions: int = 3, fmt: str = HBASE) -> None:
+    """Write rows through a wide-column mapping, creating the table with ``new_table_regions`` regions when missing."""
     (
         df.write.format(fmt)
         .option("catalog", catalog)
@@ -210,6 +211,7 @@ def hbase_write(df: DataFrame, catalog: str, new_table_regions: int = 3, fmt: st
 
 
 def hbase_read(spark: SparkSession, catalog: str, fmt: str = HBASE) -> DataFrame:
+    """Read a wide-column table through its mapping."""
     return spark.read.format(fmt).option("catalog", catalog).load()
 
 
@@ -225,6 +227,7 @@ def cassandra_write(
     ttl_seconds: int | None = 10_000_000,
     fmt: str = CASSANDRA,
 ) -> None:
+    """Append rows to a keyspace table with a write consistency and a time to live."""
     w = (
         df.write.format(fmt)
         .mode("append")
@@ -237,6 +240,7 @@ def cassandra_write(
 
 
 def cassandra_read(spark: SparkSession, keyspace: str, table: str, cluster: str, fmt: str = CASSANDRA) -> DataFrame:
+    """A keyspace table as a DataFrame."""
     return spark.read.format(fmt).options(keyspace=keyspace, table=table, cluster=cluster).load()
 
 
@@ -251,6 +255,7 @@ def elasticsearch_options(
     wan_only: bool = True,
     id_column: str | None = None,
 ) -> dict:
+    """Connection options of a search index: nodes, port, credentials, WAN mode, document id column."""
     opts = {"es.nodes": nodes, "es.port": str(port), "es.nodes.wan.only": str(wan_only).lower()}
     if user is not None:
         opts["es.net.http.auth.user"] = user
@@ -268,4 +273,5 @@ def elasticsearch_write(df: DataFrame, resource: str, options: dict, fmt: str =
 
 
 def elasticsearch_read(spark: SparkSession, resource: str, options: dict, fmt: str = ELASTICSEARCH) -> DataFrame:
+    """The documents of an index as rows."""
     return spark.read.format(fmt).options(**options).load(resource)

@@ -167,6 +167,7 @@ def write_orc(
 
 
 def read_orc(spark: SparkSession, path: str) -> DataFrame:
+    """ORC files as a table."""
     return spark.read.orc(path)
 
 
@@ -188,6 +189,7 @@ def save_table(df: DataFrame, name: str, database: str | None = None) -> str:
 
 
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table or view by name."""
     return spark.table(name)
 
 

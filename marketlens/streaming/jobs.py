@@ -18,6 +18,7 @@ def values(messages: DataFrame) -> DataFrame:
 
 
 def envelope(messages: DataFrame) -> DataFrame:
+    """Topic, key and value as text, with offset and partition."""
     return messages.select(
         F.col("topic").cast("string").alias("topic"),
         F.col("key").cast("string").alias("key"),
@@ -122,8 +123,10 @@ def progress_rows(messages: DataFrame) -> DataFrame:
 
 
 def good_spool_rows(rows: DataFrame, corrupt_column: str = "_raw") -> DataFrame:
+    """Spool rows that fit the schema and carry an id."""
     return rows.where(F.col("id").isNotNull() & F.col(corrupt_column).isNull()).drop(corrupt_column)
 
 
 def bad_spool_rows(rows: DataFrame, corrupt_column: str = "_raw") -> DataFrame:
+    """Spool rows set aside: wrong field count or no id."""
     return rows.where(F.col("id").isNull() | F.col(corrupt_column).isNotNull())

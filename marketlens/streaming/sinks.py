@@ -52,6 +52,7 @@ def append_files(
     trigger: dict | None = None,
     partitions: int | None = None,
 ) -> StreamingQuery:
+    """Append a stream to Parquet files through the file sink's commit log."""
     writer = (
         stream.writeStream.format("parquet")
         .outputMode("append")
