@@ -99,3 +99,22 @@ def test_department_export_scans_once(spark):
         jobs.files.write_csv_partitioned = original
     (plan,) = captured
     assert plan.count("FileScan csv") == 1
+
+
+def test_derived_table_over_the_row_limit_is_not_broadcast(spark):
+    from pyspark.sql import functions as F
+
+    from marketlens.operators.tables import broadcast_if_small
+
+    big = spark.range(1000).withColumn("k", F.col("id") % 10)
+    totals = big.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        small = _plan(big.join(broadcast_if_small(totals, max_rows=10), "k"))
+        large = _plan(big.join(broadcast_if_small(totals, max_rows=5), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert "BroadcastHashJoin" in small
+    assert "SortMergeJoin" in large and "BroadcastHashJoin" not in large
