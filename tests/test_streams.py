@@ -192,3 +192,22 @@ def test_slot_over_two_batches_is_partial_per_batch_and_merged_by_event_time(spa
     sinks.run(sinks.batch_folders(jobs.post_kpis_by_window(stream(), "1 day"), merged_out, ckpt))
     (merged,) = sinks.latest_versions(spark, merged_out, ["window_start"]).collect()
     assert (merged.posts, merged.retweeted, merged.rate) == (2, 1, 50.0)
+
+
+def test_a_failing_batch_stops_the_query(spark, tmp_path):
+    from pyspark.errors import StreamingQueryException
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    spark.createDataFrame(
+        [(None, "{}", "posts", 0, 0, None)], "key string, value string, topic string, partition int, offset long, timestamp timestamp"
+    ).write.mode("append").parquet(str(folder))
+
+    def fail(batch, batch_id):
+        raise RuntimeError("sink unavailable")
+
+    stream = jobs.envelope(sources.message_files(spark, str(folder)))
+    query = sinks.batch_folders(stream, fresh_path(spark, "f"), fresh_path(spark, "fc"), output_mode="append", also=fail)
+    with pytest.raises(StreamingQueryException):
+        sinks.run(query)
+    assert not query.isActive
