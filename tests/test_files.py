@@ -142,3 +142,18 @@ def test_orc_files_record_the_order_id_bloom_filter(spark):
     wanted[1] = wanted[2] = True  # orderid and customerid
     index = reader.rows().readRowIndex(0, included, wanted).getBloomFilterIndex()
     assert index[1] is not None and index[2] is None
+
+
+def test_line_splittable_csv_spreads_one_file_over_tasks(spark, tmp_path):
+    # Made-up rows: one 4 MB file.
+    path = tmp_path / "big.csv"
+    path.write_text("a,b\n" + "".join(f"{i},{'x' * 40}\n" for i in range(90_000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(1024 * 1024))
+    try:
+        split = files.read_csv_text(spark, str(path), multi_line=False)
+        whole = files.read_csv_text(spark, str(path), multi_line=True)
+        assert split.rdd.getNumPartitions() >= 4
+        assert whole.rdd.getNumPartitions() == 1
+        assert split.count() == whole.count() == 90_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
