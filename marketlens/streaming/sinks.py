@@ -108,3 +108,12 @@ def latest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFram
     rows = spark.read.parquet(path)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return rows.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "batch_id")
+
+
+def compact_latest(spark: SparkSession, path: str, keys: list[str], dest: str) -> DataFrame:
+    """Write the newest row per key of the batch folders of ``path`` to a
+    new Parquet folder ``dest`` (for readers of a long-running stream, who then
+    read one row per key instead of every version); returns the compacted
+    rows."""
+    latest_versions(spark, path, keys).write.mode("errorifexists").parquet(dest)
+    return spark.read.parquet(dest)

@@ -211,3 +211,23 @@ def test_a_failing_batch_stops_the_query(spark, tmp_path):
     with pytest.raises(StreamingQueryException):
         sinks.run(query)
     assert not query.isActive
+
+
+def test_compacting_window_versions_keeps_one_row_per_window(spark, tmp_path):
+    import json
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    out, ckpt = fresh_path(spark, "versions"), fresh_path(spark, "versions-ckpt")
+    # Made-up posts of one window, delivered in three runs.
+    for i in range(3):
+        env = [(None, json.dumps({"event_date": f"2024-03-01T10:0{i}:00Z", "id": str(i), "lang": "fr", "retweetCount": i}),
+                "posts", 0, i, "2024-03-01 10:05:00")]
+        spark.createDataFrame(env, "key string, value string, topic string, partition int, offset long, timestamp string").withColumn(
+            "timestamp", F.to_timestamp("timestamp")
+        ).coalesce(1).write.mode("append").parquet(str(folder))
+        stream = jobs.post_kpis_by_window(sources.message_files(spark, str(folder)), "1 day")
+        sinks.run(sinks.batch_folders(stream, out, ckpt))
+    assert spark.read.parquet(out).count() == 3
+    (row,) = sinks.compact_latest(spark, out, ["window_start"], fresh_path(spark, "compact")).collect()
+    assert (row.posts, row.retweeted) == (3, 2)
