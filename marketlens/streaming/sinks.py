@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -104,10 +104,19 @@ def run(query: StreamingQuery) -> StreamingQuery:
 
 
 def latest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest row per key over all batch folders of ``path``."""
+    """The newest row per key over all batch folders of ``path``.
+
+    A grouped ``max_by`` on the batch id: versions are combined map-side
+    before the shuffle, so a key rewritten in many batches costs one row per
+    task, not a sort of all its versions."""
     rows = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "batch_id")
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    newest = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
+    )
+    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(
+        *[c for c in rows.columns if c != "batch_id"]
+    )
 
 
 def compact_latest(spark: SparkSession, path: str, keys: list[str], dest: str) -> DataFrame:
