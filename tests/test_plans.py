@@ -118,3 +118,15 @@ def test_derived_table_over_the_row_limit_is_not_broadcast(spark):
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert "BroadcastHashJoin" in small
     assert "SortMergeJoin" in large and "BroadcastHashJoin" not in large
+
+
+def test_library_has_no_python_udfs_rdds_or_collects():
+    import pathlib
+
+    import marketlens
+
+    root = pathlib.Path(marketlens.__file__).parent
+    banned = ("udf(", "pandas_udf", ".rdd", ".collect(", "toPandas(", "localCheckpoint")
+    for path in root.rglob("*.py"):
+        text = path.read_text()
+        assert not [b for b in banned if b in text], path
