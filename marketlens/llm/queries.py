@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import dedup, packing, simhash, tokens
+from marketlens.llm import contamination, dedup, language, packing, simhash, tokens
 from marketlens.session import read_table
 
 # Longest sequence that a model is trained on.
@@ -25,6 +25,18 @@ def token_length_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.context_limits(tokens.length_histogram(docs, ranks_file()))
 
 
+def fold(folds: int = 5) -> Column:
+    """The fold of a document, from the CRC-32 of its id written as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from four of five folds."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold() == 0)
+    model = language.fit(docs.where("NOT held_out"))
+    return language.identify(docs.select("doc_id", "text", "held_out"), model).drop("text")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of its group of equal texts."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -40,6 +52,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the item and the place."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    found = contamination.leaks(F.col("text"), benchmark)
+    return docs.select("doc_id", F.inline(found))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     docs = read_table(spark, data_dir, "documents")
