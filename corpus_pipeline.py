@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlens.llm import dedup, packing, simhash
+from marketlens.llm import contamination, dedup, language, packing, simhash
 from marketlens.llm.frames import saved
 from marketlens.llm.queries import SEQUENCE_TOKENS, ranks_file
 from marketlens.session import read_table
-from pyspark.sql import functions as F
+
+
+def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents in one of the labelled languages; texts without letters go too."""
+    return language.identify(docs, language.fit(docs)).where("NOT rejected").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -22,14 +27,22 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return simhash.near_duplicates(printed).where("kept").select(docs.columns)
 
 
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without any passage of the benchmark."""
+    leaks = contamination.leaks(F.col("text"), read_table(spark, data_dir, "benchmark"))
+    return docs.where(F.size(leaks) == 0)
+
+
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing.pack(packing.pieces(docs, ranks_file(), SEQUENCE_TOKENS).drop("ids"), SEQUENCE_TOKENS)
 
 
 STAGES = [
+    ("language identification", drop_unknown_languages),
     ("exact deduplication", drop_copies),
     ("near deduplication", drop_near_copies),
+    ("benchmark decontamination", drop_benchmark_leaks),
     ("packing", pack_documents),
 ]
 
