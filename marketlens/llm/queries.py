@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import contamination, dedup, language, packing, simhash, tokens
+from marketlens.llm import contamination, dedup, language, packing, secrets, simhash, tokens
 from marketlens.session import read_table
 
 # Longest sequence that a model is trained on.
@@ -66,3 +66,24 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(rows, SEQUENCE_TOKENS).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
+
+
+def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials of every document, counted, digested and listed."""
+    docs = read_table(spark, data_dir, "documents")
+    spans = secrets.credentials(F.col("text"), secrets.learn_formats(docs))
+    found = docs.select("doc_id", spans.alias("found"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_pattern = F.filter("found", lambda s: s["kind"] != secrets.INFERRED)
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind, *_ in secrets.PATTERNS),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
