@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import contamination, dedup, language, packing, secrets, simhash, tokens
+from marketlens.llm import contamination, dedup, language, packing, scoring, secrets, simhash, tokens
+from marketlens.llm.frames import saved
 from marketlens.session import read_table
 
 # Longest sequence that a model is trained on.
@@ -43,6 +44,18 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-probability of every document, learnt from four of five folds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (fold() == 1).alias("held_out"))
+    training = docs.where("NOT held_out")
+    counts = saved(scoring.word_counts(training))
+    vocab = scoring.vocabulary(counts)
+    found = scoring.score(docs, counts, vocab, scoring.train(training, vocab))
+    return found.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(vocab.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest id of its group."""
     docs = read_table(spark, data_dir, "documents")
