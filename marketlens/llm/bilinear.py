@@ -7,8 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-CONTEXT, DIMENSIONS = 4, 32
-NOISE, BATCH, RATE = 128, 2048, 0.08
+CONTEXT, DIMENSIONS = 3, 32
+NOISE, BATCH, RATE = 64, 1024, 0.06
 
 
 class Parameters(NamedTuple):
@@ -52,13 +52,23 @@ def windows(sequences: list[np.ndarray], boundary: int) -> tuple[np.ndarray, np.
     return joined[at], np.stack([joined[at - 1 - j] for j in range(CONTEXT)])
 
 
+def gathered(units: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the rows of each unit."""
+    order = np.argsort(units, kind="stable")
+    ordered = units[order]
+    first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+    out = np.zeros((size, rows.shape[1]), np.float32)
+    out[ordered[first]] = np.add.reduceat(rows[order], first)
+    return out
+
+
 def train(parameters: Parameters, batches: Iterator[tuple[np.ndarray, np.ndarray]], unit_shares: np.ndarray) -> Parameters:
     """One pass of noise-contrastive estimation over (units, contexts)."""
     context, position, target, bias = (p.copy() for p in parameters)
     steps = [np.full(p.shape, 1e-2, np.float32) for p in parameters]
     draw = np.random.default_rng(5)
     expected = np.log(NOISE * unit_shares).astype(np.float32)
-    one_hot = np.eye(len(unit_shares), dtype=np.float32)
+    size = len(unit_shares)
 
     def descend(weights: np.ndarray, gradient: np.ndarray, seen: np.ndarray) -> None:
         seen += gradient**2
@@ -68,9 +78,9 @@ def train(parameters: Parameters, batches: Iterator[tuple[np.ndarray, np.ndarray
         order = draw.permutation(len(all_units))
         for i in range(0, len(order), BATCH):
             units, before = all_units[order[i : i + BATCH]], all_before[:, order[i : i + BATCH]]
-            noise = draw.choice(len(unit_shares), NOISE, p=unit_shares)
+            noise = draw.choice(size, NOISE, p=unit_shares)
             vectors = context[before]
-            hidden = np.einsum("jbd,jde->be", vectors, position, optimize=True)
+            hidden = sum(vectors[j] @ position[j] for j in range(CONTEXT))
             real = np.einsum("bd,bd->b", hidden, target[units]) + bias[units] - expected[units]
             false = hidden @ target[noise].T + bias[noise] - expected[noise]
             up = 1 / (1 + np.exp(np.clip(real, -30, 30)))
@@ -78,10 +88,12 @@ def train(parameters: Parameters, batches: Iterator[tuple[np.ndarray, np.ndarray
             n = np.float32(len(units))
             up, down = up / n, down / n
             of_hidden = up[:, None] * target[units] - down @ target[noise]
-            hot, hot_noise = one_hot[units], one_hot[noise]
-            of_target = hot.T @ (up[:, None] * hidden) - hot_noise.T @ (down.T @ hidden)
-            of_bias = hot.T @ up - hot_noise.T @ down.sum(axis=0)
-            of_context = sum(one_hot[before[j]].T @ (of_hidden @ position[j].T) for j in range(CONTEXT))
+            weights = np.concatenate([up, -down.sum(axis=0)])[:, None]
+            both = np.concatenate([units, noise])
+            of_target = gathered(both, np.concatenate([up[:, None] * hidden, -(down.T @ hidden)]), size)
+            of_bias = gathered(both, weights, size)[:, 0]
+            of_vectors = np.concatenate([of_hidden @ position[j].T for j in range(CONTEXT)])
+            of_context = gathered(before.ravel(), of_vectors, size)
             of_position = np.stack([vectors[j].T @ of_hidden for j in range(CONTEXT)])
             for weights, gradient, seen in zip(
                 (context, position, target, bias), (of_context, of_position, of_target, of_bias), steps, strict=True
@@ -90,7 +102,7 @@ def train(parameters: Parameters, batches: Iterator[tuple[np.ndarray, np.ndarray
     return Parameters(context, position, target, bias)
 
 
-def log_probabilities(parameters: Parameters, units: np.ndarray, before: np.ndarray, block: int = 4096) -> np.ndarray:
+def log_probabilities(parameters: Parameters, units: np.ndarray, before: np.ndarray, block: int = 512) -> np.ndarray:
     """Normalised natural log-probability of each unit after its context."""
     tables = [parameters.context @ matrix for matrix in parameters.position]
     out = np.empty(len(units))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import contamination, dedup, language, packing, scoring, secrets, simhash, tokens
+from marketlens.llm import contamination, dedup, language, packing, repeats, scoring, secrets, simhash, tokens
 from marketlens.llm.frames import saved
 from marketlens.session import read_table
 
@@ -100,3 +100,15 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without strings of 200 bytes that repeat."""
+    found = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
