@@ -47,9 +47,10 @@ def _disk_backed_state(spark: SparkSession):
 
 
 def _located(docs: DataFrame) -> DataFrame:
-    """The documents with the file and row that hold each one's content."""
+    """Each document as ``doc``, with the file and row that hold its content."""
+    place = (F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     try:
-        return docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        return docs.select(F.struct("*").alias("doc"), *place)
     except AnalysisException:  # a table that doesn't come straight from files
         return _located(saved(docs))
 
@@ -63,7 +64,7 @@ def seen_texts(arrivals_path: str, schema, spark: SparkSession, checkpoint: str,
     """
     arrivals = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(arrivals_path)
     state = arrivals.groupBy("digest").agg(
-        F.max(F.struct("doc_id", "_file", "_row")).alias("keep"), F.count(F.lit(1)).alias("n")
+        F.max(F.struct("doc_id", "file", "row")).alias("keep"), F.count(F.lit(1)).alias("n")
     )
     with _disk_backed_state(spark):
         query = (
@@ -92,26 +93,25 @@ def exact_duplicates(
     they differ, the job stops instead of dropping one of them.
     """
     spark = docs.sparkSession
-    docs = _located(docs.drop(*_RESULTS)).withColumn("_text", normalized(F.col("text")))
-    docs = docs.withColumn("_digest", digest(F.col("_text")))
-    arrivals = docs.select(F.col("_digest").alias("digest"), "doc_id", "_file", "_row")
+    docs = _located(docs.drop(*_RESULTS)).withColumn("text", normalized(F.col("doc.text")))
+    docs = docs.withColumn("digest", digest(F.col("text")))
+    arrivals = docs.select("digest", "doc.doc_id", "file", "row")
     path = fresh_path(spark, "arrivals")
     arrivals.write.parquet(path)
     groups = saved(seen_texts(path, arrivals.schema, spark, fresh_path(spark, "seen"), files_per_batch))
 
-    repeated = groups.where("n > 1").select(F.col("digest").alias("_digest"), "keep._file", "keep._row")
-    stored = docs.select("_file", "_row", F.col("_text").alias("_kept_text"))
-    kept_texts = repeated.join(stored, ["_file", "_row"]).select("_digest", "_kept_text")
-    state = groups.withColumnRenamed("digest", "_digest").join(kept_texts, "_digest", "left")
+    repeated = groups.where("n > 1").select("digest", "keep.file", "keep.row")
+    stored = docs.select("file", "row", F.col("text").alias("kept_text"))
+    kept_texts = repeated.join(stored, ["file", "row"]).select("digest", "kept_text")
+    state = groups.join(kept_texts, "digest", "left")
 
-    differs = F.col("_kept_text") != F.col("_text")
+    differs = F.col("kept_text") != F.col("text")
     checked = F.when(differs, F.raise_error(F.lit("two texts have one digest")).cast("long")).otherwise(F.col("n"))
-    own = (F.col("keep._file") == F.col("_file")) & (F.col("keep._row") == F.col("_row"))
-    columns = [c for c in docs.columns if not c.startswith("_")]
-    return docs.join(state, "_digest").select(
-        *columns,
+    own = (F.col("keep.file") == F.col("file")) & (F.col("keep.row") == F.col("row"))
+    return docs.join(state, "digest").select(
+        "doc.*",
         F.col("keep.doc_id").alias("keep_id"),
         checked.alias("group_size"),
         own.alias("kept"),
-        sha256(F.col("_text")).alias("text_sha256"),
+        sha256(F.col("text")).alias("text_sha256"),
     )

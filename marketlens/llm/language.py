@@ -145,4 +145,4 @@ def identify(docs: DataFrame, model: Model, min_cosine: float = MIN_COSINE) -> D
         [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("rejected", BooleanType())]
     )
     found = F.pandas_udf(predict, schema)(F.col("text"))
-    return docs.withColumn("_found", found).select(*docs.columns, "_found.*")
+    return docs.select(F.struct("*").alias("doc"), found.alias("found")).select("doc.*", "found.*")

@@ -15,7 +15,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.window import Window
 
 from marketlens.llm.frames import saved
@@ -58,11 +57,11 @@ def plan(counts: dict[int, int], capacity: int) -> tuple[list[Run], int]:
     large = sorted((length for length in left if 3 * length > capacity), reverse=True)
     for length in large:
         while left[length]:
-            partner = next((x for x in large if x <= capacity - length and x <= length and left[x]), None)
+            partner = next((x for x in large if x <= min(length, capacity - length) and left[x] > (x == length)), None)
             if partner is None:
                 n, per_bin = left[length], 1
             elif partner == length:
-                n, per_bin = max(1, left[length] // 2), min(2, left[length])
+                n, per_bin = left[length] // 2, 2
             else:
                 n, per_bin = min(left[length], left[partner]), 1
             left[length] -= n * per_bin
@@ -137,33 +136,30 @@ def pack(rows: DataFrame, capacity: int) -> DataFrame:
     rows = rows.drop("sequence_id", "offset")
     # Ranks must not change between uses, so rows are saved with their part;
     # ranking inside a part keeps a very common length from meeting in one task.
-    parts = saved(rows.withColumn("_part", F.spark_partition_id()))
-    sizes = saved(parts.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("n")))
+    parts = saved(rows.select(F.struct("*").alias("row"), "length", F.spark_partition_id().alias("part")))
+    sizes = saved(parts.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")))
     counts = {row["length"]: row["n"] for row in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     runs, _ = plan(counts, capacity)
     table = pd.DataFrame(sorted(runs), columns=Run._fields).astype("int64")
     keys = (table["length"].to_numpy() << 44) | table["first_rank"].to_numpy()
 
-    before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = sizes.select("length", "_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_first"))
-    own = Window.partitionBy("_part", "length").orderBy(F.lit(0))
-    ranked = (
-        parts.withColumn("_rank", F.row_number().over(own))
-        .join(firsts, ["length", "_part"])
-        .withColumn("_rank", F.col("_rank") - 1 + F.col("_first"))
-        .drop("_part", "_first")
-        .select(*rows.columns, "_rank")
-    )
-
-    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            length, rank = batch["length"].to_numpy("int64"), batch.pop("_rank").to_numpy("int64")
-            run = table.iloc[np.searchsorted(keys, (length << 44) | rank, "right") - 1]
-            nth = rank - run["first_rank"].to_numpy()
-            per_bin = run["per_bin"].to_numpy()
-            batch["sequence_id"] = run["first_bin"].to_numpy() + nth // per_bin
-            batch["offset"] = run["offset"].to_numpy() + nth % per_bin * length
-            yield batch
-
-    schema = StructType([*rows.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return ranked.mapInPandas(settle, schema)
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = sizes.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    own = Window.partitionBy("part", "length").orderBy(F.lit(0))
+    ranked = parts.withColumn("nth", F.row_number().over(own)).join(firsts, ["length", "part"])
+
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        length, rank = length.to_numpy("int64"), rank.to_numpy("int64")
+        run = table.iloc[np.searchsorted(keys, (length << 44) | rank, "right") - 1]
+        nth = rank - run["first_rank"].to_numpy()
+        per_bin = run["per_bin"].to_numpy()
+        return pd.DataFrame(
+            {
+                "sequence_id": run["first_bin"].to_numpy() + nth // per_bin,
+                "offset": run["offset"].to_numpy() + nth % per_bin * length,
+            }
+        )
+
+    placed = ranked.select("row", place("length", F.col("first") + F.col("nth") - 1).alias("place"))
+    return placed.select("row.*", "place.*")

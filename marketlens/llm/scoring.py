@@ -204,24 +204,25 @@ def score(docs: DataFrame, counts: DataFrame, vocab: Vocabulary, parameters: bil
             yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score", "rare"])
 
     kind = "n_tokens long, n_known long, base_score double, score double, rare array<binary>"
-    found = docs.withColumn("_found", F.pandas_udf(of, kind)(F.col("text"))).drop("text")
-    found = saved(found.withColumn("_row", F.monotonically_increasing_id()))
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("doc")
+    scored = F.pandas_udf(of, kind)(F.col("text")).alias("found")
+    found = saved(docs.select(others, scored, F.monotonically_increasing_id().alias("row")))
 
-    rare = found.select("_row", F.explode("_found.rare").alias("word")).join(counts, "word", "left")
+    rare = found.select("row", F.explode("found.rare").alias("word")).join(counts, "word", "left")
     unit = _shared_unit_column(F.col("word")) + 1
     tokens = F.element_at(F.array(*map(F.lit, np.maximum(vocab.shared_tokens, 1).tolist())), unit)
     unseen = np.where(vocab.shared_tokens > 0, vocab.discount * vocab.shared_words, 1.0).tolist()
     share = F.coalesce(F.col("n") - vocab.discount, F.element_at(F.array(*map(F.lit, unseen)), unit)) / tokens
-    sums = rare.groupBy("_row").agg(
+    sums = rare.groupBy("row").agg(
         F.count("n").alias("known"),
         F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / total)).alias("base"),
         F.sum(F.log10(share)).alias("within"),
     )
     zero = F.lit(0)
-    return found.join(sums, "_row", "left").select(
-        *(c for c in found.columns if c not in ("_row", "_found")),
-        F.col("_found.n_tokens").alias("n_tokens"),
-        (F.col("_found.n_known") + F.coalesce("known", zero)).alias("n_known"),
-        (F.col("_found.base_score") + F.coalesce("base", zero)).alias("base_score"),
-        (F.col("_found.score") + F.coalesce("within", zero)).alias("score"),
+    return found.join(sums, "row", "left").select(
+        "doc.*",
+        F.col("found.n_tokens").alias("n_tokens"),
+        (F.col("found.n_known") + F.coalesce("known", zero)).alias("n_known"),
+        (F.col("found.base_score") + F.coalesce("base", zero)).alias("base_score"),
+        (F.col("found.score") + F.coalesce("within", zero)).alias("score"),
     )

@@ -206,8 +206,9 @@ def near_duplicates(docs: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     each group: that of the smallest id, null ids last.  Columns of those names
     are replaced, all others are kept.  No rows give no rows.
     """
-    docs = saved(docs.drop("component_id", "kept").withColumn("_row", F.monotonically_increasing_id()))
-    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.col("_row"))
+    docs = docs.drop("component_id", "kept")
+    docs = saved(docs.select(F.struct("*").alias("doc"), "fingerprint", F.monotonically_increasing_id().alias("row")))
+    rank = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id"), F.col("row"))
     prints = saved(docs.groupBy("fingerprint").agg(F.min(rank).alias("first")))
     groups = components(close_links(prints.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint")
     grouped = saved(
@@ -217,8 +218,8 @@ def near_duplicates(docs: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     )
     firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
     found = grouped.drop("first").join(firsts, "component").select(
-        "fingerprint", F.col("first.doc_id").alias("component_id"), F.col("first._row").alias("_kept_row")
+        "fingerprint", F.col("first.doc_id").alias("component_id"), F.col("first.row").alias("kept_row")
     )
     return docs.join(found, "fingerprint").select(
-        *(c for c in docs.columns if c != "_row"), "component_id", (F.col("_row") == F.col("_kept_row")).alias("kept")
+        "doc.*", "component_id", (F.col("row") == F.col("kept_row")).alias("kept")
     )
