@@ -43,6 +43,6 @@ def integer_or_zero(c) -> Column:
 
 
 def truncating_division_or_zero(a, b) -> Column:
-    """``a / b`` truncated toward zero; 0 when ``b`` is 0 or either is null."""
+    """``a / b`` truncated toward zero; 0 when ``b`` is 0, either is null, or the result has no 32 bits."""
     a, b = _col(a), _col(b)
-    return F.coalesce(F.when(b != 0, F.try_divide(a, b).cast("long").cast("int")), F.lit(0))
+    return F.coalesce(F.when(b != 0, F.try_divide(a, b).cast("long").try_cast("int")), F.lit(0))

@@ -43,15 +43,44 @@ ZIPCODE_SCHEMA = T.StructType(
 POST_FIELDS = [f.name for f in POST_SCHEMA.fields]
 
 
+_STRICT = {"allowSingleQuotes": "false"}
+
+
+def _only_object(c, schema) -> Column:
+    """The text parsed as the one item of a JSON array, in an array of one; its
+    item is null when the text isn't a JSON object and nothing else.
+
+    The parse is bound to a lambda, so however many fields are read from it,
+    each text is parsed once."""
+    text = F.trim(_col(c), F.lit(" \t\r\n"))
+    items = F.from_json(F.when(text.endswith("}"), F.concat(F.lit("["), text, F.lit("]"))), T.ArrayType(schema), _STRICT)
+    return F.transform(F.array(items), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+
+
 def parse_json(c, schema: T.StructType) -> Column:
-    """JSON text to a struct.  Fields of the wrong type are null on their own;
-    text that is not a JSON object gives nulls in every field."""
-    return F.from_json(_col(c), schema)
+    """JSON text to a struct.  A field of another JSON type than its column's is
+    null on its own: text and timestamps come from JSON strings only.  Text that
+    is not exactly one JSON object gives nulls in every field."""
+    strings = {f.name for f in schema if isinstance(f.dataType, (T.StringType, T.TimestampType))}
+    raw = T.StructType([T.StructField(f.name, T.VariantType() if f.name in strings else f.dataType) for f in schema])
+
+    def typed(found: Column) -> Column:
+        def field(f: T.StructField) -> Column:
+            value = found[f.name]
+            if f.name in strings:
+                text = F.variant_get(value, "$", "string")
+                value = F.when(F.schema_of_variant(value) == "STRING", text).try_cast(f.dataType)
+            return value.alias(f.name)
+
+        return F.struct(*map(field, schema))
+
+    return F.get(F.transform(_only_object(c, raw), typed), F.lit(0))
 
 
 def is_json_object(c) -> Column:
-    """True when the text is a JSON object."""
-    return F.json_object_keys(_col(c)).isNotNull()
+    """True when the text is exactly one JSON object."""
+    keys = T.MapType(T.StringType(), T.VariantType())
+    return F.get(_only_object(c, keys), F.lit(0)).isNotNull()
 
 
 def retweet_flag(c) -> Column:

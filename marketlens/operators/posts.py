@@ -146,7 +146,7 @@ def sort_by_slot(kpis: DataFrame) -> DataFrame:
         "posts",
         "retweeted",
         "rate",
-    )
+    ).orderBy("position")
 
 
 def default_event_date(kpis: DataFrame, as_of: dt.date | str) -> DataFrame:

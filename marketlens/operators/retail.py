@@ -28,9 +28,10 @@ from marketlens.functions.numbers import (
 )
 from marketlens.functions.text import strip_control
 
-# Decimal type of parsed quantities and prices: four places keep any text
-# fraction exact, and the product still fits in 38 digits.
-INVOICE_DECIMAL = "decimal(18,4)"
+# Decimal types of parsed quantities and prices; a product of two keeps all
+# its places within 38 digits.  The first holds up to 10 digits before the point
+# and 8 after it; larger numbers take the second, with 14 and 4.
+INVOICE_DECIMALS = ("decimal(18,8)", "decimal(18,4)")
 AMOUNT = "decimal(38,2)"
 
 # Countries of the undiscounted-lines report, as written in the files.
@@ -39,9 +40,8 @@ REPORT_COUNTRIES = ("United Kingdom", "France", "USA")
 
 def total_amount() -> Column:
     """Quantity times unit price, rounded half away from zero to 2 places."""
-    q = decimal_text("Quantity", INVOICE_DECIMAL)
-    p = decimal_text("UnitPrice", INVOICE_DECIMAL)
-    return F.round(q * p, 2).cast(AMOUNT)
+    products = (decimal_text("Quantity", t) * decimal_text("UnitPrice", t) for t in INVOICE_DECIMALS)
+    return F.coalesce(*(F.round(product, 2).cast(AMOUNT) for product in products))
 
 
 def order_id() -> Column:

@@ -20,16 +20,6 @@ def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
     return df.where(F.col(column) == F.lit(value))
 
 
-def filter_in(df: DataFrame, column: str, values) -> DataFrame:
-    """Rows whose column is one of the values exactly; null drops."""
-    return df.where(F.col(column).isin(list(values)))
-
-
-def filter_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose column is not null."""
-    return df.where(F.col(column).isNotNull())
-
-
 def first_n(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
     """A stable preview: the first ``n`` rows in the given total order.
 
@@ -51,18 +41,6 @@ def union_by_position(*dfs: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, dfs)
 
 
-def flatten_struct(df: DataFrame, struct: str, keep: list[str] | None = None) -> DataFrame:
-    """The fields of a struct column as top-level columns, in schema order."""
-    return df.select(*(keep or []), f"{struct}.*")
-
-
-def with_constant_and_rename(df: DataFrame, constants: dict, renames: dict) -> DataFrame:
-    """Add constant columns and rename columns; renaming a missing column is a no-op."""
-    return df.withColumnsRenamed(renames).withColumns(
-        {name: F.lit(v) for name, v in constants.items()}
-    )
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once and save it to the shared checkpoint folder, so
     later uses read it back instead of recomputing its lineage."""
@@ -91,17 +69,3 @@ def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK)
         yield df
     finally:
         df.unpersist()
-
-
-def inline_table(spark, rows, schema, name: str | None = None) -> DataFrame:
-    """Small literal rows as a table, registered as a view when named."""
-    df = spark.createDataFrame(rows, schema)
-    if name:
-        df.createOrReplaceTempView(name)
-    return df
-
-
-def view_sql(df: DataFrame, name: str, sql: str) -> DataFrame:
-    """Register a table under ``name`` and run a SQL query over it."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.sql(sql)

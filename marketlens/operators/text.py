@@ -79,7 +79,7 @@ def tuple_lines(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def parse_count_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     """``(word,count)`` lines back to columns; the word ends at the last comma."""
-    pattern = r"^\((.*),(-?[0-9]+)\)\z"
+    pattern = r"(?s)^\((.*),(-?[0-9]+)\)\z"
     c = F.col(column)
     return lines.select(
         F.regexp_extract(c, pattern, 1).alias("word"),

@@ -7,6 +7,7 @@ Each query writes into a fresh folder under the application's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from marketlens.operators import text as text_ops
@@ -37,7 +38,8 @@ def csv_sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
     report = _state_report(spark, data_dir)
     for _ in range(2):
         files.write_csv(report, out, header=False, mode="append")
-    return files.read_csv_text(spark, out, header=False).toDF(*REPORT_COLUMNS)
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in REPORT_COLUMNS])
+    return files.read_csv_schema(spark, out, schema, header=False)
 
 
 def orc_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,15 +49,18 @@ def batch_sales_report(
     scale: int = 0,
     sep: str = "\t",
     database: str | None = "marketlens",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Orders (declared schema), lines and products (header files, all text)
     joined into order facts, summed per state and city with each line's value
     rounded to ``scale`` places, and saved over the catalog table ``table``
-    (in ``database``, created under the shared folder when missing)."""
+    (in ``database``, created under the shared folder when missing).  Each file
+    is read by one task, as quoted values may span lines; deliver large tables
+    as many files, or turn ``multi_line`` off when no value does."""
     use_utc(spark)
-    orders = files.read_csv_schema(spark, orders_path, ORDERS, sep=sep, multi_line=False)
-    lines = files.read_csv_text(spark, lines_path, sep=sep, multi_line=False)
-    products = files.read_csv_text(spark, products_path, sep=sep, multi_line=False)
+    orders = files.read_csv_schema(spark, orders_path, ORDERS, sep=sep, multi_line=multi_line)
+    lines = files.read_csv_text(spark, lines_path, sep=sep, multi_line=multi_line)
+    products = files.read_csv_text(spark, products_path, sep=sep, multi_line=multi_line)
     report = order_ops.sales_by_city_from_lines(lines, orders, products, scale=scale, out_scale=2)
     qualified = files.save_table(report, table, database)
     return files.read_catalog_table(spark, qualified)
@@ -80,15 +83,18 @@ def address_department_export(
     dest: str,
     sep: str = ",",
     files_per_department: int = 1,
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Addresses (declared schema, header) with department and source label,
     exported as one ``;`` CSV with header per non-null department into
     ``dest`` in a single pass; earlier files of the same departments are
-    replaced.  Registry extracts hold one address per line, so large files
-    are split across tasks; set ``multi_line`` when quoted values span
-    lines."""
-    addresses = files.read_csv_schema(spark, addresses_path, ADDRESSES, sep=sep, multi_line=multi_line)
+    replaced.  Quoted values may span lines, so each file is read by one task:
+    deliver a large extract as many files.  Without ``multi_line`` files are
+    split across tasks, and a line with too few or too many fields stops the
+    job before anything is replaced by halves of addresses."""
+    addresses = files.read_csv_schema(
+        spark, addresses_path, ADDRESSES, sep=sep, multi_line=multi_line, mode="PERMISSIVE" if multi_line else "FAILFAST"
+    )
     exported = address_ops.enrich(addresses).where(F.col("department").isNotNull())
     files.write_csv_partitioned(
         exported,

@@ -10,6 +10,7 @@ now is processed.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,19 +27,20 @@ from marketlens.streaming import jobs, sinks, sources
 TRACKED_TERMS = ("spark", "data")
 
 
-def _cores(spark: SparkSession) -> int:
-    """Partitions for a query started on a fresh checkpoint: one per core."""
-    return spark.sparkContext.defaultParallelism
+# New files that one micro-batch takes at most, so a backlog comes in many.
+FILES_PER_BATCH = 1000
 
 
 def _posts_stream(spark: SparkSession, data_dir: str, table: str = "post_messages") -> DataFrame:
     use_utc(spark)
-    return sources.message_files(spark, data_dir, pattern=f"{table}.parquet")
+    return sources.message_files(
+        spark, data_dir, pattern=f"{table}.parquet", max_files_per_trigger=FILES_PER_BATCH
+    )
 
 
 def _append_and_read(spark: SparkSession, stream: DataFrame, label: str, trigger=None) -> DataFrame:
     out, ckpt = fresh_path(spark, label), fresh_path(spark, f"{label}-checkpoint")
-    sinks.run(sinks.append_files(stream, out, ckpt, trigger, partitions=_cores(spark)))
+    sinks.run(sinks.append_files(stream, out, ckpt, trigger))
     return spark.read.parquet(out)
 
 
@@ -68,7 +70,6 @@ def stream_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         fresh_path(spark, "audit-checkpoint"),
         output_mode="append",
         also=write_audit,
-        partitions=_cores(spark),
     )
     sinks.run(query)
     return jobs.merge_offset_audits(spark.read.parquet(audit))
@@ -77,14 +78,14 @@ def stream_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_post_kpis(spark: SparkSession, data_dir: str, delay: str = "1 day") -> DataFrame:
     """Quarter-hour post KPIs by event time, merged across micro-batches."""
     out, ckpt = fresh_path(spark, "post-kpis"), fresh_path(spark, "post-kpis-checkpoint")
-    sinks.run(post_kpis_job(_posts_stream(spark, data_dir), out, ckpt, delay, partitions=_cores(spark)))
+    sinks.run(post_kpis_job(_posts_stream(spark, data_dir), out, ckpt, delay))
     return sinks.latest_versions(spark, out, ["window_start"])
 
 
 def hashtag_window_stream(spark: SparkSession, data_dir: str, delay: str = "1 day") -> DataFrame:
     """French hashtags per sliding 3-minute window advancing by 15 seconds."""
     out, ckpt = fresh_path(spark, "hashtag-windows"), fresh_path(spark, "hashtag-windows-checkpoint")
-    sinks.run(hashtag_windows_job(_posts_stream(spark, data_dir), out, ckpt, delay, partitions=_cores(spark)))
+    sinks.run(hashtag_windows_job(_posts_stream(spark, data_dir), out, ckpt, delay))
     return sinks.latest_versions(spark, out, ["window_start", "hashtag"])
 
 
@@ -122,9 +123,7 @@ def zipcode_stream_consumer(spark: SparkSession, data_dir: str, view: str = "zip
         .foreachBatch(write_batch)
         .trigger(processingTime="15 seconds")
     )
-    with sinks.partitions_at_start(spark, _cores(spark)):
-        query = writer.start()
-    sinks.run(query)
+    sinks.run(writer.start())
     qualified = share_globally(spark.read.parquet(out).drop("batch_id"), view)
     return spark.table(qualified)
 
@@ -195,7 +194,7 @@ def deliver_messages(
     stream = jobs.progress_rows(
         sources.message_files(spark, landing, max_files_per_trigger=max_files_per_trigger)
     )
-    sinks.run(sinks.append_files(stream, out, checkpoint, partitions=_cores(spark)))
+    sinks.run(sinks.append_files(stream, out, checkpoint))
 
 
 def ingest_spool(
@@ -214,43 +213,34 @@ def ingest_spool(
 
     Header CSV files of ``spool`` whose names match ``pattern`` are read with
     the declared schema.  Rows that do not fit (wrong field count, null id)
-    go to ``errors`` with their raw text and the job goes on; good rows are
-    kept once per id, so a file delivered twice adds nothing.  Finished files
-    are moved to ``archive`` (those of the latest batch once more input
-    arrives).  The id de-duplication state grows with the
-    number of distinct ids; on large spools use the RocksDB state store
-    provider."""
+    go to ``errors`` with their raw text, every one of them, and the job goes
+    on.  Good rows are kept once per id and batch; ``spooled_rows`` keeps one of
+    those that came in several batches, so a file delivered twice adds nothing
+    and the stream holds no state.  Finished files are moved to ``archive``
+    (those of the latest batch once more input arrives)."""
     schema = schema or INVOICE_SPOOL
     rows = sources.spooled_csv(
         spark, spool, pattern, schema, archive_dir=archive, max_files_per_trigger=max_files_per_trigger
     )
-    raw = F.coalesce(F.col("_raw"), F.lit(""))
-    bad = F.col("id").isNull() | F.col("_raw").isNotNull()
-    keyed = rows.withColumn(
-        "_key",
-        F.when(bad, F.concat(F.lit("bad:"), F.col("_metadata.file_path"), F.lit(":"), raw)).otherwise(
-            F.concat(F.lit("id:"), F.col("id").cast("string"))
-        ),
-    ).dropDuplicates(["_key"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch.drop("_key")) as kept:
-            jobs.good_spool_rows(kept).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        with persisted(batch) as kept:
+            jobs.good_spool_rows(kept).dropDuplicates(["id"]).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
             # A row that parsed but has no id keeps its fields as CSV text.
             fields = F.to_csv(F.struct(*schema.fieldNames()))
             jobs.bad_spool_rows(kept).select(
                 F.coalesce("_raw", fields).alias("raw"), "id"
             ).write.mode("overwrite").parquet(f"{errors}/batch_id={batch_id}")
 
-    writer = keyed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     with sinks.partitions_at_start(spark, partitions):
         query = writer.trigger(availableNow=True).start()
     sinks.run(query)
 
 
 def spooled_rows(spark: SparkSession, out: str) -> DataFrame:
-    """The ingested spool rows, keyed by id."""
-    return spark.read.parquet(out).drop("batch_id")
+    """The ingested spool rows, one per id."""
+    return spark.read.parquet(out).drop("batch_id").dropDuplicates(["id"])
 
 
 KPI_BATCH_SCHEMA = T.StructType(
@@ -302,8 +292,15 @@ def kpi_batches(
 
 
 def read_kpi_batches(spark: SparkSession, out: str) -> DataFrame:
-    """The per-batch KPI rows written by ``kpi_batches``, with their batch id."""
-    return files.read_csv_schema(spark, out, KPI_BATCH_SCHEMA, header=False)
+    """The per-batch KPI rows written by ``kpi_batches``, with their batch id.
+
+    No rows when no batch had any to write."""
+    try:
+        return files.read_csv_schema(spark, out, KPI_BATCH_SCHEMA, header=False)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], KPI_BATCH_SCHEMA)
 
 
 def stream_kpi_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,7 +312,6 @@ def stream_kpi_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         out,
         fresh_path(spark, "kpi-marker"),
         fresh_path(spark, "kpi-batches-checkpoint"),
-        partitions=_cores(spark),
     )
     return read_kpi_batches(spark, out)
 

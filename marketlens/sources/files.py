@@ -11,6 +11,8 @@ then splits across tasks.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,9 +60,11 @@ def read_csv_schema(
     sep: str = ",",
     header: bool = True,
     multi_line: bool = True,
+    mode: str = "PERMISSIVE",
 ) -> DataFrame:
     """Delimited files bound by position to a declared schema; the header line is
-    skipped and a field that does not fit its type becomes null (row kept)."""
+    skipped and a field that does not fit its type becomes null (row kept).
+    With ``mode`` FAILFAST such a field, or a missing one, stops the job."""
     return (
         spark.read.schema(schema)
         .options(**_CSV)
@@ -68,7 +72,7 @@ def read_csv_schema(
             sep=sep,
             header=str(header).lower(),
             enforceSchema="true",
-            mode="PERMISSIVE",
+            mode=mode,
             multiLine=str(multi_line).lower(),
         )
         .csv(_paths(paths))
@@ -200,5 +204,7 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     when the ``content`` column is not selected."""
     base = folder.rstrip("/")
     files = spark.read.format("binaryFile").load(base).select("path", "length")
-    parent = F.regexp_replace("path", "/[^/]+$", "")
-    return files.where(parent.endswith(base))
+    # Listed paths spell the scheme and host in their own way.
+    place = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    parent = F.regexp_replace(F.regexp_replace("path", "/[^/]+$", ""), place, "")
+    return files.where(parent.endswith(re.sub(place, "", base)))

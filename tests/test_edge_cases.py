@@ -242,16 +242,6 @@ def test_line_value_rounds_before_summing(spark):
     assert sorted(x.orderlineid for x in facts.collect()) == ["1", "2", "5"]
 
 
-def test_inline_table_and_view_sql(spark):
-    from marketlens.operators.tables import inline_table, view_sql
-
-    # Made-up employees.
-    df = inline_table(spark, [("Juvenal", 10), ("Ana", 20), ("Lee", 5)], "Employe string, Salaire int", "staff")
-    assert spark.table("staff").count() == 3
-    (top,) = view_sql(df, "staff2", "SELECT max(Salaire) AS m FROM staff2").collect()
-    assert top.m == 20
-
-
 def test_command_line_lists_every_plan_query():
     import inspect
 
