@@ -54,7 +54,7 @@ def windows(sequences: list[np.ndarray], boundary: int) -> tuple[np.ndarray, np.
 
 def gathered(units: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """The sum of the rows of each unit."""
-    order = np.argsort(units, kind="stable")
+    order = np.argsort(units.astype(np.uint16), kind="stable")  # so short that it is a radix sort
     ordered = units[order]
     first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
     out = np.zeros((size, rows.shape[1]), np.float32)
@@ -83,10 +83,12 @@ def train(parameters: Parameters, batches: Iterator[tuple[np.ndarray, np.ndarray
             hidden = sum(vectors[j] @ position[j] for j in range(CONTEXT))
             real = np.einsum("bd,bd->b", hidden, target[units]) + bias[units] - expected[units]
             false = hidden @ target[noise].T + bias[noise] - expected[noise]
-            up = 1 / (1 + np.exp(np.clip(real, -30, 30)))
-            down = 1 / (1 + np.exp(np.clip(-false, -30, 30)))
             n = np.float32(len(units))
-            up, down = up / n, down / n
+            up = 1 / (n + n * np.exp(np.minimum(real, 60)))
+            np.exp(np.minimum(np.negative(false, out=false), 60, out=false), out=false)
+            false += 1
+            false *= n
+            down = np.reciprocal(false, out=false)
             of_hidden = up[:, None] * target[units] - down @ target[noise]
             weights = np.concatenate([up, -down.sum(axis=0)])[:, None]
             both = np.concatenate([units, noise])
@@ -105,12 +107,21 @@ def train(parameters: Parameters, batches: Iterator[tuple[np.ndarray, np.ndarray
 def log_probabilities(parameters: Parameters, units: np.ndarray, before: np.ndarray, block: int = 512) -> np.ndarray:
     """Normalised natural log-probability of each unit after its context."""
     tables = [parameters.context @ matrix for matrix in parameters.position]
+    target = np.ascontiguousarray(parameters.target.T)
+    length = lambda vectors: float(np.linalg.norm(vectors, axis=1).max())
+    highest = sum(map(length, tables)) * length(parameters.target) + float(np.abs(parameters.bias).max())
     out = np.empty(len(units))
+    rows = np.arange(block)
     for i in range(0, len(units), block):
         part = slice(i, i + block)
-        hidden = sum(table[before[j, part]] for j, table in enumerate(tables))
-        scores = hidden @ parameters.target.T + parameters.bias
-        top = scores.max(axis=1, keepdims=True)
-        total = np.exp(scores - top).sum(axis=1)
-        out[part] = scores[np.arange(len(scores)), units[part]] - top[:, 0] - np.log(total)
+        hidden = tables[0][before[0, part]]
+        for j in range(1, len(tables)):
+            hidden += tables[j][before[j, part]]
+        scores = hidden @ target
+        scores += parameters.bias
+        if highest > 80:  # only then could an exponential overflow
+            scores -= scores.max(axis=1, keepdims=True)
+        chosen = scores[rows[: len(scores)], units[part]]
+        np.exp(scores, out=scores)
+        out[part] = chosen - np.log(scores @ np.ones(scores.shape[1], np.float32))
     return out
