@@ -13,6 +13,8 @@ a turn, and taking that backslash away restores it exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,15 @@ OPEN, JOIN, CLOSE = "<turn:", "<turn+>", "</turn>\n"
 _CHUNK = 64
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used.
+
+    An array that is named inside a function over its own items would otherwise
+    be put together again for every item.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def escape(text: Column) -> Column:
     """A text in which no control string of the template occurs."""
     return F.regexp_replace(text, r"<(\\*)(/?turn)", r"<\\$1$2")
@@ -46,25 +57,29 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: total + x)
 
 
-def running_totals(values: Column, chunks: Column) -> Column:
+def running_totals(values: Column) -> Column:
     """For each item the sum of the items before it.
 
-    ``chunks`` holds the sums of each 64 items (:func:`chunk_totals`), so a
-    conversation of a million turns costs a few dozen additions a turn.
+    Sums of each 64 neighbours are taken first, so a conversation of a million
+    turns costs a few dozen additions a turn.
     """
-    return F.transform(
-        values,
-        lambda _, i: _total(F.slice(chunks, 1, F.floor(i / _CHUNK).cast("int")))
-        + _total(F.slice(values, F.floor(i / _CHUNK).cast("int") * _CHUNK + 1, i % _CHUNK)),
-    )
 
+    def chunk(i: Column) -> Column:
+        return F.floor(i / _CHUNK).cast("int")
 
-def chunk_totals(values: Column) -> Column:
-    """Sums of each 64 neighbouring items of an array that isn't empty."""
-    return F.transform(
-        F.sequence(F.lit(0), F.floor((F.size(values) - 1) / _CHUNK).cast("int")),
-        lambda k: _total(F.slice(values, k * _CHUNK + 1, _CHUNK)),
-    )
+    def totals(values: Column) -> Column:
+        chunks = F.transform(
+            F.sequence(F.lit(0), chunk(F.size(values) - 1)), lambda k: _total(F.slice(values, k * _CHUNK + 1, _CHUNK))
+        )
+        return once(
+            chunks,
+            lambda sums: F.transform(
+                values,
+                lambda _, i: _total(F.slice(sums, 1, chunk(i))) + _total(F.slice(values, chunk(i) * _CHUNK + 1, i % _CHUNK)),
+            ),
+        )
+
+    return once(values, totals)
 
 
 def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> DataFrame:
@@ -89,47 +104,48 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
         ).alias("turns")
     )
 
-    def piece(turn: Column, i: Column) -> Column:
-        before, after = F.get("turns", i - 1)["role"], F.get("turns", i + 1)["role"]
+    def pieces(turns: Column) -> Column:
+        def piece(turn: Column, i: Column) -> Column:
+            before, after = F.get(turns, i - 1)["role"], F.get(turns, i + 1)["role"]
+            return F.struct(
+                F.when(before == turn["role"], F.lit(JOIN))
+                .otherwise(F.concat(F.lit(OPEN), _escape_role(turn["role"]), F.lit(">\n")))
+                .alias("lead"),
+                escape(turn["text"]).alias("body"),
+                F.when(after == turn["role"], F.lit("")).otherwise(F.lit(CLOSE)).alias("tail"),
+                (turn["role"] == loss_role).alias("loss"),
+            )
+
+        return F.transform(turns, piece)
+
+    def formatted(pieces: Column) -> Column:
+        texts = F.transform(pieces, lambda p: F.concat(p["lead"], p["body"], p["tail"]))
+        starts = running_totals(F.transform(texts, lambda text: F.octet_length(text).cast("long")))
+        spans = F.zip_with(
+            pieces,
+            starts,
+            lambda p, start: F.struct(
+                (start + F.octet_length(p["lead"])).alias("start"),
+                F.octet_length(p["body"]).cast("long").alias("length"),
+                p["loss"].alias("loss"),
+            ),
+        )
         return F.struct(
-            F.when(before == turn["role"], F.lit(JOIN))
-            .otherwise(F.concat(F.lit(OPEN), _escape_role(turn["role"]), F.lit(">\n")))
-            .alias("lead"),
-            escape(turn["text"]).alias("body"),
-            F.when(after == turn["role"], F.lit("")).otherwise(F.lit(CLOSE)).alias("tail"),
-            (turn["role"] == loss_role).alias("loss"),
+            F.array_join(texts, "").alias("formatted"),
+            F.aggregate(pieces, F.lit(0).cast("long"), lambda n, p: n + (p["tail"] != "").cast("long")).alias("n_messages"),
+            F.transform(F.filter(spans, lambda s: s["loss"]), lambda s: F.struct(s["start"], s["length"])).alias("loss_spans"),
         )
 
-    pieces = by_conversation.select("conv_id", F.transform("turns", piece).alias("pieces"))
-    sized = pieces.withColumn(
-        "sizes",
-        F.transform("pieces", lambda p: F.octet_length(F.concat(p["lead"], p["body"], p["tail"])).cast("long")),
-    ).withColumn("chunks", chunk_totals(F.col("sizes")))
-    placed = sized.withColumn("starts", running_totals(F.col("sizes"), F.col("chunks")))
-    spans = F.transform(
-        "pieces",
-        lambda p, i: F.struct(
-            (F.get("starts", i) + F.octet_length(p["lead"])).alias("start"),
-            F.octet_length(p["body"]).cast("long").alias("length"),
-            p["loss"].alias("loss"),
-        ),
-    )
-    return placed.select(
-        "conv_id",
-        F.array_join(F.transform("pieces", lambda p: F.concat(p["lead"], p["body"], p["tail"])), "").alias("formatted"),
-        F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + (p["tail"] != "").cast("long")).alias("n_messages"),
-        F.transform(
-            F.filter(spans, lambda s: s["loss"]), lambda s: F.struct(s["start"], s["length"])
-        ).alias("loss_spans"),
-    )
+    # A generator keeps the result in one piece for whatever reads its columns.
+    return by_conversation.select("conv_id", F.inline(F.array(once(once(F.col("turns"), pieces), formatted))))
 
 
 def read_turns(formatted: Column) -> Column:
     """The turns (role, text) that a formatted conversation was made of."""
-    messages = F.split(formatted, CLOSE)
+    messages = once(F.split(formatted, CLOSE), lambda parts: F.slice(parts, 1, F.size(parts) - 1))
     return F.flatten(
         F.transform(
-            F.slice(messages, 1, F.size(messages) - 1),
+            messages,
             lambda m: F.transform(
                 F.split(F.substr(m, F.instr(m, ">") + 2), r"<turn\+>"),
                 lambda text: F.struct(
@@ -143,14 +159,14 @@ def read_turns(formatted: Column) -> Column:
 
 def loss_text(formatted: Column, spans: Column) -> Column:
     """All text under the loss mask, unescaped, nothing between."""
-    data = F.encode(formatted, "UTF-8")
-    return F.array_join(
-        F.transform(
-            spans,
-            lambda s: unescape(F.decode(F.substr(data, (s["start"] + 1).cast("int"), s["length"].cast("int")), "UTF-8")),
-        ),
-        "",
-    )
+
+    def read(data: Column) -> Column:
+        def text(span: Column) -> Column:
+            return F.decode(F.substr(data, (span["start"] + 1).cast("int"), span["length"].cast("int")), "UTF-8")
+
+        return F.array_join(F.transform(spans, lambda span: unescape(text(span))), "")
+
+    return once(F.encode(formatted, "UTF-8"), read)
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
