@@ -23,7 +23,7 @@ def ranks_file() -> str:
 def token_length_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens kept and lost at every context limit, over all documents."""
     docs = read_table(spark, data_dir, "documents")
-    return tokens.context_limits(tokens.length_histogram(docs, ranks_file()))
+    return tokens.context_limits(saved(tokens.length_histogram(docs, ranks_file())))
 
 
 def fold(folds: int = 5) -> Column:
