@@ -68,7 +68,7 @@ def train(parameters: Parameters, batches: Iterator[tuple[np.ndarray, np.ndarray
     steps = [np.full(p.shape, 1e-2, np.float32) for p in parameters]
     draw = np.random.default_rng(5)
     expected = np.log(NOISE * unit_shares).astype(np.float32)
-    size = len(unit_shares)
+    size, below = len(unit_shares), np.cumsum(unit_shares)
 
     def descend(weights: np.ndarray, gradient: np.ndarray, seen: np.ndarray) -> None:
         seen += gradient**2
@@ -78,7 +78,7 @@ def train(parameters: Parameters, batches: Iterator[tuple[np.ndarray, np.ndarray
         order = draw.permutation(len(all_units))
         for i in range(0, len(order), BATCH):
             units, before = all_units[order[i : i + BATCH]], all_before[:, order[i : i + BATCH]]
-            noise = draw.choice(size, NOISE, p=unit_shares)
+            noise = np.searchsorted(below, draw.random(NOISE)).clip(max=size - 1)
             vectors = context[before]
             hidden = sum(vectors[j] @ position[j] for j in range(CONTEXT))
             real = np.einsum("bd,bd->b", hidden, target[units]) + bias[units] - expected[units]
