@@ -2,8 +2,8 @@
 
     python -m marketlens QUERY DATA_DIR OUTPUT [--format parquet|csv|orc] [--master local[*]]
 
-The session reads ``spark.checkpoint.dir`` for its working files; pass it with
-``--conf spark.checkpoint.dir=<shared folder>`` on a cluster.
+The session reads ``spark.checkpoint.dir`` for its working files; on a cluster
+set it to a shared folder in ``spark-defaults.conf``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from marketlens.plans import addresses, files, orders, posts, retail, streams, text
+from marketlens.plans import addresses, customers, files, orders, posts, retail, streams, text
 
 QUERIES = {
     f.__name__: f
@@ -30,6 +30,10 @@ QUERIES = {
         orders.product_id_valid,
         orders.product_id_invalid,
         orders.jdbc_snapshot_messages,
+        customers.order_reconciliation,
+        customers.customer_retention,
+        customers.product_affinity,
+        customers.cancellation_matching,
         retail.union_daily_files,
         retail.select_cast_alias,
         retail.with_columns,
@@ -77,6 +81,7 @@ QUERIES = {
         streams.hashtag_window_stream,
         streams.tracked_term_stream,
         streams.stream_idempotent_delivery,
+        streams.author_sessions_stream,
         streams.zipcode_stream_consumer,
         streams.stream_kpi_batches,
     )

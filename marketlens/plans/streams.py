@@ -103,6 +103,22 @@ def stream_idempotent_delivery(spark: SparkSession, data_dir: str, delay: str =
     return _append_and_read(spark, stream, "delivered-posts")
 
 
+def author_sessions_job(messages: DataFrame, path: str, checkpoint: str, delay: str = "1 day") -> DataFrame:
+    """Appends the sessions that have closed to ``path``; returns all, open ones included.
+
+    Started again with the same folders it goes on where it stopped."""
+    spark = messages.sparkSession
+    sessions = jobs.author_sessions(messages, delay)
+    sinks.run(sinks.append_files(sessions, path, checkpoint))
+    return spark.read.schema(sessions.schema).parquet(path).union(jobs.open_author_sessions(spark, checkpoint))
+
+
+def author_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of each author's posts, closed after half an hour of silence."""
+    out, ckpt = fresh_path(spark, "sessions"), fresh_path(spark, "sessions-checkpoint")
+    return author_sessions_job(_posts_stream(spark, data_dir), out, ckpt)
+
+
 def zipcode_stream_consumer(spark: SparkSession, data_dir: str, view: str = "zipcodes") -> DataFrame:
     """Zip-code messages parsed on a 15-second trigger; the parsed rows are
     shared as a global view and each batch leaves an offset audit."""
@@ -171,6 +187,15 @@ STREAM_IDEMPOTENT_DELIVERY_SQL = f"""
 SELECT DISTINCT id, userid, event_date, text FROM ({_PARSED}) WHERE id IS NOT NULL
 """
 
+AUTHOR_SESSIONS_STREAM_SQL = f"""
+WITH p AS (SELECT userid, event_date AS t FROM ({_PARSED}) WHERE userid IS NOT NULL AND event_date IS NOT NULL),
+s AS (
+  SELECT userid, t, CASE WHEN t - lag(t) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+  FROM p WINDOW w AS (PARTITION BY userid ORDER BY t)
+), n AS (SELECT userid, t, sum(begins) OVER (PARTITION BY userid ORDER BY t) AS nth FROM s)
+SELECT userid, min(t) AS first_post, max(t) AS last_post, count(*) AS posts FROM n GROUP BY userid, nth
+"""
+
 ZIPCODE_STREAM_CONSUMER_SQL = (
     f"SELECT Zipcode, ZipCodeType, City, State FROM ({PARSED_ZIPCODES_SQL})"
 )

@@ -3,7 +3,7 @@ message envelopes and returns the DataFrame to write."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import posts as P
@@ -107,6 +107,28 @@ def deliver_once(messages: DataFrame, delay: str) -> DataFrame:
     )
 
 
+def author_sessions(messages: DataFrame, delay: str, gap: str = "30 minutes") -> DataFrame:
+    """Runs of one author's posts in which each comes at most ``gap`` after the one before.
+
+    A session is final, and leaves the state, once the latest event time minus
+    ``delay`` has passed its end; until then late posts extend or join sessions."""
+    posts = post_ops.parse_posts(messages).select("userid", "event_date").dropna()
+    return (
+        posts.withWatermark("event_date", delay)
+        .groupBy("userid", F.session_window("event_date", gap))
+        .agg(F.max("event_date").alias("last_post"), F.count(F.lit(1)).alias("posts"))
+        .select("userid", F.col("session_window.start").alias("first_post"), "last_post", "posts")
+    )
+
+
+def open_author_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The sessions that a stream of :func:`author_sessions` still holds in its state."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("value.userid", "value.session_window.start", "value.max", "value.count").toDF(
+        "userid", "first_post", "last_post", "posts"
+    )
+
+
 def zipcode_rows(messages: DataFrame) -> DataFrame:
     """Zip-code messages parsed to their four fields."""
     return parse_zipcodes(messages, keep=())

@@ -14,6 +14,7 @@ CASES = [
     (streams.hashtag_window_stream, streams.HASHTAG_WINDOW_STREAM_SQL),
     (streams.tracked_term_stream, streams.TRACKED_TERM_STREAM_SQL),
     (streams.stream_idempotent_delivery, streams.STREAM_IDEMPOTENT_DELIVERY_SQL),
+    (streams.author_sessions_stream, streams.AUTHOR_SESSIONS_STREAM_SQL),
     (streams.zipcode_stream_consumer, streams.ZIPCODE_STREAM_CONSUMER_SQL),
 ]
 
@@ -231,3 +232,22 @@ def test_compacting_window_versions_keeps_one_row_per_window(spark, tmp_path):
     assert spark.read.parquet(out).count() == 3
     (row,) = sinks.compact_latest(spark, out, ["window_start"], fresh_path(spark, "compact")).collect()
     assert (row.posts, row.retweeted) == (3, 2)
+
+
+def test_author_sessions_go_on_after_a_restart(spark, tmp_path):
+    import json
+
+    folder, out, ckpt = str(tmp_path / "in"), fresh_path(spark, "sessions"), fresh_path(spark, "sessions-ckpt")
+
+    def deliver(*times):  # made-up posts of one author
+        rows = [(None, json.dumps({"event_date": f"2024-03-{t}:00Z", "userid": "u"}), "posts", 0, 0) for t in times]
+        table = spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset long")
+        table.withColumn("timestamp", F.current_timestamp()).coalesce(1).write.mode("append").parquet(folder)
+        found = streams.author_sessions_job(sources.message_files(spark, folder), out, ckpt)
+        return sorted((f"{r.first_post:%d %H:%M}", f"{r.last_post:%d %H:%M}", r.posts) for r in found.collect())
+
+    assert deliver("01T10:00", "01T11:00") == [("01 10:00", "01 10:00", 1), ("01 11:00", "01 11:00", 1)]
+    assert deliver("01T10:30") == [("01 10:00", "01 11:00", 3)]  # late, and joins the two
+    closed = deliver("05T09:00")
+    assert closed == [("01 10:00", "01 11:00", 3), ("05 09:00", "05 09:00", 1)]
+    assert deliver("05T09:31")[0] == closed[0]
