@@ -53,12 +53,12 @@ def windows(sequences: list[np.ndarray], boundary: int) -> tuple[np.ndarray, np.
 
 
 def gathered(units: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    """The sum of the rows of each unit."""
+    """The sum of the rows of each unit; rows are used again when there are more units."""
     order = np.argsort(units.astype(np.uint16), kind="stable")  # so short that it is a radix sort
     ordered = units[order]
     first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
     out = np.zeros((size, rows.shape[1]), np.float32)
-    out[ordered[first]] = np.add.reduceat(rows[order], first)
+    out[ordered[first]] = np.add.reduceat(rows.take(order, axis=0, mode="wrap"), first)
     return out
 
 
@@ -69,34 +69,42 @@ def train(parameters: Parameters, batches: Iterator[tuple[np.ndarray, np.ndarray
     draw = np.random.default_rng(5)
     expected = np.log(NOISE * unit_shares).astype(np.float32)
     size, below = len(unit_shares), np.cumsum(unit_shares)
+    table = size * np.arange(CONTEXT)[:, None]
 
     def descend(weights: np.ndarray, gradient: np.ndarray, seen: np.ndarray) -> None:
         seen += gradient**2
         weights += RATE * gradient / np.sqrt(seen)
 
+    def doubt(score: np.ndarray, n: int) -> np.ndarray:
+        """The logistic function of the negative scores, divided by n; in place."""
+        score += np.float32(np.log(n))
+        np.exp(score, out=score)
+        score += np.float32(n)
+        return np.reciprocal(score, out=score)
+
     for all_units, all_before in batches:
         order = draw.permutation(len(all_units))
         for i in range(0, len(order), BATCH):
-            units, before = all_units[order[i : i + BATCH]], all_before[:, order[i : i + BATCH]]
+            part = order[i : i + BATCH]
+            units, before = all_units.take(part), all_before.take(part, axis=1) + table
             noise = np.searchsorted(below, draw.random(NOISE)).clip(max=size - 1)
-            vectors = context[before]
-            hidden = sum(vectors[j] @ position[j] for j in range(CONTEXT))
-            real = np.einsum("bd,bd->b", hidden, target[units]) + bias[units] - expected[units]
-            false = hidden @ target[noise].T + bias[noise] - expected[noise]
-            n = np.float32(len(units))
-            up = 1 / (n + n * np.exp(np.minimum(real, 60)))
-            np.exp(np.minimum(np.negative(false, out=false), 60, out=false), out=false)
-            false += 1
-            false *= n
-            down = np.reciprocal(false, out=false)
-            of_hidden = up[:, None] * target[units] - down @ target[noise]
-            weights = np.concatenate([up, -down.sum(axis=0)])[:, None]
+            # Units are few, so the matrices meet their vectors, not those of every word.
+            moved = (context @ position).reshape(-1, DIMENSIONS)
+            hidden = moved.take(before[0], axis=0)
+            for j in range(1, CONTEXT):
+                hidden += moved.take(before[j], axis=0)
+            real, false, offset = target.take(units, axis=0), target.take(noise, axis=0), expected - bias
+            with np.errstate(over="ignore"):  # gives 0, as it should
+                up = doubt(np.einsum("bd,bd->b", hidden, real) - offset.take(units), len(units))
+                down = doubt(hidden @ -false.T + offset.take(noise), len(units))
+            real *= up[:, None]
+            of_hidden = real - down @ false
             both = np.concatenate([units, noise])
             of_target = gathered(both, np.concatenate([up[:, None] * hidden, -(down.T @ hidden)]), size)
-            of_bias = gathered(both, weights, size)[:, 0]
-            of_vectors = np.concatenate([of_hidden @ position[j].T for j in range(CONTEXT)])
-            of_context = gathered(before.ravel(), of_vectors, size)
-            of_position = np.stack([vectors[j].T @ of_hidden for j in range(CONTEXT)])
+            of_bias = np.bincount(both, np.concatenate([up, -down.sum(axis=0)]), size).astype(np.float32)
+            of_moved = gathered(before.ravel(), of_hidden, CONTEXT * size).reshape(CONTEXT, size, DIMENSIONS)
+            of_context = (of_moved @ position.transpose(0, 2, 1)).sum(axis=0)
+            of_position = context.T @ of_moved
             for weights, gradient, seen in zip(
                 (context, position, target, bias), (of_context, of_position, of_target, of_bias), steps, strict=True
             ):
@@ -114,9 +122,9 @@ def log_probabilities(parameters: Parameters, units: np.ndarray, before: np.ndar
     rows = np.arange(block)
     for i in range(0, len(units), block):
         part = slice(i, i + block)
-        hidden = tables[0][before[0, part]]
+        hidden = tables[0].take(before[0, part], axis=0)
         for j in range(1, len(tables)):
-            hidden += tables[j][before[j, part]]
+            hidden += tables[j].take(before[j, part], axis=0)
         scores = hidden @ target
         scores += parameters.bias
         if highest > 80:  # only then could an exponential overflow
