@@ -18,6 +18,9 @@ INTEGER_TEXT = r"^-?[0-9]+\z"
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 MONEY = "decimal(18,2)"
+# A price to calculate with: times a 32-bit number of units, all of its 8 places
+# and up to 19 digits before the point fit into 38 digits.
+PRICE = "decimal(27,8)"
 
 
 def _col(c) -> Column:

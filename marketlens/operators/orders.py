@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.numbers import MONEY, decimal_text, integer_text
+from marketlens.functions.numbers import MONEY, PRICE, decimal_text, integer_text
 from marketlens.operators.tables import broadcast_if_small
 
 
@@ -108,68 +108,53 @@ def line_value(scale: int | None = 3) -> Column:
     return v if scale is None else F.round(v, scale)
 
 
-def sales_by_city(facts: DataFrame, scale: int | None = 3, out_scale: int | None = None) -> DataFrame:
-    """Total sales per (state, city); null is a group of its own.
-
-    A partial aggregate runs before the shuffle, so a hot state or city adds
-    one row per task, not one per line.
-    """
-    out_scale = (scale if scale is not None else 2) if out_scale is None else out_scale
-    return facts.groupBy("state", "city").agg(
-        F.sum(line_value(scale)).cast(f"decimal(38,{out_scale})").alias("total_sales")
-    )
-
+def order_sales(lines: DataFrame, orders: DataFrame, products: DataFrame, scale: int | None = 3) -> DataFrame:
+    """``state``, ``city`` and ``order_sales`` of every order with a line of a known product.
 
-def sales_by_city_from_lines(
-    lines: DataFrame, orders: DataFrame, products: DataFrame, scale: int | None = 3, out_scale: int | None = None
-) -> DataFrame:
-    """Sales per (state, city) with the lines pre-aggregated per order.
-
-    Lines are first kept only when their product exists (a semi join that
-    the planner broadcasts, the catalog's file size being small), then their rounded values are summed
-    per order id, combined map-side.  Only one row per order crosses the
-    shuffle into the join with the orders, which is partitioned on the same
-    key; the last aggregate runs over one row per order.  The result equals
-    ``sales_by_city(join_order_facts(...))``: sums ignore nulls and are null
-    only when every line value is null."""
-    out_scale = (scale if scale is not None else 2) if out_scale is None else out_scale
+    Lines are kept only when their product exists (a join that the planner
+    broadcasts, the catalog's file size being small), then their rounded values
+    are summed per order id, combined map-side.  Only one row per order crosses
+    the shuffle into the join with the orders, which is partitioned on the same
+    key.  Prices enter with all their places, not cut to whole cents."""
     l = lines.select(
         "productid",
         integer_text("orderid", "long").alias("orderid"),
         integer_text("numunits").alias("numunits"),
-        decimal_text("totalprice", MONEY).alias("line_totalprice"),
+        decimal_text("totalprice", PRICE).alias("line_totalprice"),
     ).where(F.col("orderid").isNotNull())
     known = products.select(F.col("PRODUCTID").alias("productid"))
-    per_order = (
-        l.join(known, "productid", "left_semi")
-        .groupBy("orderid")
-        .agg(F.sum(line_value(scale)).alias("order_sales"))
-    )
-    o = orders.select("orderid", "state", "city")
-    return (
-        per_order.join(o, "orderid", "inner")
-        .groupBy("state", "city")
-        .agg(F.sum("order_sales").cast(f"decimal(38,{out_scale})").alias("total_sales"))
-    )
+    per_order = l.join(known, "productid").groupBy("orderid").agg(F.sum(line_value(scale)).alias("order_sales"))
+    return per_order.join(orders.select("orderid", "state", "city"), "orderid").drop("orderid")
+
+
+def sales_by_city_from_lines(
+    lines: DataFrame, orders: DataFrame, products: DataFrame, scale: int | None = 3, out_scale: int | None = None
+) -> DataFrame:
+    """Total sales per (state, city); null is a group of its own.
+
+    Summed from one row per order.  Null line values are ignored; a total is
+    null only when every line value is."""
+    out_scale = (scale if scale is not None else 2) if out_scale is None else out_scale
+    sales = order_sales(lines, orders, products, scale)
+    return sales.groupBy("state", "city").agg(F.sum("order_sales").cast(f"decimal(38,{out_scale})").alias("total_sales"))
 
 
-def state_sales_window(facts: DataFrame, scale: int = 3) -> DataFrame:
-    """Every fact line with the total sales of its state.
+def state_sales_window(lines: DataFrame, orders: DataFrame, products: DataFrame, scale: int = 3) -> DataFrame:
+    """Every order fact line with the total sales of its state.
 
-    Equivalent to ``sum(...) over (partition by state)``, but planned as a
-    grouped aggregate joined back to the lines on a null-safe key: a window
-    would put every line of a state into one task, while the aggregate is
-    combined map-side and its result (one row per state) is broadcast back
-    once its size is checked.
+    Equivalent to ``sum(...) over (partition by state)``, but the totals come
+    from one row per order and are joined back on a null-safe key: a window
+    would put every line of a state into one task, while these sums combine
+    map-side and their result (one row per state) is broadcast back once its
+    size is checked.
     """
     totals = broadcast_if_small(
-        facts.groupBy("state")
-        .agg(F.sum(line_value(scale)).cast(f"decimal(38,{scale})").alias("state_sales"))
-        .withColumnRenamed("state", "total_state")
+        order_sales(lines, orders, products, scale)
+        .groupBy(F.col("state").alias("total_state"))
+        .agg(F.sum("order_sales").cast(f"decimal(38,{scale})").alias("state_sales"))
     )
-    return facts.join(
-        totals, facts["state"].eqNullSafe(totals["total_state"]), "inner"
-    ).select(
+    facts = join_order_facts(lines, orders, products)
+    return facts.join(totals, facts["state"].eqNullSafe(totals["total_state"])).select(
         "orderlineid",
         "zipcode",
         F.col("productgroupname").alias("group_name"),

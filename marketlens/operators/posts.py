@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.functions import posts as P
 from marketlens.functions.dates import as_date
@@ -19,16 +20,19 @@ from marketlens.functions.text import hashtags as split_hashtags
 from marketlens.operators.tables import broadcast_if_small, materialize
 
 KPI_LANGUAGES = ("en", "fr")
+# The post fields that the KPIs are made of.
+KPI_FIELDS = ("event_date", "id", "lang", "retweetCount")
 
 
-def parse_posts(messages: DataFrame, value: str = "value", keep=()) -> DataFrame:
-    """Every message as the 15 typed post fields, copies and failures kept.
+def parse_posts(messages: DataFrame, value: str = "value", keep=(), fields=P.POST_FIELDS) -> DataFrame:
+    """Every message as typed post fields (all 15 unless fewer are asked for),
+    copies and failures kept.
 
     The parsed struct is expanded by a generator (``inline`` of a one-element
     array) rather than a projection: a filter on a post field then stays
     above the parse, so each message is parsed once, where a projection lets
     the optimizer copy the parse into the pushed-down filter."""
-    parsed = P.parse_json(F.col(value).cast("string"), P.POST_SCHEMA)
+    parsed = P.parse_json(F.col(value).cast("string"), T.StructType([P.POST_SCHEMA[f] for f in fields]))
     return messages.select(*keep, F.inline(F.array(parsed)))
 
 
@@ -37,9 +41,9 @@ def filter_languages(posts: DataFrame, langs=KPI_LANGUAGES) -> DataFrame:
     return posts.where(F.col("lang").isin(list(langs)))
 
 
-def post_parse(messages: DataFrame, langs=KPI_LANGUAGES) -> DataFrame:
-    """Parsed posts of the KPI languages (English and French by default)."""
-    return filter_languages(parse_posts(messages), langs)
+def post_parse(messages: DataFrame, langs=KPI_LANGUAGES, fields=P.POST_FIELDS) -> DataFrame:
+    """Parsed posts of the KPI languages (English and French by default); ``fields`` must hold ``lang``."""
+    return filter_languages(parse_posts(messages, fields=fields), langs)
 
 
 def hashtags(posts: DataFrame) -> DataFrame:

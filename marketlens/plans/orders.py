@@ -44,7 +44,7 @@ def sales_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_sales_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order fact line with the total sales of its state."""
-    return ops.state_sales_window(ops.join_order_facts(*_inputs(spark, data_dir)), scale=3)
+    return ops.state_sales_window(*_inputs(spark, data_dir), scale=3)
 
 
 def order_time_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +111,9 @@ JOIN shop_orders o ON l.orderid = o.orderid
 JOIN catalog_products p ON p.PRODUCTID = l.productid
 """
 
+# The same with prices as exact as they are written, for the sums.
+EXACT_ORDER_FACTS_SQL = ORDER_FACTS_SQL.replace("DECIMAL(18,2)", "DECIMAL(27,8)")
+
 JOIN_LINES_ORDERS_SQL = r"""
 SELECT l.orderlineid, o.orderid, l.productid, l.numunits,
        l.totalprice AS line_totalprice, o.totalprice AS order_totalprice, o.state, o.city
@@ -122,20 +125,20 @@ JOIN shop_orders o
 
 SALES_BY_CITY_SQL = f"""
 SELECT state, city, CAST(SUM(ROUND(numunits * line_totalprice, 3)) AS DECIMAL(38,3)) AS total_sales
-FROM ({ORDER_FACTS_SQL}) f
+FROM ({EXACT_ORDER_FACTS_SQL}) f
 GROUP BY state, city
 """
 
 SALES_BY_CITY_WHOLE_SQL = f"""
 SELECT state, city, CAST(SUM(ROUND(numunits * line_totalprice, 0)) AS DECIMAL(38,2)) AS total_sales
-FROM ({ORDER_FACTS_SQL}) f
+FROM ({EXACT_ORDER_FACTS_SQL}) f
 GROUP BY state, city
 """
 
 STATE_SALES_WINDOW_SQL = f"""
 SELECT orderlineid, zipcode, productgroupname AS group_name, state,
        CAST(SUM(ROUND(numunits * line_totalprice, 3)) OVER (PARTITION BY state) AS DECIMAL(38,3)) AS state_sales
-FROM ({ORDER_FACTS_SQL}) f
+FROM ({EXACT_ORDER_FACTS_SQL}) f
 """
 
 ORDER_TIME_BUCKET_SQL = r"""
@@ -187,7 +190,7 @@ WITH l AS (
     CASE WHEN trim(orderid) RLIKE '^-?[0-9]+\\z' THEN try_cast(trim(orderid) AS BIGINT) END AS orderid,
     CASE WHEN trim(numunits) RLIKE '^-?[0-9]+\\z' THEN try_cast(trim(numunits) AS INT) END AS numunits,
     CASE WHEN trim(totalprice) RLIKE '^-?[0-9]+(\\.[0-9]+)?\\z'
-         THEN try_cast(trim(totalprice) AS DECIMAL(18,2)) END AS line_totalprice
+         THEN try_cast(trim(totalprice) AS DECIMAL(27,8)) END AS line_totalprice
   FROM order_lines_view
 )
 SELECT o.state, o.city, CAST(SUM(ROUND(l.numunits * l.line_totalprice, 0)) AS DECIMAL(38,2)) AS total_sales

@@ -26,6 +26,10 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.post_parse(_messages(spark, data_dir))
 
 
+def _kpi_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.post_parse(_messages(spark, data_dir), fields=ops.KPI_FIELDS)
+
+
 def post_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message parsed to the 15 post fields, English and French posts only."""
     return _parsed(spark, data_dir)
@@ -43,7 +47,7 @@ def filter_language(spark: SparkSession, data_dir: str, langs=("fr",)) -> DataFr
 
 def hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hashtag occurrence of every parsed post, as written."""
-    return ops.hashtags(ops.parse_posts(_messages(spark, data_dir)))
+    return ops.hashtags(ops.parse_posts(_messages(spark, data_dir), fields=("id", "lang", "text")))
 
 
 def post_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,32 +57,32 @@ def post_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarter_hour_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarter-hour label of each English or French post's time."""
-    return ops.quarter_hour_label(_parsed(spark, data_dir))
+    return ops.quarter_hour_label(_kpi_posts(spark, data_dir))
 
 
 def retweet_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retweet flag of each English or French post."""
-    return ops.retweet_flags(_parsed(spark, data_dir))
+    return ops.retweet_flags(_kpi_posts(spark, data_dir))
 
 
 def post_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts, retweeted posts and retweet rate per event day and quarter hour."""
-    return ops.post_kpis(_parsed(spark, data_dir))
+    return ops.post_kpis(_kpi_posts(spark, data_dir))
 
 
 def post_kpi_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every English or French post with the counts of its day and quarter hour."""
-    return ops.post_kpi_window(_parsed(spark, data_dir))
+    return ops.post_kpi_window(_kpi_posts(spark, data_dir))
 
 
 def sort_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarter-hour KPI rows numbered by slot, then day."""
-    return ops.sort_by_slot(ops.post_kpis(_parsed(spark, data_dir)))
+    return ops.sort_by_slot(ops.post_kpis(_kpi_posts(spark, data_dir)))
 
 
 def default_event_date(spark: SparkSession, data_dir: str, as_of=AS_OF_DAY) -> DataFrame:
     """The quarter-hour KPIs with a missing event day set to the processing date."""
-    return ops.default_event_date(ops.post_kpis(_parsed(spark, data_dir)), as_of)
+    return ops.default_event_date(ops.post_kpis(_kpi_posts(spark, data_dir)), as_of)
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -253,3 +253,18 @@ def test_command_line_lists_every_plan_query():
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and params[:2] == ["spark", "data_dir"] and not name.startswith("_"):
                 assert name in QUERIES, name
+
+
+def test_sales_use_prices_with_all_their_places(spark):
+    lines = spark.createDataFrame(
+        [("1", "7", "p", "1000", "1.00005"), ("2", "7", "p", "3", "0.335")],
+        "orderlineid string, orderid string, productid string, numunits string, totalprice string",
+    )
+    orders_df = spark.sql(
+        "SELECT 7L AS orderid, 1L AS customerid, current_timestamp() AS orderdate, 'B' AS city, 'MA' AS state, '1' AS zipcode, 1d AS totalprice"
+    )
+    products = spark.sql("SELECT 'p' AS PRODUCTID, 'G' AS PRODUCTGROUPNAME, 'GG' AS PRODUCTGROUPCODE, 'Y' AS INSTOCKFLAG")
+    (city,) = orders.sales_by_city_from_lines(lines, orders_df, products).collect()
+    assert str(city.total_sales) == "1001.055"
+    per_line = orders.state_sales_window(lines, orders_df, products).collect()
+    assert {str(r.state_sales) for r in per_line} == {"1001.055"} and len(per_line) == 2
