@@ -51,7 +51,7 @@ def post_kpis_by_window(messages: DataFrame, delay: str, length: str = "15 minut
     """Posts, retweeted posts and rate per event-time window of English and
     French posts.  The watermark bounds the state: windows older than the
     latest event time minus ``delay`` are final and dropped from state."""
-    posts = post_ops.post_parse(messages).where(F.col("event_date").isNotNull())
+    posts = post_ops.post_parse(messages, fields=post_ops.KPI_FIELDS).where(F.col("event_date").isNotNull())
     w = F.window("event_date", length)
     kpis = (
         posts.withWatermark("event_date", delay)
@@ -75,7 +75,7 @@ def hashtag_windows(
     slide: str = "15 seconds",
 ) -> DataFrame:
     """Hashtag occurrences per sliding event-time window of one language."""
-    posts = post_ops.filter_languages(post_ops.parse_posts(messages), [lang]).where(
+    posts = post_ops.filter_languages(post_ops.parse_posts(messages, fields=("event_date", "lang", "text")), [lang]).where(
         F.col("event_date").isNotNull()
     )
     tags = posts.select("event_date", F.explode(split_hashtags("text")).alias("hashtag"))
@@ -91,7 +91,7 @@ def hashtag_windows(
 
 def tracked_posts(messages: DataFrame, terms, topic: str = "tracked-posts") -> DataFrame:
     """Posts that mention a tracked term, ready to publish on ``topic``."""
-    posts = post_ops.track_terms(post_ops.parse_posts(messages), terms)
+    posts = post_ops.track_terms(post_ops.parse_posts(messages, fields=("id", "text")), terms)
     return posts.select("id", "text", F.lit(topic).alias("topic"))
 
 
@@ -112,7 +112,7 @@ def author_sessions(messages: DataFrame, delay: str, gap: str = "30 minutes") ->
 
     A session is final, and leaves the state, once the latest event time minus
     ``delay`` has passed its end; until then late posts extend or join sessions."""
-    posts = post_ops.parse_posts(messages).select("userid", "event_date").dropna()
+    posts = post_ops.parse_posts(messages, fields=("userid", "event_date")).dropna()
     return (
         posts.withWatermark("event_date", delay)
         .groupBy("userid", F.session_window("event_date", gap))

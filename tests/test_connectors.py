@@ -3,6 +3,7 @@ import json
 from marketlens.plans import orders
 from marketlens.session import read_table
 from marketlens.sources import connectors
+from marketlens.streaming.sources import broker_messages
 from tests.helpers import assert_same_rows, data_dir, duck, odd_dir
 
 
@@ -64,3 +65,95 @@ def test_order_fact_rows_columns(spark):
 def test_sales_summary_query_scales():
     assert "ROUND" not in connectors.sales_summary_query("t", None)
     assert connectors.sales_summary_query("t", 0) == connectors.SALES_SUMMARY_QUERY.format(table="t")
+
+
+class Recorder:
+    """Stands for a session, table, reader and writer, and notes their settings."""
+
+    def __init__(self, rows=None):
+        self.read = self.readStream = self.write = self.writeStream = self
+        self.rows, self.settings = rows, {}
+
+    def _note(self, **settings):
+        self.settings |= settings
+        return self
+
+    def format(self, name):
+        return self._note(format=name)
+
+    def mode(self, name):
+        return self._note(mode=name)
+
+    def option(self, key, value):
+        return self._note(**{key: value})
+
+    def options(self, **settings):
+        return self._note(**settings)
+
+    def select(self, *columns):
+        return self
+
+    def jdbc(self, url, table, **settings):
+        return self._note(url=url, dbtable=table, **settings)
+
+    def load(self, *path):
+        return self if self.rows is None else self.rows
+
+    save = start = load
+
+
+def test_database_reads_are_split_by_ranges():
+    # Made-up connection settings, here and below.
+    ranged = connectors.jdbc_table_scan(Recorder(), "jdbc:x", "orders", {"user": "u"}, "orderid", 1, 900, 9)
+    assert ranged.settings == {
+        "url": "jdbc:x", "dbtable": "orders", "properties": {"user": "u"},
+        "column": "orderid", "lowerBound": 1, "upperBound": 900, "numPartitions": 9,
+    }
+    whole = connectors.jdbc_table_scan(Recorder(), "jdbc:x", "orders", {})
+    assert whole.settings == {"url": "jdbc:x", "dbtable": "orders", "properties": {}}
+
+
+def test_database_queries_and_writes():
+    asked = connectors.jdbc_query_scan(Recorder(), "jdbc:x", "SELECT 1", {"user": "u"})
+    assert asked.settings == {"format": "jdbc", "url": "jdbc:x", "dbtable": "(SELECT 1) q", "user": "u"}
+    table = Recorder()
+    connectors.jdbc_write(table, "jdbc:x", "sales", {"user": "u"}, column_types="city VARCHAR(9)")
+    assert table.settings == {
+        "format": "jdbc", "mode": "errorifexists", "url": "jdbc:x", "dbtable": "sales", "user": "u",
+        "createTableColumnTypes": "city VARCHAR(9)",
+    }
+
+
+def test_cassandra_settings():
+    table = Recorder()
+    connectors.cassandra_write(table, "shop", "orders", "main", ttl_seconds=60)
+    place = {"format": "org.apache.spark.sql.cassandra", "keyspace": "shop", "table": "orders", "cluster": "main"}
+    assert table.settings == place | {"mode": "append", "spark.cassandra.output.consistency.level": "ALL", "ttl": "60"}
+    assert connectors.cassandra_read(Recorder(), "shop", "orders", "main").settings == place
+
+
+def test_hbase_settings():
+    table = Recorder()
+    connectors.hbase_write(table, "{}", new_table_regions=5)
+    assert table.settings == {"format": "org.apache.hadoop.hbase.spark", "catalog": "{}", "newTable": "5"}
+    assert connectors.hbase_read(Recorder(), "{}").settings == {"format": "org.apache.hadoop.hbase.spark", "catalog": "{}"}
+
+
+def test_broker_settings(spark):
+    table = Recorder()
+    connectors.publish(table, "b:1", "orders", options={"kafka.linger.ms": "5"})
+    safe = connectors.SAFE_PRODUCER | {"format": "kafka", "kafka.bootstrap.servers": "b:1"}
+    assert table.settings == safe | {"kafka.linger.ms": "5"}
+    stream = Recorder()
+    connectors.publish_stream(stream, "b:1", "orders", "/progress")
+    assert stream.settings == safe | {"checkpointLocation": "/progress"}
+
+
+def test_broker_messages_are_read_as_text(spark):
+    sent = spark.sql("SELECT null AS key, encode('{}', 'utf-8') AS value, 't' AS topic, 0 AS partition, 5L AS offset, current_timestamp() AS timestamp, 0 AS timestampType")
+    session = Recorder(sent)
+    (row,) = broker_messages(session, "b:1", ["t", "u"], options={"kafka.group.id": "g"}).collect()
+    assert (row.key, row.value, row.topic, row.offset) == (None, "{}", "t", 5) and len(row) == 6
+    assert session.settings == {
+        "format": "kafka", "kafka.bootstrap.servers": "b:1", "subscribe": "t,u", "startingOffsets": "earliest", "kafka.group.id": "g",
+    }
