@@ -1,14 +1,15 @@
 """Benchmark passages in documents, also when a few characters were changed.
 
-A passage and its near copy share many character q-grams at almost the same
-offset: with k edits at least ``length + 1 - q (k + 1)``, all on neighbouring
-diagonals.  Counting shared q-grams in overlapping bands of diagonals leaves few
-regions, and those are aligned with the passage inside their band.
+A passage may start at any byte of an item.  A passage and its near copy share
+many character q-grams at almost the same offset: with k edits at least
+``length + 1 - q (k + 1)``, all on neighbouring diagonals.  Sliding over the shared
+q-grams in overlapping bands of diagonals leaves few passages, and those are
+aligned with the text inside their band.  Short items are searched as whole
+strings between word boundaries.
 """
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,17 +18,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Every item is searched in passages of so many bytes, a new one each stride, so
-# any part of it that is a passage and a stride long holds a whole passage.
-PASSAGE, STRIDE, MAX_EDITS, Q = 64, 32, 4, 12
-# Shorter items are too common in clean text to tell anything.
-MIN_ITEM = 32
+# Every part of an item of so many bytes is searched; an item under that as a whole.
+PASSAGE, MAX_EDITS, Q = 64, 4, 10
+# Items under that must occur unchanged, as whole words.
+MIN_EDITED = 32
 # Benchmark text that is sent to the tasks at once.
 BLOCK_BYTES = 8 << 20
 _SLICE_BYTES = 1 << 21
 _FILTER_BITS = 22
 _GAP = b"\0" * (PASSAGE + 4 * MAX_EDITS + 8)
+_ALIGNED = 1 << 14
 _FOLD = bytes(32 if chr(b).isspace() and b < 128 else ord(chr(b).lower()) if b < 128 else b for b in range(256))
+_IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 def folded(text: str) -> bytes:
@@ -35,17 +37,28 @@ def folded(text: str) -> bytes:
     return text.encode("utf-8").translate(_FOLD)
 
 
+class ShortItems(NamedTuple):
+    """Items of one length that are searched as whole strings."""
+
+    length: int
+    hash: np.ndarray  # sorted
+    item: np.ndarray  # the position of each
+    words: np.ndarray  # their bytes, eight to a number
+
+
 class Passages(NamedTuple):
-    """Passages of benchmark items with an index of their q-grams."""
-
-    item: np.ndarray  # of each passage: the position of its item
-    length: np.ndarray
-    edits: np.ndarray  # that it may have
-    text: np.ndarray  # one row a passage, padded
-    gram: np.ndarray  # hashes of all q-grams, sorted, with their passage and offset
-    gram_passage: np.ndarray
-    gram_offset: np.ndarray
+    """Benchmark items one after another with gaps, and an index of their q-grams."""
+
+    text: np.ndarray
+    item: np.ndarray  # of each item in the text: its position among all items
+    first: np.ndarray  # where it starts
+    last: np.ndarray  # where its last passage starts
+    length: np.ndarray  # of its passages
+    edits: np.ndarray  # that they may have
+    gram: np.ndarray  # hashes of all q-grams, sorted, with their places
+    gram_place: np.ndarray
     filter: np.ndarray  # by the leading bits of a hash: whether any q-gram has them
+    short: list[ShortItems]
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -58,30 +71,63 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def index_passages(items: list[str]) -> Passages:
-    """Cuts the items into passages and indexes their q-grams."""
-    owner, texts = [], []
-    for i, item in enumerate(items):
-        data = folded(item)
-        if len(data) < MIN_ITEM:
-            continue
-        last = max(0, len(data) - PASSAGE)
-        for start in sorted({*range(0, last, STRIDE), last}):
-            owner.append(i)
-            texts.append(data[start : start + PASSAGE])
-    length = np.array([len(t) for t in texts], np.int64)
-    padded = np.frombuffer(b"".join(t.ljust(PASSAGE, b"\0") for t in texts), np.uint8).reshape(-1, PASSAGE)
-    grams = [gram_hashes(np.frombuffer(t, np.uint8)) for t in texts]
-    gram = np.concatenate([*grams, np.zeros(0, np.uint64)])
+    """Joins the items and indexes their q-grams; short ones are kept apart."""
+    texts = [folded(item).strip(b" ") for item in items]
+    item = np.array([i for i, text in enumerate(texts) if len(text) >= MIN_EDITED], np.int64)
+    text = np.frombuffer(_GAP.join([b"", *(texts[i] for i in item), b""]), np.uint8)
+    size = np.array([len(texts[i]) for i in item], np.int64)
+    first = np.cumsum(size + len(_GAP)) - size
+    length = np.minimum(size, PASSAGE)
+    _, place = _spread(first, first + size + 1 - Q)
+    gram = gram_hashes(text)[place]
     order = np.argsort(gram, kind="stable")
-    passage = np.repeat(np.arange(len(texts)), [len(g) for g in grams])
-    offset = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)])
     present = np.zeros(1 << _FILTER_BITS, bool)
     present[gram >> np.uint64(64 - _FILTER_BITS)] = True
     return Passages(
-        np.array(owner, np.int64), length, length * MAX_EDITS // PASSAGE, padded, gram[order], passage[order], offset[order], present
+        text, item, first, first + size - length, length, length * MAX_EDITS // PASSAGE, gram[order], place[order], present,
+        _short_items(texts),
     )
 
 
+def _short_items(texts: list[bytes]) -> list[ShortItems]:
+    found = []
+    for length in sorted({len(text) for text in texts if 0 < len(text) < MIN_EDITED}):
+        item = np.array([i for i, text in enumerate(texts) if len(text) == length], np.int64)
+        data = np.frombuffer(b"".join([*(texts[i] for i in item), _GAP]), np.uint8)
+        hashes, words = _string_hashes(data, np.arange(len(item)) * length, length)
+        order = np.argsort(hashes, kind="stable")
+        found.append(ShortItems(length, hashes[order], item[order], words[order]))
+    return found
+
+
+def _string_hashes(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the strings of one length that start at some places, and their bytes."""
+    eight = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+    words = np.stack([eight[at + i] for i in range(0, length, 8)], axis=1)
+    words[:, -1] &= np.uint64((1 << 8 * ((length - 1) % 8 + 1)) - 1)
+    mixed = np.zeros(len(at), np.uint64)
+    for word in words.T:
+        mixed = (mixed ^ word) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return mixed, words
+
+
+def whole_strings(data: np.ndarray, short: list[ShortItems]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Short items that stand between word boundaries: item, first and last byte."""
+    found = [(np.zeros(0, np.int64),) * 3]
+    if short:
+        inside = _IN_WORD[data]
+        edge = np.append(True, ~(inside[1:] & inside[:-1]))
+        starts = np.flatnonzero(edge[: -len(_GAP)])
+        for length, hashes, item, words in short:
+            at = starts[edge[starts + length]]
+            own, own_words = _string_hashes(data, at, length)
+            which, entry = _spread(np.searchsorted(hashes, own, "left"), np.searchsorted(hashes, own, "right"))
+            same = (own_words[which] == words[entry]).all(axis=1)
+            found.append((item[entry[same]], at[which[same]], at[which[same]] + length))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
 def _spread(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For ranges first to last: the number of the range, and each place in it."""
     sizes = last - first
@@ -89,42 +135,60 @@ def _spread(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return which, np.arange(len(which)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + first[which]
 
 
-def regions(data: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
-    """Passages and starts of the diagonal bands that share enough q-grams with them."""
+def regions(data: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Passages that share enough q-grams with a diagonal band of the text.
+
+    For each the number of its item, its place in the items, and where the band
+    meets it in the text.
+    """
     hashes = gram_hashes(data)
     at = np.flatnonzero(passages.filter[hashes >> np.uint64(64 - _FILTER_BITS)])
     hits = hashes[at]
     which, entry = _spread(np.searchsorted(passages.gram, hits, "left"), np.searchsorted(passages.gram, hits, "right"))
-    passage = passages.gram_passage[entry]
-    diagonal = at[which] - passages.gram_offset[entry] + PASSAGE  # not negative
+    place = passages.gram_place[entry]
+    diagonal = at[which] - place + len(passages.text)  # not negative
     step = MAX_EDITS + 1
     # A match with k edits keeps to k + 1 diagonals, which lie in one of two
     # overlapping bands twice as wide.
     band = diagonal // step
-    key = np.concatenate([passage << 40 | band, passage << 40 | np.maximum(band - 1, 0)])
-    found, shared = np.unique(key, return_counts=True)
-    passage, band = found >> 40, found & (1 << 40) - 1
-    enough = shared >= passages.length[passage] + 1 - Q * (passages.edits[passage] + 1)
-    return passage[enough], band[enough] * step - PASSAGE
+    key = np.unique(np.concatenate([band << 32 | place, np.maximum(band - 1, 0) << 32 | place]))
+    place = key & (1 << 32) - 1
+    item = np.searchsorted(passages.first, place, "right") - 1
+    reach = passages.length[item] - Q  # from the first to the last q-gram of a passage
+    needed = reach + 1 - Q * passages.edits[item]
+    final = np.arange(len(key)) + needed - 1
+    enough = np.flatnonzero(final < len(key))
+    enough = enough[key[final[enough]] - key[enough] <= reach[enough]]
+    # All passages that hold these q-grams, each once.
+    group, item = key[enough] >> 32, item[enough]
+    first = np.maximum(place[final[enough]] - reach[enough], passages.first[item])
+    end = np.minimum(place[enough], passages.last[item]) + 1
+    again = np.flatnonzero((group[1:] == group[:-1]) & (item[1:] == item[:-1])) + 1
+    first[again] = np.maximum(first[again], end[again - 1])
+    which, start = _spread(first, np.maximum(first, end))
+    return item[which], start, group[which] * step - len(passages.text) + start
 
 
-def align(data: np.ndarray, passages: Passages, passage: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def align(
+    data: np.ndarray, passages: Passages, item: np.ndarray, place: np.ndarray, start: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Fewest edits between each passage and the text on its band, and where the text ends."""
     width = 2 * (MAX_EDITS + 1) + 2 * MAX_EDITS
-    base = start - MAX_EDITS
-    lanes = np.arange(width)
-    cost = np.zeros((len(passage), width), np.int64)  # the text may start on any diagonal
-    edits, end = np.full(len(passage), PASSAGE), np.zeros(len(passage), np.int64)
+    base, length = start - MAX_EDITS, passages.length[item]
+    lanes = np.arange(width, dtype=np.int16)
+    cost = np.zeros((len(place), width), np.int16)  # the text may start on any diagonal
+    edits, end = np.full(len(place), PASSAGE), np.zeros(len(place), np.int64)
+    beyond = np.full((len(place), 1), PASSAGE, np.int16)
     for i in range(PASSAGE):
-        place = base[:, None] + i + lanes
-        text = np.where((place >= 0) & (place < len(data)), data[place.clip(0, len(data) - 1)], 0)
-        changed = cost + (text != passages.text[passage, i][:, None])
-        dropped = np.concatenate([cost[:, 1:] + 1, np.full((len(cost), 1), PASSAGE)], axis=1)
+        text = data.take(base[:, None] + (i + lanes), mode="clip")  # the text begins and ends with a gap
+        changed = cost + (text != passages.text[place + i][:, None])
+        dropped = np.concatenate([cost[:, 1:] + np.int16(1), beyond], axis=1)
         cost = np.minimum(changed, dropped)
         cost = np.minimum.accumulate(cost - lanes, axis=1) + lanes  # any number of added characters
-        done = passages.length[passage] == i + 1
-        edits[done] = cost[done].min(axis=1)
-        end[done] = base[done] + i + 1 + cost[done].argmin(axis=1)
+        done = length == i + 1
+        if done.any():
+            edits[done] = cost[done].min(axis=1)
+            end[done] = base[done] + i + 1 + cost[done].argmin(axis=1)
     return edits, end
 
 
@@ -133,16 +197,23 @@ def find(texts: list[str], passages: Passages) -> Iterator[list[tuple[int, int,
     for part in _parts([folded(text) for text in texts]):
         data = np.frombuffer(_GAP.join([b"", *part, b""]), np.uint8)
         starts = np.cumsum([len(_GAP), *(len(text) + len(_GAP) for text in part)])[:-1]
-        found: list[dict] = [{} for _ in part]
-        passage, start = regions(data, passages)
-        edits, end = align(data, passages, passage, start)
-        for k in np.flatnonzero(edits <= passages.edits[passage]):
-            doc = int(np.searchsorted(starts, end[k], "right")) - 1
-            item, last = int(passages.item[passage[k]]), int(end[k] - starts[doc])
-            first = max(0, last - int(passages.length[passage[k]]))
-            a, b, fewest = found[doc].get(item, (first, last, PASSAGE))
-            found[doc][item] = (min(a, first), max(b, last), min(fewest, int(edits[k])))
-        yield from ([(item, *span) for item, span in sorted(f.items())] for f in found)
+        item, first, last = whole_strings(data, passages.short)
+        spans = [pd.DataFrame({"item": item, "first": first, "last": last, "edits": 0})]
+        near = regions(data, passages)
+        for i in range(0, len(near[0]), _ALIGNED):
+            item, place, start = (column[i : i + _ALIGNED] for column in near)
+            edits, end = align(data, passages, item, place, start)
+            close = edits <= passages.edits[item]
+            item, end = item[close], end[close]
+            first = end - passages.length[item]
+            spans.append(pd.DataFrame({"item": passages.item[item], "first": first, "last": end, "edits": edits[close]}))
+        rows = pd.concat(spans)
+        rows["doc"] = np.searchsorted(starts, rows["last"], "right") - 1
+        rows = rows.groupby(["doc", "item"]).agg({"first": "min", "last": "max", "edits": "min"}).reset_index()
+        found: list[list] = [[] for _ in part]
+        for doc, item, first, last, edits in rows.to_numpy("int64").tolist():
+            found[doc].append((item, max(0, first - int(starts[doc])), last - int(starts[doc]), edits))
+        yield from found
 
 
 def _parts(texts: list[bytes]) -> Iterator[list[bytes]]:
@@ -162,8 +233,9 @@ def leaks(text: Column, benchmark: DataFrame) -> Column:
 
     An array of ``item_id``, ``start`` and ``end`` (bytes of the UTF-8 text that
     span the passages found) and ``edits`` of the closest one; empty for a null
-    text.  Items that are null or under 32 bytes are not searched.  The
-    benchmark is read in blocks of bounded size, each held against every text.
+    text.  Items under 32 bytes count only as a whole, unchanged and between word
+    boundaries; null and blank ones are not searched.  The benchmark is read in
+    blocks of bounded size, each held against every text.
     """
     items = benchmark.select("item_id", "text").where("octet_length(text) > 0")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
