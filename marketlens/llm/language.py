@@ -17,8 +17,13 @@ UNDETERMINED = "und"
 DIMENSIONS = 4096
 # Labelled texts per language that centroids are fitted on, on average.
 FIT_DOCS, CENTROIDS = 600, 4
-# Below this cosine to the nearest centroid a text is in none of the languages.
+# A text is in none of the languages when its cosine to the nearest centroid is under
+# so much of what all but a few labelled texts with as many n-grams reach.
+FEW, SLACK = 0.01, 0.6
+# No text that close to nothing learnt is accepted, however short.
 MIN_COSINE = 0.03
+# Labelled texts also count cut to these lengths, as short ones may be rare.
+_CUTS = [2**k for k in range(3, 11)]
 _RESULTS = ("lang_pred", "score", "rejected")
 _SLICE_BYTES = 1 << 21
 
@@ -27,11 +32,20 @@ _FOLD = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b) in string.ascii_l
 
 
 class Model(NamedTuple):
-    """Inverse document frequencies, and unit centroids with their languages."""
+    """Inverse document frequencies, unit centroids with their languages, and the
+    least cosine to each centroid by the binary logarithm of distinct n-grams."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
+    limits: np.ndarray
+
+    def nearest(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text the nearest centroid, its cosine and the size class of the text."""
+        cosines = _unit(counts * self.idf) @ self.centroids.T
+        best = cosines.argmax(axis=1)
+        size = np.log2(np.count_nonzero(counts, axis=1).clip(1)).astype(int)
+        return best, cosines[np.arange(len(best)), best].clip(0, 1), size
 
 
 def count_ngrams(texts: list[str]) -> Iterator[np.ndarray]:
@@ -83,7 +97,8 @@ def fit(labelled: DataFrame, fit_docs: int = FIT_DOCS, centroids: int = CENTROID
     """Learns from the columns ``text`` and ``lang``; rows without either are left out.
 
     Document frequencies come from every text.  Centroids are clustered, a
-    language to a task, on about ``fit_docs`` texts of each language.
+    language to a task, on about ``fit_docs`` texts of each language; as many give
+    the cosines that texts of the language have.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
 
@@ -108,17 +123,43 @@ def fit(labelled: DataFrame, fit_docs: int = FIT_DOCS, centroids: int = CENTROID
         return pd.DataFrame({"lang": [group["lang"].iloc[0]] * len(rows), "centroid": rows})
 
     shares = labelled.groupBy("lang").agg((F.lit(float(fit_docs)) / F.count(F.lit(1))).alias("share"))
-    sample = labelled.join(F.broadcast(shares), "lang").where(F.rand(7) < F.col("share")).select("lang", "text")
-    rows = sample.groupBy("lang").applyInPandas(centre, "lang string, centroid array<float>").collect()
+    sample = lambda seed: labelled.join(F.broadcast(shares), "lang").where(F.rand(seed) < F.col("share")).select("lang", "text")
+    rows = sample(7).groupBy("lang").applyInPandas(centre, "lang string, centroid array<float>").collect()
     rows.sort()
-    return Model(idf, np.array([r["centroid"] for r in rows], np.float32).reshape(-1, DIMENSIONS), [r["lang"] for r in rows])
+    languages = [r["lang"] for r in rows]
+    vectors = np.array([r["centroid"] for r in rows], np.float32).reshape(-1, DIMENSIONS)
+    model = Model(idf, vectors, languages, np.zeros((len(rows), DIMENSIONS.bit_length())))
+    return model._replace(limits=_limits(sample(8), model)) if rows else model
+
 
+def _limits(sample: DataFrame, model: Model) -> np.ndarray:
+    """The least cosines of a model, from texts in its languages."""
 
-def identify(docs: DataFrame, model: Model, min_cosine: float = MIN_COSINE) -> DataFrame:
+    def cosines(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            texts = part["text"].tolist()
+            for counts in count_ngrams(texts + [text[:cut] for cut in _CUTS for text in texts if len(text) > cut]):
+                best, cosine, size = model.nearest(counts)
+                yield pd.DataFrame({"lang": [model.languages[i] for i in best], "size": size, "cosine": cosine})
+
+    found = sample.select("text").mapInPandas(cosines, "lang string, size int, cosine double").where("cosine > 0")
+    limits = {lang: np.full(DIMENSIONS.bit_length(), np.inf) for lang in model.languages}
+    for row in found.groupBy("lang", "size").agg(F.percentile("cosine", F.lit(FEW)).alias("low")).collect():
+        limits[row["lang"]][row["size"]] = SLACK * row["low"]
+    # More n-grams never lower the limit; classes above all texts have that of the largest.
+    for low in limits.values():
+        low[:] = np.minimum.accumulate(low[::-1])[::-1]
+        seen = np.isfinite(low)
+        low[~seen] = low[seen].max(initial=0)
+    return np.array([limits[lang] for lang in model.languages])
+
+
+def identify(docs: DataFrame, model: Model) -> DataFrame:
     """Adds the language of each whole ``text``, from the text alone.
 
     ``lang_pred`` is that of the nearest centroid and ``score`` its cosine, 0 to
-    1; ``rejected`` tells that even this one is too far.  A text that is null or
+    1; ``rejected`` tells that even this one is farther than texts of its language
+    and size are.  A text that is null or
     has no letter is ``und`` with score 0 and rejected, as is every text when
     nothing was learnt.  All other columns are kept, those three replaced.
     """
@@ -128,18 +169,18 @@ def identify(docs: DataFrame, model: Model, min_cosine: float = MIN_COSINE) -> D
         for part in parts:
             texts = part.fillna("").tolist()
             lang = np.full(len(texts), UNDETERMINED, object)
-            score = np.zeros(len(texts))
+            score, least = np.zeros(len(texts)), np.full(len(texts), MIN_COSINE)
             done = 0
             for counts in count_ngrams(texts) if len(model.languages) else ():
-                cosines = _unit(counts * model.idf) @ model.centroids.T
-                best = cosines.argmax(axis=1)
+                best, cosine, size = model.nearest(counts)
                 at = slice(done, done + len(counts))
                 lang[at] = np.array(model.languages, object)[best]
-                score[at] = cosines[np.arange(len(best)), best].clip(0, 1)
+                score[at] = cosine
+                least[at] = np.maximum(model.limits[best, size], MIN_COSINE)
                 done += len(counts)
             for i in [i for i, text in enumerate(texts) if not any(map(str.isalpha, text))]:
                 lang[i], score[i] = UNDETERMINED, 0.0
-            yield pd.DataFrame({"lang_pred": lang, "score": score, "rejected": (lang == UNDETERMINED) | (score < min_cosine)})
+            yield pd.DataFrame({"lang_pred": lang, "score": score, "rejected": (lang == UNDETERMINED) | (score < least)})
 
     schema = StructType(
         [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("rejected", BooleanType())]
