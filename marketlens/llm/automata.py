@@ -27,7 +27,7 @@ class _State:
         self.passed: dict[int, int] = {}
 
 
-def _prefix_tree(examples: list[bytes]) -> _State:
+def _prefix_tree(examples: list[bytes], whole: bool) -> _State:
     root = _State()
     for example in examples:
         state = root
@@ -36,7 +36,7 @@ def _prefix_tree(examples: list[bytes]) -> _State:
             state.passed[symbol] = state.passed.get(symbol, 0) + 1
             state = state.next.setdefault(_STEP[symbol], _State())
             state.count += 1
-        state.ends += 1
+        state.ends += whole
     return root
 
 
@@ -72,11 +72,15 @@ def _fold(a: _State, b: _State) -> None:
 
 
 class Automaton:
-    """States with log-probabilities of each next ASCII symbol and of the end."""
+    """States with log-probabilities of each next ASCII symbol and of the end.
 
-    def __init__(self, examples: list[bytes], alpha: float = 0.01):
+    Examples that aren't ``whole`` are starts of longer strings: their ends tell
+    nothing, and any string may end anywhere at no cost.
+    """
+
+    def __init__(self, examples: list[bytes], alpha: float = 0.01, whole: bool = True):
         bound = math.sqrt(0.5 * math.log(2 / alpha))
-        states = [_prefix_tree(examples)]
+        states = [_prefix_tree(examples, whole)]
         kept = {id(states[0])}
         while True:
             fringe = [(s, step) for s in states for step, child in s.next.items() if id(child) not in kept]
@@ -94,7 +98,7 @@ class Automaton:
         number = {id(s): i for i, s in enumerate(states)}
         self.next = np.zeros((len(states), SYMBOLS), np.int32)
         self.log_next = np.full((len(states), SYMBOLS), -np.inf)
-        self.log_end = np.full(len(states), -np.inf)
+        self.log_end = np.full(len(states), -np.inf if whole else 0.0)
         for i, s in enumerate(states):
             for symbol, n in s.passed.items():
                 self.next[i, symbol] = number[id(s.next[_STEP[symbol]])]
@@ -122,3 +126,23 @@ class Automaton:
             live = live[total[live] > -np.inf]
             i += 1
         return total
+
+    def accepted(
+        self, data: np.ndarray, start: np.ndarray, stop: np.ndarray, may_end: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All strings from a start to a place where one may end, at most its stop:
+        start, end and log-likelihood of those that the automaton can make."""
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        at, state, total = start, np.zeros(len(start), np.int64), np.zeros(len(start))
+        while len(at):
+            ends = may_end[at] & (self.log_end[state] > -np.inf)
+            found.append((start[ends], at[ends], total[ends] + self.log_end[state[ends]]))
+            live = at < stop
+            start, stop, at, state, total = (x[live] for x in (start, stop, at, state, total))
+            symbol = data[at]
+            total = total + self.log_next[state, symbol]
+            state = self.next[state, symbol]
+            at = at + 1
+            live = total > -np.inf
+            start, stop, at, state, total = (x[live] for x in (start, stop, at, state, total))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
