@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import pandas as pd
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+# The special token of the vocabulary, which follows the ids of the rank file.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 # How the byte-level vocabulary splits text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -20,15 +22,14 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 def encoder(ranks_file: str) -> Callable[[str], list[int]]:
     """Encodes with a byte-level BPE rank file (a base64 token and its id a line).
 
-    Kept from task to task.  Strings of special tokens in a text are ordinary text.
+    Kept from task to task.  The string of the special token is one token in a text too.
     """
     import tiktoken
 
     lines = Path(ranks_file).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    ).encode_ordinary
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+    return partial(encoding.encode, allowed_special=set(SPECIAL_TOKENS))
 
 
 def token_count(text: Column, ranks_file: str) -> Column:

@@ -13,7 +13,6 @@ TEXTS = ["", None, "a  b\n c's", "x <|endoftext|> y", "été 123!", "word " * 70
 
 def reference_ids(text):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
