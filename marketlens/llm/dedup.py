@@ -106,12 +106,16 @@ def exact_duplicates(
     state = groups.join(kept_texts, "digest", "left")
 
     differs = F.col("kept_text") != F.col("text")
-    checked = F.when(differs, F.raise_error(F.lit("two texts have one digest")).cast("long")).otherwise(F.col("n"))
+
+    def checked(result: Column, kind: str) -> Column:
+        """The result, which can't be had without comparing the texts."""
+        return F.when(differs, F.raise_error(F.lit("two texts have one digest")).cast(kind)).otherwise(result)
+
     own = (F.col("keep.file") == F.col("file")) & (F.col("keep.row") == F.col("row"))
     return docs.join(state, "digest").select(
         "doc.*",
         F.col("keep.doc_id").alias("keep_id"),
-        checked.alias("group_size"),
-        own.alias("kept"),
+        checked(F.col("n"), "long").alias("group_size"),
+        checked(own, "boolean").alias("kept"),
         sha256(F.col("text")).alias("text_sha256"),
     )

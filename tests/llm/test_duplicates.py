@@ -20,6 +20,8 @@ def test_different_texts_with_one_digest_stop_the_job(docs):
     weak = lambda text: F.substring(text, 1, 1)
     with pytest.raises(PySparkException, match="one digest"):
         dedup.exact_duplicates(docs([(1, "ab"), (2, "ac")]), digest=weak).collect()
+    with pytest.raises(PySparkException, match="one digest"):
+        dedup.exact_duplicates(docs([(1, "ab"), (2, "ac")]), digest=weak).where("kept").select("doc_id").collect()
 
 
 def plain_fingerprint(text):
