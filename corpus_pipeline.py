@@ -34,8 +34,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing.pack(packing.pieces(docs, ranks_file(), SEQUENCE_TOKENS).drop("ids"), SEQUENCE_TOKENS)
+    """The token ids of each piece of each document, and where it lies in the training sequences."""
+    return packing.pack(packing.pieces(docs, ranks_file(), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
 STAGES = [

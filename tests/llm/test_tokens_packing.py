@@ -5,6 +5,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from marketlens.llm import packing, tokens
 from marketlens.llm.queries import ranks_file
 
@@ -51,6 +52,11 @@ def test_pieces_are_whole_and_sequences_gapless(docs):
     assert packing.pack(packing.pieces(docs([]), ranks_file(), 64), 64).count() == 0
 
 
+def test_packed_documents_have_their_token_ids(spark, docs):
+    row = corpus_pipeline.pack_documents(spark, docs([(1, "a b")]), "").first()
+    assert bytes(row["ids"]) == b"".join(i.to_bytes(4, "little") for i in [*reference_ids("a b"), 0])
+
+
 def test_plan_reaches_the_fewest_bins_for_large_items():
     rng = random.Random(3)
     for _ in range(200):
