@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import contamination, dedup, language, packing, repeats, scoring, secrets, simhash, tokens
+from marketlens.llm import alignment, codes, contamination, dedup, language, neighbours, packing, repeats, scoring, secrets, simhash, tokens
 from marketlens.llm.frames import saved
 from marketlens.session import read_table
 
@@ -20,6 +20,11 @@ def ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def subword_model() -> str:
+    """The subword model of the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def token_length_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens kept and lost at every context limit, over all documents."""
     docs = read_table(spark, data_dir, "documents")
@@ -112,3 +117,33 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual their links are."""
+    found = alignment.align(read_table(spark, data_dir, "documents"), ranks_file(), subword_model())
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    aligned = saved(found.withColumn("groups_sha256", digest).drop("groups"))
+    return alignment.with_agreement(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors of largest inner product with every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as four bytes, and what that costs, alone and over its label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    books = codes.fit(vectors)
+    coded = saved(codes.encode(vectors, books))
+    return codes.with_label_error(coded).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codes.digest(books)).alias("codebooks_sha256"),
+    )

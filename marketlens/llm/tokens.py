@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 from pathlib import Path
 
 import pandas as pd
@@ -19,17 +19,44 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 @lru_cache(maxsize=2)
-def encoder(ranks_file: str) -> Callable[[str], list[int]]:
-    """Encodes with a byte-level BPE rank file (a base64 token and its id a line).
+def ranks(ranks_file: str) -> dict[bytes, int]:
+    """The ids of all tokens' bytes from a rank file (a base64 token and its id a line)."""
+    lines = Path(ranks_file).read_bytes().splitlines()
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+@lru_cache(maxsize=4)
+def encoder(ranks_file: str, special: bool = True) -> Callable[[str], list[int]]:
+    """Encodes with a byte-level BPE rank file.  Kept from task to task.
 
-    Kept from task to task.  The string of the special token is one token in a text too.
+    With ``special``, the string of the special token is one token in a text too;
+    without, it is text like any other.  White space of a million characters is too
+    long for the pattern search of this encoder; the same vocabulary's tokenizer
+    file, which lies beside the rank file as ``.json``, then gives the ids.
     """
     import tiktoken
 
-    lines = Path(ranks_file).read_bytes().splitlines()
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
-    return partial(encoding.encode, allowed_special=set(SPECIAL_TOKENS))
+    encoding = tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks(ranks_file), special_tokens=SPECIAL_TOKENS
+    )
+    allowed = set(SPECIAL_TOKENS) if special else set()
+
+    def encode(text: str) -> list[int]:
+        try:
+            return encoding.encode(text, allowed_special=allowed, disallowed_special=())
+        except ValueError:
+            return _slow_encoder(str(Path(ranks_file).with_suffix(".json")), special)(text)
+
+    return encode
+
+
+@lru_cache(maxsize=4)
+def _slow_encoder(tokenizer_file: str, special: bool) -> Callable[[str], list[int]]:
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.encode_special_tokens = not special
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def token_count(text: Column, ranks_file: str) -> Column:
