@@ -1,10 +1,13 @@
-"""Address registry enrichment: department and source label."""
+"""Address registry: department, source label, and missing postal codes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.numbers import DECIMAL_TEXT
+from marketlens.operators.places import nearest_places
+
 # Source codes of the registry and their labels; any other code has no label.
 SOURCE_LABELS = {
     "OSM": "OpenStreetMap",
@@ -39,3 +42,32 @@ def distinct_departments(addresses: DataFrame) -> DataFrame:
     return with_department(addresses).where(F.col("department").isNotNull()).select(
         "department"
     ).distinct()
+
+
+def degrees(column: str, greatest: int) -> Column:
+    """A coordinate held as text; null unless it is a plain number within its range."""
+    text = F.trim(column)
+    value = F.when(text.rlike(DECIMAL_TEXT), text.cast("double"))
+    return F.when(F.abs(value) <= greatest, value)
+
+
+def repair_postcodes(addresses: DataFrame) -> DataFrame:
+    """Every address without a valid postal code, with that of the nearest address that has one.
+
+    A valid code is five digits.  ``new_code``, ``donor_id`` and ``distance_m`` are
+    null where a coordinate is missing, or no address can give its code.
+    """
+    placed = addresses.select(
+        "id_bano", "code_postal", degrees("latitude", 90).alias("latitude"), degrees("longitude", 180).alias("longitude")
+    )
+    valid = F.coalesce(F.col("code_postal").rlike(r"^[0-9]{5}\z"), F.lit(False))
+    complete = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    donors = placed.where(valid & complete).select("latitude", "longitude", F.struct("id_bano", "code_postal").alias("place"))
+    broken = placed.where(~valid)
+    return broken.join(nearest_places(broken.where(complete), donors), ["latitude", "longitude"], "left").select(
+        "id_bano",
+        F.col("code_postal").alias("old_code"),
+        F.col("place.code_postal").alias("new_code"),
+        F.col("place.id_bano").alias("donor_id"),
+        "distance_m",
+    )
