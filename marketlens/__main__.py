@@ -48,6 +48,7 @@ QUERIES = {
         retail.clean_columns,
         addresses.distinct_departments,
         addresses.address_enrichment,
+        addresses.address_postcode_repair,
         text.word_count,
         text.token_pairs,
         text.filter_contains,

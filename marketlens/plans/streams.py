@@ -22,7 +22,7 @@ from marketlens.plans.posts import PARSED_POSTS_SQL, PARSED_ZIPCODES_SQL, POST_K
 from marketlens.schemas import INVOICE_SPOOL
 from marketlens.session import fresh_path, use_utc
 from marketlens.sources import files
-from marketlens.streaming import jobs, sinks, sources
+from marketlens.streaming import enrichment, jobs, sinks, sources
 
 TRACKED_TERMS = ("spark", "data")
 
@@ -119,6 +119,14 @@ def author_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return author_sessions_job(_posts_stream(spark, data_dir), out, ckpt)
 
 
+def post_places(spark: SparkSession, posts: DataFrame, places: DataFrame) -> DataFrame:
+    """Every message of the post stream with the place last announced for its zip code."""
+    use_utc(spark)
+    out = fresh_path(spark, "placed-posts")
+    sinks.run(enrichment.enrich_with_places(posts, places, out, fresh_path(spark, "placed-posts-checkpoint")))
+    return enrichment.placed_posts(spark, out)
+
+
 def zipcode_stream_consumer(spark: SparkSession, data_dir: str, view: str = "zipcodes") -> DataFrame:
     """Zip-code messages parsed on a 15-second trigger; the parsed rows are
     shared as a global view and each batch leaves an offset audit."""
