@@ -80,6 +80,7 @@ QUERIES = {
         streams.stream_offset_audit,
         streams.stream_post_kpis,
         streams.hashtag_window_stream,
+        streams.hashtag_burst_stream,
         streams.tracked_term_stream,
         streams.stream_idempotent_delivery,
         streams.author_sessions_stream,

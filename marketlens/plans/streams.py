@@ -22,7 +22,7 @@ from marketlens.plans.posts import PARSED_POSTS_SQL, PARSED_ZIPCODES_SQL, POST_K
 from marketlens.schemas import INVOICE_SPOOL
 from marketlens.session import fresh_path, use_utc
 from marketlens.sources import files
-from marketlens.streaming import enrichment, jobs, sinks, sources
+from marketlens.streaming import bursts, enrichment, jobs, sinks, sources
 
 TRACKED_TERMS = ("spark", "data")
 
@@ -119,6 +119,13 @@ def author_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return author_sessions_job(_posts_stream(spark, data_dir), out, ckpt)
 
 
+def hashtag_burst_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a hashtag is used far more often than it recently was."""
+    out = fresh_path(spark, "hashtag-bursts")
+    sinks.run(bursts.watch_hashtags(_posts_stream(spark, data_dir), out, fresh_path(spark, "hashtag-bursts-checkpoint")))
+    return bursts.alerts(spark, out)
+
+
 def post_places(spark: SparkSession, posts: DataFrame, places: DataFrame) -> DataFrame:
     """Every message of the post stream with the place last announced for its zip code."""
     use_utc(spark)
@@ -186,6 +193,18 @@ FROM (
 GROUP BY s, hashtag
 """
 
+HASHTAG_BURST_STREAM_SQL = f"""
+WITH u AS (
+  SELECT piece AS hashtag, CAST(floor(epoch(event_date) / 3600) AS BIGINT) AS h, count(*) AS uses
+  FROM (SELECT event_date, unnest(string_split(text, ' ')) AS piece FROM ({_PARSED}) WHERE event_date IS NOT NULL)
+  WHERE starts_with(piece, '#') GROUP BY 1, 2
+), a AS (
+  SELECT u.hashtag, u.h, any_value(u.uses) AS uses, coalesce(sum(0.1::DOUBLE * e.uses * 0.9::DOUBLE ** (u.h - e.h - 1)), 0) AS usual
+  FROM u LEFT JOIN u e ON e.hashtag = u.hashtag AND e.h < u.h GROUP BY 1, 2
+)
+SELECT hashtag, to_timestamp(h * 3600) AS hour_start, uses, usual FROM a WHERE uses >= 5 AND uses >= 3 * usual
+"""
+
 TRACKED_TERM_STREAM_SQL = f"""
 SELECT id, text, 'tracked-posts' AS topic FROM ({_PARSED})
 WHERE list_has_any(string_split(lower(text), ' '), ['spark', 'data'])

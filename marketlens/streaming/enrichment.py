@@ -57,26 +57,17 @@ def enrich_with_places(
     both = posts.withColumn("is_post", F.lit(True)).unionByName(places.withColumn("is_post", F.lit(False)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        def before(part: str, schema: str) -> DataFrame:
-            if batch_id == 0:
-                return spark.createDataFrame([], schema)
-            return spark.read.schema(schema).parquet(f"{path}/{part}/turn={(batch_id - 1) % 2}")
-
-        def save(rows: DataFrame, part: str) -> str:
-            folder = f"{path}/{part}/turn={batch_id % 2}"
-            rows.write.mode("overwrite").parquet(folder)
-            return folder
-
+        carried = sinks.Carried(spark, path, batch_id)
         with persisted(batch) as kept:
             time = F.unix_micros("timestamp")
             seen = kept.select(F.when(F.col("is_post"), time).alias("posts_until"), F.when(~F.col("is_post"), time).alias("places_until"))
-            seen = seen.union(before("clock", CLOCK).select("posts_until", "places_until"))
+            seen = seen.union(carried.before("clock", CLOCK).select("posts_until", "places_until"))
             clock = seen.agg(F.max("posts_until").alias("posts_until"), F.max("places_until").alias("places_until"))
-            clock = spark.read.schema(CLOCK).parquet(save(clock.withColumn("batch", F.lit(batch_id).cast("long")), "clock"))
+            clock = carried.save(clock.withColumn("batch", F.lit(batch_id).cast("long")), "clock")
             posts_until, places_until, _ = clock.first()
 
-            posts = post_codes(kept.where("is_post")).unionByName(before("open", POSTS))
-            known = announced_places(kept.where("NOT is_post")).unionByName(before("places", PLACES))
+            posts = post_codes(kept.where("is_post")).unionByName(carried.before("open", POSTS))
+            known = announced_places(kept.where("NOT is_post")).unionByName(carried.before("places", PLACES))
             with persisted(latest_before(posts, known, "Zipcode", "timestamp", PLACE_AGE)) as found:
                 placed = found.select(*MESSAGE_ID, "Zipcode", "found.City", "found.State", "found.place_time", "timestamp")
                 # No place that is still to come can be as old as these posts.
@@ -84,11 +75,11 @@ def enrich_with_places(
                 if places_until is not None:
                     settled = settled | (time < places_until - _micros(delay))
                 placed.where(settled).drop("timestamp").write.mode("overwrite").parquet(f"{path}/final/batch_id={batch_id}")
-                save(placed.where(~settled), "open")
+                carried.save(placed.where(~settled), "open")
             if posts_until is not None and places_until is not None:
                 # Posts that are open or still to come are no older than this.
                 known = known.where(time >= min(posts_until, places_until) - _micros(delay + PLACE_AGE))
-            save(known, "places")
+            carried.save(known, "places")
 
     writer = both.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return writer.trigger(**(trigger or sinks.AVAILABLE_NOW)).start()

@@ -92,6 +92,29 @@ def batch_folders(
         return _trigger(writer, trigger).start()
 
 
+class Carried:
+    """Tables that one micro-batch leaves to the next.
+
+    Batches take turns between two folders of ``path``: one reads what the batch
+    before wrote and replaces what is older.  A repeated batch therefore starts from
+    the same tables, and nothing old piles up."""
+
+    def __init__(self, spark: SparkSession, path: str, batch_id: int) -> None:
+        self.spark, self.path, self.batch_id = spark, path, batch_id
+
+    def before(self, part: str, schema: str) -> DataFrame:
+        """A table as the batch before left it; no rows in the first batch."""
+        if self.batch_id == 0:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{part}/turn={(self.batch_id - 1) % 2}")
+
+    def save(self, rows: DataFrame, part: str) -> DataFrame:
+        """Leaves a table to the next batch; returns it as written."""
+        folder = f"{self.path}/{part}/turn={self.batch_id % 2}"
+        rows.write.mode("overwrite").parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+
 def run(query: StreamingQuery) -> StreamingQuery:
     """Run a query over the input available now; errors stop it and raise.
 

@@ -12,6 +12,7 @@ CASES = [
     (streams.stream_offset_audit, streams.STREAM_OFFSET_AUDIT_SQL),
     (streams.stream_post_kpis, streams.STREAM_POST_KPIS_SQL),
     (streams.hashtag_window_stream, streams.HASHTAG_WINDOW_STREAM_SQL),
+    (streams.hashtag_burst_stream, streams.HASHTAG_BURST_STREAM_SQL),
     (streams.tracked_term_stream, streams.TRACKED_TERM_STREAM_SQL),
     (streams.stream_idempotent_delivery, streams.STREAM_IDEMPOTENT_DELIVERY_SQL),
     (streams.author_sessions_stream, streams.AUTHOR_SESSIONS_STREAM_SQL),
