@@ -39,6 +39,13 @@ def decimal_text(c, type_name: str = MONEY) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(type_name))
 
 
+def exact_decimal_text(c, places: int, digits: int = 18) -> Column:
+    """Text to a decimal with ``places`` after the point; null also if that would cut the number."""
+    t = F.trim(_col(c))
+    point = rf"(\.[0-9]{{1,{places}}}0*)?" if places else r"(\.0+)?"
+    return F.when(t.rlike(rf"^-?[0-9]+{point}\z"), t.try_cast(f"decimal({digits},{places})"))
+
+
 def integer_or_zero(c) -> Column:
     """Strict 32-bit parse of the untrimmed text, 0 when it is not a number."""
     t = _col(c)

@@ -43,6 +43,9 @@ ZIPCODE_SCHEMA = T.StructType(
 POST_FIELDS = [f.name for f in POST_SCHEMA.fields]
 
 
+# A cast to a timestamp also takes a time alone, as of today.
+FULL_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
 _STRICT = {"allowSingleQuotes": "false"}
 
 
@@ -59,7 +62,7 @@ def _only_object(c, schema) -> Column:
 
 def parse_json(c, schema: T.StructType) -> Column:
     """JSON text to a struct.  A field of another JSON type than its column's is
-    null on its own: text and timestamps come from JSON strings only.  Text that
+    null on its own: text and timestamps, which need a full date, come from JSON strings only.  Text that
     is not exactly one JSON object gives nulls in every field."""
     strings = {f.name for f in schema if isinstance(f.dataType, (T.StringType, T.TimestampType))}
     raw = T.StructType([T.StructField(f.name, T.VariantType() if f.name in strings else f.dataType) for f in schema])
@@ -69,7 +72,9 @@ def parse_json(c, schema: T.StructType) -> Column:
             value = found[f.name]
             if f.name in strings:
                 text = F.variant_get(value, "$", "string")
-                value = F.when(F.schema_of_variant(value) == "STRING", text).try_cast(f.dataType)
+                value = F.when(F.schema_of_variant(value) == "STRING", text)
+                if isinstance(f.dataType, T.TimestampType):
+                    value = F.when(value.rlike(FULL_DATE), value).try_cast(f.dataType)
             return value.alias(f.name)
 
         return F.struct(*map(field, schema))

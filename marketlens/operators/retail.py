@@ -21,17 +21,16 @@ from marketlens.functions.dates import (
     strict_timestamp,
 )
 from marketlens.functions.numbers import (
-    decimal_text,
+    exact_decimal_text,
     integer_or_zero,
     integer_text,
     truncating_division_or_zero,
 )
 from marketlens.functions.text import strip_control
 
-# Decimal types of parsed quantities and prices; a product of two keeps all
-# its places within 38 digits.  The first holds up to 10 digits before the point
-# and 8 after it; larger numbers take the second, with 14 and 4.
-INVOICE_DECIMALS = ("decimal(18,8)", "decimal(18,4)")
+# Decimal places of parsed quantities and prices, in 18 digits each, so that a product
+# of two keeps all its places.  A number takes the first that holds it exactly.
+INVOICE_PLACES = (8, 4)
 AMOUNT = "decimal(38,2)"
 
 # Countries of the undiscounted-lines report, as written in the files.
@@ -39,8 +38,13 @@ REPORT_COUNTRIES = ("United Kingdom", "France", "USA")
 
 
 def total_amount() -> Column:
-    """Quantity times unit price, rounded half away from zero to 2 places."""
-    products = (decimal_text("Quantity", t) * decimal_text("UnitPrice", t) for t in INVOICE_DECIMALS)
+    """Quantity times unit price, rounded half away from zero to 2 places.
+
+    Numbers of up to 10 digits before the point and 8 after it, or 14 and 4, are
+    multiplied exactly; longer ones give null."""
+    products = (
+        exact_decimal_text("Quantity", n) * exact_decimal_text("UnitPrice", m) for n in INVOICE_PLACES for m in INVOICE_PLACES
+    )
     return F.coalesce(*(F.round(product, 2).cast(AMOUNT) for product in products))
 
 

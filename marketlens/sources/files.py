@@ -44,13 +44,19 @@ def read_csv_text(
     )
 
 
-def read_csv_infer(spark: SparkSession, paths, sep: str = ",", header: bool = True) -> DataFrame:
-    """Delimited files with column types inferred (one extra pass over the data)."""
-    return (
-        spark.read.options(**_CSV)
-        .options(sep=sep, header=str(header).lower(), inferSchema="true", multiLine="true")
-        .csv(_paths(paths))
-    )
+def read_csv_infer(spark: SparkSession, paths, sep: str = ",", header: bool = True, codes=()) -> DataFrame:
+    """Delimited files with column types inferred (one extra pass over the data).
+
+    Columns in ``codes`` come back as text: those with digits only without leading
+    zeros, the numbers they are, all others exactly as stored."""
+    reader = spark.read.options(**_CSV).options(sep=sep, header=str(header).lower(), multiLine="true")
+    found = reader.option("inferSchema", "true").csv(_paths(paths))
+    if not codes:
+        return found
+    fields = [T.StructField(f.name, T.StringType() if f.name in codes else f.dataType) for f in found.schema]
+    stored = reader.option("inferSchema", "false").schema(T.StructType(fields)).csv(_paths(paths))
+    numbers = stored.agg(*(F.bool_and(F.col(name).rlike(r"^[0-9]+\z")).alias(name) for name in codes)).first()
+    return stored.withColumns({name: F.regexp_replace(name, "^0+(?=[0-9])", "") for name in codes if numbers[name]})
 
 
 def read_csv_schema(

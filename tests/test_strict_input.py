@@ -27,10 +27,28 @@ def test_json_types_are_strict(spark):
     assert tuple(zipcodes.parse_zipcodes(zips).first())[2:] == (704, None, None, "PR")
 
 
+def test_timestamps_have_a_date(spark):
+    times = ["10:15:00", "T10:15:00Z", "2024", "2024-03", "2024-03-01T10:15:00Z", "2024-03-01T12:15:00+02:00", "soon"]
+    table = spark.createDataFrame([(i, f'{{"event_date": "{t}"}}') for i, t in enumerate(times)], "n int, value string")
+    got = {r["n"]: r["event_date"] for r in posts.parse_posts(table, keep=["n"]).collect()}
+    assert [got[i] and got[i].hour for i in range(7)] == [None] * 4 + [10, 10, None]
+
+
+def test_inferred_codes_come_back_as_stored(spark):
+    path = fresh_path(spark, "codes")
+    # Made-up columns that look like numbers, switches and times.
+    lines = ["a;b;c;d;e;n", "01047;TRUE;1E3;2024-01-01 10:00; x ;1", "00;false;2;;7;2", ";;;;;3"]
+    files.write_text(spark.createDataFrame([("\n".join(lines),)], "value string"), path)
+    got = files.read_csv_infer(spark, path, sep=";", codes=["a", "b", "c", "d", "e"]).orderBy("n").collect()
+    assert [tuple(r) for r in got] == [
+        ("1047", "TRUE", "1E3", "2024-01-01 10:00", " x ", 1), ("0", "false", "2", None, "7", 2), (None, None, None, None, None, 3),
+    ]
+
+
 def test_amounts_keep_every_decimal(spark):
-    rows = [("1000", "1.00005"), ("3", "0.00166667"), ("99999999999999", "2"), ("x", "1")]
+    rows = [("1000", "1.00005"), ("3", "0.00166667"), ("99999999999999", "2"), ("x", "1"), ("10000000000", "1.00005"), ("1", "0.0000000001")]
     amounts = spark.createDataFrame(rows, "Quantity string, UnitPrice string").select(retail.total_amount()).collect()
-    assert [r[0] for r in amounts] == [Decimal("1000.05"), Decimal("0.01"), Decimal("199999999999998.00"), None]
+    assert [r[0] for r in amounts] == [Decimal("1000.05"), Decimal("0.01"), Decimal("199999999999998.00"), None, Decimal("10000500000.00"), None]
 
 
 def test_extreme_division_and_carriage_returns(spark):
