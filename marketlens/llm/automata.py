@@ -10,6 +10,7 @@ random strings of one format then share a path instead of having one each.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -146,3 +147,37 @@ class Automaton:
             live = total > -np.inf
             start, stop, at, state, total = (x[live] for x in (start, stop, at, state, total))
         return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def likeliest(
+    data: bytes, starts: np.ndarray, ends: np.ndarray, own: Automaton, other: Automaton | None, unseen: float, least: int
+) -> Iterator[tuple[int, int, float]]:
+    """Strings of ``data`` that ``own`` can make: start, end and how much likelier than under ``other``.
+
+    One pass: strings that have led to the same state go on alike, so only the one that
+    is likeliest so far is followed.  Time grows with the length of the data, however many starts and ends it has.
+    """
+    step, gain, end_gain = own.next.tolist(), own.log_next.tolist(), own.log_end.tolist()
+    if other:
+        other_step, other_end = other.next.tolist(), np.maximum(other.log_end, unseen).tolist()
+        loss = np.maximum(other.log_next, unseen).tolist()
+    else:
+        other_step, other_end, loss = [[0] * SYMBOLS], [-math.inf], [[0.0] * SYMBOLS]
+    begins, stops = starts.tolist(), ends.tolist()
+    active: dict[int, tuple[float, int, int]] = {}  # by state: how much likelier, start, state of the other
+    for i, symbol in enumerate([*data, None]):
+        if stops[i]:
+            for a, (score, first, b) in active.items():
+                if end_gain[a] > -math.inf and i - first >= least:
+                    yield first, i, score + end_gain[a] - other_end[b]
+        if symbol is None:
+            return
+        if begins[i] and (0 not in active or active[0][0] < 0):
+            active[0] = 0.0, i, 0
+        following: dict[int, tuple[float, int, int]] = {}
+        for a, (score, first, b) in active.items():
+            score += gain[a][symbol] - loss[b][symbol]
+            state = step[a][symbol]
+            if score > -math.inf and (state not in following or following[state][0] < score):
+                following[state] = score, first, other_step[b][symbol]
+        active = following

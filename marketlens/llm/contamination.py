@@ -6,6 +6,10 @@ many character q-grams at almost the same offset: with k edits at least
 q-grams in overlapping bands of diagonals leaves few passages, and those are
 aligned with the text inside their band.  Short items are searched as whole
 strings between word boundaries.
+
+Runs of one blank or sign count as one: indented code or a drawn line would
+otherwise share q-grams with every other, and the depth of an indent tells nothing.
+All lengths below are without such repeats.
 """
 
 from __future__ import annotations
@@ -28,8 +32,11 @@ _SLICE_BYTES = 1 << 21
 _FILTER_BITS = 22
 _GAP = b"\0" * (PASSAGE + 4 * MAX_EDITS + 8)
 _ALIGNED = 1 << 14
+# Pairs of equal q-grams that are looked at together.
+_PAIRS = 1 << 20
 _FOLD = bytes(32 if chr(b).isspace() and b < 128 else ord(chr(b).lower()) if b < 128 else b for b in range(256))
 _IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+_KEPT = _IN_WORD | (np.arange(256) == 0)  # gaps between texts are zero bytes
 
 
 def folded(text: str) -> bytes:
@@ -37,6 +44,16 @@ def folded(text: str) -> bytes:
     return text.encode("utf-8").translate(_FOLD)
 
 
+def without_repeats(data: np.ndarray) -> np.ndarray:
+    """The places of a text's bytes without those that repeat the blank or sign before them."""
+    return np.flatnonzero(np.append(True, (data[1:] != data[:-1]) | _KEPT[data[1:]])[: len(data)])
+
+
+def _squeezed(text: bytes) -> bytes:
+    data = np.frombuffer(text, np.uint8)
+    return data[without_repeats(data)].tobytes()
+
+
 class ShortItems(NamedTuple):
     """Items of one length that are searched as whole strings."""
 
@@ -72,7 +89,7 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
 
 def index_passages(items: list[str]) -> Passages:
     """Joins the items and indexes their q-grams; short ones are kept apart."""
-    texts = [folded(item).strip(b" ") for item in items]
+    texts = [_squeezed(folded(item).strip(b" ")) for item in items]
     item = np.array([i for i, text in enumerate(texts) if len(text) >= MIN_EDITED], np.int64)
     text = np.frombuffer(_GAP.join([b"", *(texts[i] for i in item), b""]), np.uint8)
     size = np.array([len(texts[i]) for i in item], np.int64)
@@ -135,16 +152,31 @@ def _spread(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return which, np.arange(len(which)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + first[which]
 
 
-def regions(data: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def regions(data: np.ndarray, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Passages that share enough q-grams with a diagonal band of the text.
 
     For each the number of its item, its place in the items, and where the band
-    meets it in the text.
+    meets it in the text.  Comes in portions, so that q-grams that are frequent on
+    both sides need no more memory than others; a region may come twice.
     """
     hashes = gram_hashes(data)
     at = np.flatnonzero(passages.filter[hashes >> np.uint64(64 - _FILTER_BITS)])
-    hits = hashes[at]
-    which, entry = _spread(np.searchsorted(passages.gram, hits, "left"), np.searchsorted(passages.gram, hits, "right"))
+    first, last = (np.searchsorted(passages.gram, hashes[at], side) for side in ("left", "right"))
+    pairs = np.cumsum(last - first)
+    start = 0
+    while start < len(at):
+        before = pairs[start] - (last[start] - first[start])
+        end = max(start + 1, int(np.searchsorted(pairs, before + _PAIRS, "right")))
+        # A passage that begins before the end of the portion is in it as a whole.
+        upto = int(np.searchsorted(at, at[end - 1] + PASSAGE + MAX_EDITS, "right"))
+        yield _in_bands(at[start:upto], first[start:upto], last[start:upto], passages)
+        start = end if upto < len(at) else upto
+
+
+def _in_bands(
+    at: np.ndarray, first: np.ndarray, last: np.ndarray, passages: Passages
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    which, entry = _spread(first, last)
     place = passages.gram_place[entry]
     diagonal = at[which] - place + len(passages.text)  # not negative
     step = MAX_EDITS + 1
@@ -195,19 +227,22 @@ def align(
 def find(texts: list[str], passages: Passages) -> Iterator[list[tuple[int, int, int, int]]]:
     """For each text the items found: position of the item, first and last byte, fewest edits."""
     for part in _parts([folded(text) for text in texts]):
-        data = np.frombuffer(_GAP.join([b"", *part, b""]), np.uint8)
+        whole = np.frombuffer(_GAP.join([b"", *part, b""]), np.uint8)
+        kept = without_repeats(whole)
+        data = whole[kept]
         starts = np.cumsum([len(_GAP), *(len(text) + len(_GAP) for text in part)])[:-1]
         item, first, last = whole_strings(data, passages.short)
         spans = [pd.DataFrame({"item": item, "first": first, "last": last, "edits": 0})]
-        near = regions(data, passages)
-        for i in range(0, len(near[0]), _ALIGNED):
-            item, place, start = (column[i : i + _ALIGNED] for column in near)
+        near = (tuple(x[i : i + _ALIGNED] for x in found) for found in regions(data, passages) for i in range(0, len(found[0]), _ALIGNED))
+        for item, place, start in near:
             edits, end = align(data, passages, item, place, start)
             close = edits <= passages.edits[item]
             item, end = item[close], end[close]
             first = end - passages.length[item]
             spans.append(pd.DataFrame({"item": passages.item[item], "first": first, "last": end, "edits": edits[close]}))
         rows = pd.concat(spans)
+        rows["first"] = kept[rows["first"].to_numpy("int64")]
+        rows["last"] = kept[rows["last"].to_numpy("int64") - 1] + 1
         rows["doc"] = np.searchsorted(starts, rows["last"], "right") - 1
         rows = rows.groupby(["doc", "item"]).agg({"first": "min", "last": "max", "edits": "min"}).reset_index()
         found: list[list] = [[] for _ in part]
