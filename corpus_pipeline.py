@@ -11,6 +11,10 @@ from marketlens.llm.queries import SEQUENCE_TOKENS, ranks_file
 from marketlens.session import read_table
 
 
+# A shorter benchmark item, such as a one-word answer, stands in clean documents too.
+LEAST_LEAK = 16
+
+
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in one of the labelled languages; texts without letters go too."""
     return language.identify(docs, language.fit(docs)).where("NOT rejected").select(docs.columns)
@@ -28,9 +32,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without any passage of the benchmark."""
+    """Documents without any passage of the benchmark of at least ``LEAST_LEAK`` bytes."""
     leaks = contamination.leaks(F.col("text"), read_table(spark, data_dir, "benchmark"))
-    return docs.where(F.size(leaks) == 0)
+    return docs.where(~F.exists(leaks, lambda leak: leak["end"] - leak["start"] >= LEAST_LEAK))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
