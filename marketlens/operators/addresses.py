@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import DECIMAL_TEXT
+from marketlens.operators.linkage import groups, similar_names
 from marketlens.operators.places import nearest_places
+from marketlens.operators.tables import materialize
 
 # Source codes of the registry and their labels; any other code has no label.
 SOURCE_LABELS = {
@@ -71,3 +73,26 @@ def repair_postcodes(addresses: DataFrame) -> DataFrame:
         F.col("place.id_bano").alias("donor_id"),
         "distance_m",
     )
+
+
+def same_places(listings: DataFrame) -> DataFrame:
+    """Each listing with ``place_id``, the smallest ``id_bano`` of its place, and the number of listings there.
+
+    Listings are alike if they have the same number and department, and street and
+    town together differ by at most two characters.  Alike listings, and those linked
+    through others, are one place.  Equal listings are compared as one.
+    """
+
+    def known(value: Column) -> Column:
+        return F.coalesce(F.concat(F.lit("="), value), F.lit(""))
+
+    block = F.concat(known(F.lower(F.replace("numero_voie", F.lit(" ")))), F.lit("\n"), known(F.substring("code_postal", 1, 2)))
+    name = F.lower(F.concat_ws(" ", "nom_voie", "nom_commune"))
+    rows = listings.select(F.col("id_bano").alias("id"), block.alias("block"), name.alias("name"))
+    forms = materialize(rows.groupBy("block", "name").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("n")))
+    places = groups(similar_names(forms))
+    placed = forms.join(places, "node", "left").withColumn("place_id", F.coalesce("first", "node"))
+    sizes = placed.groupBy("place_id").agg(F.sum("n").alias("listings"))
+    return rows.join(placed.join(sizes, "place_id").select("block", "name", "place_id", "listings"), ["block", "name"]).select(
+        "id", "place_id", "listings"
+    )
