@@ -13,6 +13,8 @@ from marketlens.session import read_table
 
 # Longest sequence that a model is trained on.
 SEQUENCE_TOKENS = 2048
+# Context limits that models commonly have.
+USUAL_LIMITS = tuple(2**n for n in range(7, 21))
 
 
 def ranks_file() -> str:
@@ -28,7 +30,7 @@ def subword_model() -> str:
 def token_length_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens kept and lost at every context limit, over all documents."""
     docs = read_table(spark, data_dir, "documents")
-    return tokens.context_limits(saved(tokens.length_histogram(docs, ranks_file())))
+    return tokens.context_limits(saved(tokens.length_histogram(docs, ranks_file())), USUAL_LIMITS)
 
 
 def fold(folds: int = 5) -> Column:

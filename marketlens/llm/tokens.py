@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -81,16 +81,21 @@ def length_histogram(docs: DataFrame, ranks_file: str) -> DataFrame:
     return lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_docs"))
 
 
-def context_limits(histogram: DataFrame, block: int = 4096) -> DataFrame:
+def context_limits(histogram: DataFrame, limits: Sequence[int] = (), block: int = 4096) -> DataFrame:
     """What every context limit costs, from suffix sums over the histogram.
 
-    One row per limit ``n_tokens`` at which anything changes: ``n_docs`` of
+    One row per limit ``n_tokens`` at which anything changes, and for each of the
+    given ``limits``: ``n_docs`` of
     just that length, ``docs_over`` and ``tokens_over`` of the longer ones,
     ``docs_within``, ``quantile`` (the share of documents within the limit),
     ``total_tokens`` of the whole table, ``truncated_tokens`` that are left when
     every text is cut at the limit, and ``lost_tokens``.  Sums run inside blocks of
     neighbouring lengths, then over the few blocks, so no task holds them all.
+    Without any document, quantiles are null.
     """
+    if limits:
+        asked = histogram.sparkSession.createDataFrame([(limit, 0) for limit in limits], histogram.schema)
+        histogram = histogram.union(asked).groupBy("n_tokens").agg(F.sum("n_docs").alias("n_docs"))
     lengths = histogram.withColumns(
         {"block": F.floor(F.col("n_tokens") / block), "tokens": F.col("n_tokens") * F.col("n_docs")}
     )
@@ -124,7 +129,7 @@ def context_limits(histogram: DataFrame, block: int = 4096) -> DataFrame:
         "docs_over",
         "tokens_over",
         (F.col("total_docs") - F.col("docs_over")).alias("docs_within"),
-        (1 - F.col("docs_over") / F.col("total_docs")).alias("quantile"),
+        (1 - F.try_divide("docs_over", "total_docs")).alias("quantile"),
         "total_tokens",
         (F.col("total_tokens") - lost).alias("truncated_tokens"),
         lost.alias("lost_tokens"),

@@ -2,6 +2,7 @@ import os
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -20,15 +21,17 @@ def reference_ids(text):
 def test_context_limits_match_brute_force(docs):
     histogram = tokens.length_histogram(docs(list(enumerate(TEXTS))), ranks_file())
     lengths = [len(reference_ids(text)) for text in TEXTS]
-    rows = tokens.context_limits(histogram, block=4).collect()
-    assert sorted(r["n_tokens"] for r in rows) == sorted(set(lengths))
+    rows = tokens.context_limits(histogram, [0, 5, 300, 2048], block=4).collect()
+    assert sorted(r["n_tokens"] for r in rows) == sorted({*lengths, 0, 5, 300, 2048})
     for r in rows:
         limit = r["n_tokens"]
         assert r["truncated_tokens"] == sum(min(n, limit) for n in lengths)
         assert r["lost_tokens"] == sum(lengths) - r["truncated_tokens"]
         assert r["docs_within"] == sum(n <= limit for n in lengths)
         assert r["n_docs"] == lengths.count(limit)
-    assert tokens.context_limits(tokens.length_histogram(docs([]), ranks_file())).count() == 0
+    nothing = tokens.length_histogram(docs([]), ranks_file())
+    assert tokens.context_limits(nothing).count() == 0
+    assert [r["quantile"] for r in tokens.context_limits(nothing, [8]).collect()] == [None]
 
 
 def test_pieces_are_whole_and_sequences_gapless(docs):
@@ -52,6 +55,19 @@ def test_pieces_are_whole_and_sequences_gapless(docs):
     assert packing.pack(packing.pieces(docs([]), ranks_file(), 64), 64).count() == 0
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_unknown_languages, corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies])
+def test_stages_leave_columns_alone(spark, docs, stage):
+    # Made-up columns named like those that the stages work with.
+    names = ["score", "kept", "fingerprint", "rejected", "lang_pred", "digest", "component_id", "keep_id", "group_size"]
+    text = "the same few words again and again in one text " * 3
+    table = docs([(i, f"{text} {'x' * (i % 2)}", "en") for i in range(8)] + [(None, text, None)])
+    table = table.withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in names})
+    rows = stage(spark, table, "")
+    assert rows.columns == table.columns and rows.schema == table.schema
+    found = [r.asDict() for r in rows.collect()]
+    assert found and all(r[name] == (r["doc_id"] is not None and f"{name}{r['doc_id']}" or None) for r in found for name in names)
+
+
 def test_packed_documents_have_their_token_ids(spark, docs):
     row = corpus_pipeline.pack_documents(spark, docs([(1, "a b")]), "").first()
     assert bytes(row["ids"]) == b"".join(i.to_bytes(4, "little") for i in [*reference_ids("a b"), 0])
