@@ -12,7 +12,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from marketlens.plans import addresses, customers, files, orders, posts, retail, streams, text
+from marketlens.plans import addresses, customers, files, orders, posts, reach, retail, streams, text
 
 QUERIES = {
     f.__name__: f
@@ -34,6 +34,7 @@ QUERIES = {
         customers.customer_retention,
         customers.product_affinity,
         customers.cancellation_matching,
+        reach.customer_reach,
         retail.union_daily_files,
         retail.select_cast_alias,
         retail.with_columns,
@@ -46,6 +47,7 @@ QUERIES = {
         retail.date_epoch_format,
         retail.load_stamps,
         retail.clean_columns,
+        retail.price_outliers,
         addresses.distinct_departments,
         addresses.address_enrichment,
         addresses.address_postcode_repair,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import (
@@ -21,12 +21,14 @@ from marketlens.functions.dates import (
     strict_timestamp,
 )
 from marketlens.functions.numbers import (
+    decimal_text,
     exact_decimal_text,
     integer_or_zero,
     integer_text,
     truncating_division_or_zero,
 )
 from marketlens.functions.text import strip_control
+from marketlens.operators.tables import broadcast_if_small, materialize
 
 # Decimal places of parsed quantities and prices, in 18 digits each, so that a product
 # of two keeps all its places.  A number takes the first that holds it exactly.
@@ -200,3 +202,42 @@ def enrich_invoices(invoices: DataFrame) -> DataFrame:
             "quarter",
         )
     )
+
+
+def doubled_median(counted: DataFrame, key: str, value: str) -> DataFrame:
+    """``key`` and ``middle``, the sum of the middle two values of each key, an odd one's twice.
+
+    ``counted`` has every value once with its number ``n``, so a key with very many
+    rows takes no more room than its different values."""
+    upto = F.sum("n").over(Window.partitionBy(key).orderBy(value))
+    total = F.sum("n").over(Window.partitionBy(key))
+    ranked = counted.select(key, value, (2 * upto).alias("upto"), total.alias("total"))
+    lower, upper = (F.min(F.when(reached, F.col(value))) for reached in (F.col("upto") >= F.col("total"), F.col("upto") > F.col("total")))
+    return ranked.groupBy(key).agg((lower + upper).alias("middle"))
+
+
+def price_outliers(invoices: DataFrame, times: int = 10) -> DataFrame:
+    """Invoice lines whose price is more than ``times`` the usual spread away from the usual price of their item.
+
+    Usual are medians, of an item's prices and of their distances to its usual
+    price, compared exactly.  Rows with one id count once; those without item or
+    readable price are left out.  Only different prices are ranked, and few of them
+    are outliers, so the lines are not shuffled by item.
+    """
+    lines = invoices.dropDuplicates(["id"]).select("id", "StockCode", decimal_text("UnitPrice", "decimal(28,10)").alias("price"))
+    lines = lines.where("StockCode IS NOT NULL AND price IS NOT NULL")
+    counted = materialize(lines.groupBy("StockCode", "price").agg(F.count(F.lit(1)).alias("n")))
+    usual = doubled_median(counted, "StockCode", "price").withColumnRenamed("middle", "usual")
+    # Twice the distance, as the median is known twice.
+    apart = counted.join(usual, "StockCode").withColumn("apart", F.abs(2 * F.col("price") - F.col("usual")))
+    distances = apart.groupBy("StockCode", "apart").agg(F.sum("n").alias("n"))
+    spread = doubled_median(distances, "StockCode", "apart").withColumnRenamed("middle", "spread")
+    far = apart.join(spread, "StockCode").where(2 * F.col("apart") > times * F.col("spread"))
+    found = broadcast_if_small(far.select("StockCode", "price", "usual", "spread"))
+    return lines.join(found, ["StockCode", "price"]).select(
+        "id",
+        "StockCode",
+        F.col("price").cast("double").alias("price"),
+        (F.col("usual") / 2).cast("double").alias("usual_price"),
+        (F.col("spread") / 4).cast("double").alias("spread"),
+    )

@@ -34,6 +34,11 @@ def union_daily_files(spark: SparkSession, data_dir: str, files=DAILY_FILES) ->
     return union_by_position(*(inv.where(F.col("source_file") == f) for f in files))
 
 
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice lines with a price far from the usual one of their item."""
+    return ops.price_outliers(_invoices(spark, data_dir))
+
+
 def select_cast_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice rows as four renamed columns, the stock code as an integer."""
     return ops.select_cast_alias(_invoices(spark, data_dir))
