@@ -30,10 +30,12 @@ QUERIES = {
         orders.product_id_valid,
         orders.product_id_invalid,
         orders.jdbc_snapshot_messages,
+        orders.demand_forecast,
         customers.order_reconciliation,
         customers.customer_retention,
         customers.product_affinity,
         customers.cancellation_matching,
+        customers.customer_segments,
         reach.customer_reach,
         retail.union_daily_files,
         retail.select_cast_alias,
@@ -56,6 +58,7 @@ QUERIES = {
         text.filter_contains,
         text.line_features,
         text.line_tokens,
+        text.line_phrase_search,
         posts.post_parse,
         posts.struct_flatten,
         posts.filter_language,

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import customers as ops
+from marketlens.operators import segments
 from marketlens.session import read_table, use_utc
 
 
@@ -35,6 +36,12 @@ def cancellation_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.match_cancellations(read_table(spark, data_dir, "invoice_rows"))
 
 
+def customer_segments(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01") -> DataFrame:
+    """Every customer scored by how recently, how often and for how much they ordered."""
+    use_utc(spark)
+    return segments.segment_customers(read_table(spark, data_dir, "shop_orders"), as_of)
+
+
 ORDER_RECONCILIATION_SQL = r"""
 WITH l AS (
   SELECT DISTINCT ON (orderlineid)
@@ -97,3 +104,17 @@ FROM r c LEFT JOIN r p
 WHERE c.InvoiceNo LIKE 'C%'
 QUALIFY row_number() OVER (PARTITION BY c.id ORDER BY p.t DESC, p.id) = 1
 """
+
+CUSTOMER_SEGMENTS_SQL = """
+WITH c AS (
+  SELECT customerid, CAST(DATE '2025-01-01' - CAST(max(orderdate) AS DATE) AS INTEGER) AS days_since, count(*) AS orders,
+         CAST(sum(coalesce(CAST(CAST(totalprice AS VARCHAR) AS DECIMAL(38,2)), 0)) AS DECIMAL(38,2)) AS spent
+  FROM shop_orders WHERE orderdate < TIMESTAMPTZ '2025-01-01 00:00:00+00' GROUP BY customerid
+), s AS (
+  SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY days_since DESC) - 1) // count(*) OVER () AS INTEGER) AS recency,
+         CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency,
+         CAST(1 + 5 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER () AS INTEGER) AS money
+  FROM c
+)
+SELECT *, concat(recency, frequency, money) AS segment FROM s
+"""

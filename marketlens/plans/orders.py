@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators import forecast
 from marketlens.operators import orders as ops
 from marketlens.operators import tables
 from marketlens.session import read_table, use_utc
@@ -89,6 +90,11 @@ def product_id_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.product_id_invalid(read_table(spark, data_dir, "catalog_products"))
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's sales of each product group in each state, for ordering stock."""
+    return forecast.forecast_next_month(forecast.monthly_sales(*_inputs(spark, data_dir)), "state", "group_name")
+
+
 # Order facts in SQL: lines parsed with the text-number rules, joined inner to
 # their order and their product.
 ORDER_FACTS_SQL = r"""
@@ -141,6 +147,38 @@ SELECT orderlineid, zipcode, productgroupname AS group_name, state,
 FROM ({EXACT_ORDER_FACTS_SQL}) f
 """
 
+DEMAND_FORECAST_SQL = f"""
+WITH RECURSIVE f AS (
+  SELECT state, productgroupname AS group_name, date_trunc('month', orderdate) AS month,
+         ROUND(numunits * line_totalprice, 3) AS value
+  FROM ({EXACT_ORDER_FACTS_SQL}) WHERE orderdate IS NOT NULL AND numunits * line_totalprice IS NOT NULL
+), months AS (
+  SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM f
+), s AS (
+  SELECT k.state, k.group_name, list(k.sales ORDER BY k.month) AS sales, CAST(max(k.month) + INTERVAL 1 MONTH AS DATE) AS forecast_month
+  FROM (
+    SELECT g.state, g.group_name, m.month, CAST(coalesce(sum(f.value), 0) AS DECIMAL(38,3)) AS sales
+    FROM (SELECT DISTINCT state, group_name FROM f) g CROSS JOIN months m
+    LEFT JOIN f ON f.state IS NOT DISTINCT FROM g.state AND f.group_name IS NOT DISTINCT FROM g.group_name AND f.month = m.month
+    GROUP BY ALL
+  ) k GROUP BY ALL HAVING count(*) >= 12
+), r AS (
+  SELECT *, 12 AS n, CAST(list_avg(sales[1:12]) AS DOUBLE) AS level,
+         list_transform(sales[1:12], lambda x: CAST(x AS DOUBLE) - list_avg(sales[1:12])) AS season
+  FROM s
+  UNION ALL
+  SELECT state, group_name, sales, forecast_month, n + 1, new_level,
+         list_append(season[2:], 0.2::DOUBLE * (x - new_level) + 0.8::DOUBLE * season[1])
+  FROM (
+    SELECT *, CAST(sales[n + 1] AS DOUBLE) AS x,
+           0.3::DOUBLE * (CAST(sales[n + 1] AS DOUBLE) - season[1]) + 0.7::DOUBLE * level AS new_level
+    FROM r WHERE n < len(sales)
+  )
+)
+SELECT state, group_name, forecast_month, level + season[1] AS forecast, sales[n - 11] AS last_year
+FROM r WHERE n = len(sales)
+"""
+
 ORDER_TIME_BUCKET_SQL = r"""
 SELECT orderid, orderdate,
        to_timestamp(floor(epoch(orderdate) / 600) * 600) AS window_start,

@@ -1,10 +1,13 @@
-"""Text queries over ``documents.text``."""
+"""Text queries over ``documents.text``; one also reads the post messages."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlens.operators import phrases
 from marketlens.operators import text as ops
+from marketlens.plans import posts
 from marketlens.session import read_table
 
 KEYWORD = "data"
@@ -40,6 +43,12 @@ def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.line_tokens(_docs(spark, data_dir))
 
 
+def line_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that mention what people post about: every hashtag, without its ``#``, looked up in every line."""
+    topics = posts.hashtags(spark, data_dir).select(F.expr("substring(hashtag, 2)").alias("phrase"))
+    return phrases.phrases_in_lines(_docs(spark, data_dir), topics)
+
+
 TOKENS_SQL = r"""
 SELECT token FROM (SELECT unnest(string_split_regex(text, '[ \n]')) AS token FROM documents)
 WHERE token <> ''
@@ -65,3 +74,14 @@ LINE_TOKENS_SQL = f"""
 SELECT doc_id, toks AS tokens, CAST(len(toks) AS INTEGER) AS n_tokens, lower(toks[1]) AS first_token
 FROM (SELECT doc_id, list_filter(string_split(line, ' '), lambda x: x <> '') AS toks FROM ({LINES_SQL}))
 """
+
+LINE_PHRASE_SEARCH_SQL = f"""
+SELECT doc_id, phrase, count(*) AS lines, CAST(sum(n) AS BIGINT) AS matches
+FROM (
+  SELECT doc_id, phrase,
+         len(list_filter(range(1, length(line) + 1), lambda i: substring(line, i, length(phrase)) = phrase)) AS n
+  FROM ({LINES_SQL}) JOIN (SELECT DISTINCT substring(hashtag, 2) AS phrase FROM ({posts.HASHTAGS_SQL}))
+    ON phrase <> '' AND contains(line, phrase)
+)
+GROUP BY doc_id, phrase
+"""
