@@ -41,7 +41,8 @@ def phrases_in_lines(docs: DataFrame, phrases: DataFrame, pass_chars: int = PASS
 
 
 def _search(docs: DataFrame, phrases: DataFrame) -> DataFrame:
-    sent = docs.sparkSession.sparkContext.broadcast([row["phrase"] for row in phrases.collect()])
+    # One pass of phrases, bounded by its number of characters.
+    sent = docs.sparkSession.sparkContext.broadcast(phrases.agg(F.collect_list("phrase")).first()[0])
 
     def search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = ahocorasick.Automaton()

@@ -108,8 +108,9 @@ def post_kpi_window(posts: DataFrame) -> DataFrame:
     Planned as the grouped counts joined back on a null-safe key instead of a
     window: counting is combined map-side and the counts table (one row per
     day and quarter hour) is broadcast back once its size is checked, so a
-    busy quarter hour never lands in a single task."""
-    slotted = with_slot(posts)
+    busy quarter hour never lands in a single task.  The few fields that both
+    sides use are saved first, so each message is parsed once."""
+    slotted = materialize(with_slot(posts).select("id", "retweetCount", "event_day", "slot"))
     counts = broadcast_if_small(
         slotted.groupBy("event_day", "slot")
         .agg(*kpi_aggregates())

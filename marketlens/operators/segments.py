@@ -50,10 +50,8 @@ def values_at(measures: DataFrame, shares: int) -> dict[str, list]:
     upto = F.sum("n").over(Window.partitionBy("measure", "range", "share").orderBy("value")) + F.col("before")
     ordered = counted.join(F.broadcast(wanted.drop("upto", "total")), ["measure", "range"]).withColumn("upto", upto)
     ends = ordered.where("upto >= rank").groupBy("measure", "share").agg(F.min("value").alias("value"))
-    found: dict[str, list] = {}
-    for row in ends.orderBy("measure", "share").collect():
-        found.setdefault(row["measure"], []).append(row["value"])
-    return found
+    by_measure = ends.groupBy("measure").agg(F.sort_array(F.collect_list("value")).alias("ends"))
+    return by_measure.agg(F.map_from_entries(F.collect_list(F.struct("measure", "ends")))).first()[0]
 
 
 def segment_customers(orders: DataFrame, as_of: dt.date | str) -> DataFrame:

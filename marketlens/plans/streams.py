@@ -86,7 +86,7 @@ def hashtag_window_stream(spark: SparkSession, data_dir: str, delay: str = "1 da
     """French hashtags per sliding 3-minute window advancing by 15 seconds."""
     out, ckpt = fresh_path(spark, "hashtag-windows"), fresh_path(spark, "hashtag-windows-checkpoint")
     sinks.run(hashtag_windows_job(_posts_stream(spark, data_dir), out, ckpt, delay))
-    return sinks.latest_versions(spark, out, ["window_start", "hashtag"])
+    return jobs.hashtag_windows(sinks.latest_versions(spark, out, ["slice_start", "hashtag"]))
 
 
 def tracked_term_stream(spark: SparkSession, data_dir: str, terms=TRACKED_TERMS) -> DataFrame:
@@ -404,9 +404,9 @@ def hashtag_windows_job(
     partitions: int | None = None,
 ):
     """The French hashtag window job over any message stream; updated
-    (window, hashtag) counts go to per-batch folders of ``out``."""
+    (slice, hashtag) counts, which ``jobs.hashtag_windows`` adds up, go to per-batch folders of ``out``."""
     return sinks.batch_folders(
-        jobs.hashtag_windows(messages, delay),
+        jobs.hashtag_slices(messages, delay),
         out,
         checkpoint,
         output_mode="update",

@@ -11,6 +11,9 @@ from marketlens.functions.text import hashtags as split_hashtags
 from marketlens.operators import posts as post_ops
 from marketlens.operators.zipcodes import parse_zipcodes
 
+# How far sliding windows advance.
+SLIDE_SECONDS = 15
+
 
 def values(messages: DataFrame) -> DataFrame:
     """Each message's value as text; nothing parsed."""
@@ -67,26 +70,26 @@ def post_kpis_by_window(messages: DataFrame, delay: str, length: str = "15 minut
     )
 
 
-def hashtag_windows(
-    messages: DataFrame,
-    delay: str,
-    lang: str = "fr",
-    length: str = "3 minutes",
-    slide: str = "15 seconds",
-) -> DataFrame:
-    """Hashtag occurrences per sliding event-time window of one language."""
+def hashtag_slices(messages: DataFrame, delay: str, lang: str = "fr", seconds: int = SLIDE_SECONDS) -> DataFrame:
+    """Hashtag occurrences of one language per slice of ``seconds``, from which
+    :func:`hashtag_windows` makes sliding windows: state and shuffle hold one
+    count for each slice, not one for each window that it lies in."""
     posts = post_ops.filter_languages(post_ops.parse_posts(messages, fields=("event_date", "lang", "text")), [lang]).where(
         F.col("event_date").isNotNull()
     )
     tags = posts.select("event_date", F.explode(split_hashtags("text")).alias("hashtag"))
-    w = F.window("event_date", length, slide)
-    counts = tags.withWatermark("event_date", delay).groupBy(w.alias("w"), "hashtag").count()
-    return counts.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "hashtag",
-        "count",
-    )
+    slices = F.window("event_date", f"{seconds} seconds")
+    counts = tags.withWatermark("event_date", delay).groupBy(slices.alias("w"), "hashtag").count()
+    return counts.select(F.col("w.start").alias("slice_start"), "hashtag", "count")
+
+
+def hashtag_windows(slices: DataFrame, length_seconds: int = 180, seconds: int = SLIDE_SECONDS) -> DataFrame:
+    """Hashtag occurrences per window that starts with any slice and lasts ``length_seconds``."""
+    span = lambda n: F.make_dt_interval(secs=F.lit(n))
+    starts = F.sequence(F.col("slice_start") - span(length_seconds - seconds), F.col("slice_start"), span(seconds))
+    placed = slices.select(F.explode(starts).alias("window_start"), "hashtag", "count")
+    counts = placed.groupBy("window_start", "hashtag").agg(F.sum("count").alias("count"))
+    return counts.select("window_start", (F.col("window_start") + span(length_seconds)).alias("window_end"), "hashtag", "count")
 
 
 def tracked_posts(messages: DataFrame, terms, topic: str = "tracked-posts") -> DataFrame:

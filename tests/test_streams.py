@@ -57,7 +57,9 @@ def _post(spark, rows):
 
 def test_one_hashtag_falls_in_twelve_windows(spark):
     df = _post(spark, [("1", "2024-03-01T10:00:07Z", "go #x")])
-    got = jobs.hashtag_windows(df, "1 day").collect()
+    slices = jobs.hashtag_slices(df, "1 day")
+    got = jobs.hashtag_windows(slices).collect()
+    assert slices.count() == 1
     assert len(got) == 12 and {r["count"] for r in got} == {1}
 
 
