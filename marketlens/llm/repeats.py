@@ -114,12 +114,12 @@ class Block:
 def _publish(block: int, found: np.ndarray, bits: int, kind: str) -> pd.DataFrame:
     """The distinct names of a block by bucket, and which occur in it twice or more."""
     distinct, counts = np.unique(found, return_counts=True)
-    ends = np.searchsorted(distinct >> np.uint64(64 - bits), np.arange(1 << bits), "right")
+    # Only buckets that have names are visited: a large corpus has many more than a block fills.
+    buckets, first = np.unique(distinct >> np.uint64(64 - bits), return_index=True)
     rows = []
-    for bucket, (a, b) in enumerate(zip(np.r_[0, ends], ends)):
-        if a < b:
-            kept = distinct[a:b] if kind == "<u8" else distinct[a:b] >> np.uint64(32 - bits)
-            rows.append((bucket, block, kept.astype(kind).tobytes(), np.packbits(counts[a:b] > 1).tobytes()))
+    for bucket, a, b in zip(buckets.tolist(), first, np.append(first[1:], len(distinct))):
+        kept = distinct[a:b] if kind == "<u8" else distinct[a:b] >> np.uint64(32 - bits)
+        rows.append((bucket, block, kept.astype(kind).tobytes(), np.packbits(counts[a:b] > 1).tobytes()))
     return pd.DataFrame(rows, columns=["bucket", "block", "names", "twice"])
 
 
