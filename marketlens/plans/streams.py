@@ -33,9 +33,7 @@ FILES_PER_BATCH = 1000
 
 def _posts_stream(spark: SparkSession, data_dir: str, table: str = "post_messages") -> DataFrame:
     use_utc(spark)
-    return sources.message_files(
-        spark, data_dir, pattern=f"{table}.parquet", max_files_per_trigger=FILES_PER_BATCH
-    )
+    return sources.message_table(spark, data_dir, table, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def _append_and_read(spark: SparkSession, stream: DataFrame, label: str, trigger=None) -> DataFrame:

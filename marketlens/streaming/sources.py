@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.schemas import ENVELOPE
+from marketlens.session import table_path
 
 
 def message_files(
@@ -25,6 +26,15 @@ def message_files(
     return reader.load(folder)
 
 
+def message_table(
+    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Message envelopes of a named table of a data folder: one Parquet file, or a folder of them."""
+    # Only a path with a pattern may stand for a file as well as for a folder; braces match the name alone.
+    path = table_path(data_dir, f"{{{name}}}")
+    return message_files(spark, path, pattern="*", max_files_per_trigger=max_files_per_trigger)
+
+
 def broker_messages(
     spark: SparkSession,
     servers: str,

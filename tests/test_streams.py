@@ -26,6 +26,25 @@ def test_matches_sql(spark, query, sql, folder):
     assert_same_rows(query(spark, folder), duck(folder), sql)
 
 
+@pytest.fixture(scope="module")
+def tables_in_parts(spark, tmp_path_factory):
+    """Message tables as folders of several files."""
+    folder = str(tmp_path_factory.mktemp("parts"))
+    for name in ("post_messages", "zipcode_messages"):
+        spark.read.parquet(f"{data_dir('0.001')}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+IN_PARTS = [
+    (streams.author_sessions_stream, streams.AUTHOR_SESSIONS_STREAM_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", IN_PARTS, ids=[c[0].__name__ for c in IN_PARTS])
+def test_reads_a_table_of_several_files(spark, tables_in_parts, query, sql):
+    assert_same_rows(query(spark, tables_in_parts), duck(data_dir("0.001")), sql)
+
+
 def test_event_time_kpis_equal_batch_kpis(spark):
     folder = data_dir("0.01")
     batch = posts.post_kpis(spark, folder).where("event_day IS NOT NULL")
