@@ -137,7 +137,7 @@ def zipcode_stream_consumer(spark: SparkSession, data_dir: str, view: str = "zip
     shared as a global view and each batch leaves an offset audit."""
     use_utc(spark)
     out, audit = fresh_path(spark, "zipcode-rows"), fresh_path(spark, "zipcode-audit")
-    messages = sources.message_files(spark, data_dir, pattern="zipcode_messages.parquet")
+    messages = sources.message_table(spark, data_dir, "zipcode_messages")
     stream = messages.select(
         "topic", "partition", "offset", F.col("value").cast("string").alias("value")
     )
