@@ -37,8 +37,8 @@ LEAST = 12
 SEPARATORS = "=/.+-"
 _SEPARATOR = re.compile(f"[{SEPARATORS}]")
 _SEPARATES = np.array([chr(b) in SEPARATORS for b in range(256)])
-# Examples of each kind that formats are learnt from.  Longer ones are learnt apart,
-# by so many characters at their start; what follows may be any run.
+# Examples of each kind that formats are learnt from.  Those with more characters than
+# this are learnt apart, from as many characters in all as the others have at most.
 EXAMPLES, HEAD = 600, 128
 # Runs beyond that, such as embedded images, have too many parts to score each alone.
 LONG_RUN = 1000
@@ -90,8 +90,8 @@ def _after_separator(text: str, first: int, end: int) -> int:
 
 
 class Formats(NamedTuple):
-    """Automata of the credential kinds that have examples, of the starts of long
-    credentials, and of plain text."""
+    """Automata of the credential kinds that have examples, of long credentials, which
+    may end anywhere, and of plain text."""
 
     credentials: list[Automaton]
     heads: list[Automaton]
@@ -102,9 +102,9 @@ def learn_formats(docs: DataFrame, examples: int = EXAMPLES) -> Formats:
     """Infers the formats of credentials from those that the patterns find.
 
     Each kind is learnt from at most ``examples`` distinct strings of up to 128
-    characters and as many starts of longer ones, those with the smallest CRC-32 of
-    the whole table.  The other candidates and their parts give as many examples of
-    plain text.
+    characters and from longer ones, of which one gives 1,000 characters at most; those
+    with the smallest CRC-32 of the whole table.  The other candidates and their parts
+    give as many examples of plain text.
     """
 
     def sample(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,7 +114,7 @@ def learn_formats(docs: DataFrame, examples: int = EXAMPLES) -> Formats:
                 taken = matches(text)
                 for _, kind, _, value in taken:
                     name = PATTERNS[kind][0]
-                    found.setdefault(name if len(value) <= HEAD else f"{name} head", set()).add(value[:HEAD])
+                    found.setdefault(name if len(value) <= HEAD else f"{name} long", set()).add(value[:LONG_RUN])
                 for first, end in candidates(text, taken):
                     parts = [text[first:end], *_SEPARATOR.split(text[first:end])]
                     found.setdefault(PLAIN, set()).update(part[:HEAD] for part in parts if len(part) >= LEAST)
@@ -131,10 +131,12 @@ def learn_formats(docs: DataFrame, examples: int = EXAMPLES) -> Formats:
     def automaton(kind: str, whole: bool = True) -> Automaton | None:
         first = rows.where(F.col("kind") == kind).select("rank", "value").distinct().orderBy("rank", "value").limit(examples)
         values = [row["value"].encode() for row in first.collect()]
+        within = np.cumsum([len(value) for value in values]) <= examples * HEAD
+        values = [value for value, fits in zip(values, within, strict=True) if fits or value is values[0]]
         return Automaton(values, whole=whole) if values else None
 
     learnt = [automaton(kind) for kind, *_ in PATTERNS]
-    heads = [automaton(f"{kind} head", whole=False) for kind, *_ in PATTERNS]
+    heads = [automaton(f"{kind} long", whole=False) for kind, *_ in PATTERNS]
     return Formats([a for a in learnt if a], [a for a in heads if a], automaton(PLAIN))
 
 
@@ -152,33 +154,30 @@ def _fitting(runs: list[bytes], formats: Formats, margin: float) -> Iterator[tup
     start = np.flatnonzero(border[:-1])
     stop = stops[np.searchsorted(stops, start, "right")]
     border[:-1] |= separates
+    # A full stop that ends a run ends a sentence, not a long credential.
+    last_of = stops - [len(run) - len(run.rstrip(b".")) for run in runs]
+    inside = border.copy()
+    for last, end in zip(last_of, stops, strict=True):
+        inside[last + 1 : end + 1] = False
+    inside[last_of] = True
+    kinds = [(a, border, LEAST) for a in formats.credentials] + [(a, inside, HEAD + 1) for a in formats.heads]
     long = size > LONG_RUN
     likely: dict[tuple[int, int], None] = {}
     for run in np.flatnonzero(long):
         first, last = stops[run] - size[run], stops[run]
         may_start = np.isin(np.arange(first, last + 1), start)
-        for automaton in formats.credentials:
-            made = likeliest(runs[run], may_start, border[first : last + 1], automaton, formats.plain, _UNSEEN_PLAIN, LEAST)
+        for automaton, may_end, least in kinds:
+            made = likeliest(runs[run], may_start, may_end[first : last + 1], automaton, formats.plain, _UNSEEN_PLAIN, least)
             likely |= {(int(first + a), int(first + b)): None for a, b, score in made if score >= margin}
     short = ~long[np.searchsorted(stops, start, "right")]
-    best: dict[tuple[int, int], tuple[float, int]] = {}  # log-likelihood, and the end of what it is of
-    for automaton in formats.credentials:
-        for first, end, score in zip(*automaton.accepted(data, start[short], stop[short], border), strict=True):
-            if end - first >= LEAST:
-                best[first, end] = max(best.get((first, end), (-np.inf, end)), (score, end))
-    last_of = stops - [len(run) - len(run.rstrip(b".")) for run in runs]
-    for automaton in formats.heads:
-        # Each start is followed for a fixed length.
-        whole = np.zeros(len(data) + 1, bool)
-        whole[start[start + HEAD < stop] + HEAD] = True
-        for first, end, score in zip(*automaton.accepted(data, start, np.minimum(stop, start + HEAD), whole), strict=True):
-            if end - first == HEAD:
-                last = int(last_of[np.searchsorted(stops, first, "right")])
-                best[first, last] = max(best.get((first, last), (-np.inf, end)), (score, end))
-    spans = list(best)
-    texts = [data[first : best[first, last][1]].tobytes() for first, last in spans]
+    best: dict[tuple[int, int], float] = {}
+    for automaton, may_end, least in kinds:
+        for first, end, score in zip(*automaton.accepted(data, start[short], stop[short], may_end), strict=True):
+            if end - first >= least:
+                best[first, end] = max(best.get((first, end), -np.inf), score)
+    texts = [data[first:end].tobytes() for first, end in best]
     plain = formats.plain.score(texts, _UNSEEN_PLAIN) if formats.plain and texts else [-np.inf] * len(texts)
-    likely |= {span: None for span, against in zip(spans, plain, strict=True) if best[span][0] - against >= margin}
+    likely |= {span: None for span, against in zip(best, plain, strict=True) if best[span] - against >= margin}
     used = np.zeros(len(data), bool)
     for first, last in sorted(likely, key=lambda span: (span[0] - span[1], span)):
         if not used[first:last].any():
