@@ -93,6 +93,8 @@ def same_places(listings: DataFrame) -> DataFrame:
     places = groups(similar_names(forms))
     placed = forms.join(places, "node", "left").withColumn("place_id", F.coalesce("first", "node"))
     sizes = placed.groupBy("place_id").agg(F.sum("n").alias("listings"))
-    return rows.join(placed.join(sizes, "place_id").select("block", "name", "place_id", "listings"), ["block", "name"]).select(
+    found = placed.join(sizes, "place_id").select("block", "name", "place_id", "listings")
+    # The listings are many times larger than their compressed files, by which Spark would choose a broadcast.
+    return rows.join(found.hint("merge"), ["block", "name"]).select(
         "id", "place_id", "listings"
     )

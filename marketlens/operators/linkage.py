@@ -21,26 +21,36 @@ def similar_names(names: DataFrame) -> DataFrame:
     """Pairs ``a`` and ``b`` of different rows of one ``block`` whose ``name`` differs by at most ``EDITS`` edits.
 
     ``names`` has ``node``, ``block`` and ``name``, each pair of the last two once.
-    With two edits, one of three pieces of the shorter name is left whole in the other,
-    at most two places away.  So only names that share such a piece are compared, and
-    no pair is missed.
+    With two edits, one of three pieces of the shorter name is left whole in the other.
+    Either no edit lies before the first piece or behind the last one, which then keeps its
+    place from that end, or both have one and the middle piece moved by at most one place.
+    So only names that share a piece in such a place are compared, and no pair is missed.
     """
-    length = F.length("name")
-    own = [F.struct(F.lit(i).alias("piece"), F.substring("name", start + 1, size).alias("text")) for i, (start, size) in enumerate(
-        _piece(length, i) for i in range(EDITS + 1)
-    )]
-    shorter = names.select("block", F.col("node").alias("a"), F.col("name").alias("name_a"), length.alias("length"), F.inline(F.array(*own)))
+    names = names.withColumn("length", F.length("name"))
+    length = F.col("length")
+
+    def key(shorter_length: Column, piece: int, shift: int = 0) -> Column:
+        """Stands for a piece of a shorter name, and for the same text in a longer one."""
+        start, size = _piece(shorter_length, piece)
+        return F.xxhash64("block", shorter_length, F.lit(piece), F.substring("name", start + shift + 1, size))
+
+    own = F.array(*(key(length, i) for i in range(EDITS + 1)))
     found = []
     for less in range(EDITS + 1):
         for i in range(EDITS + 1):
             start, size = _piece(length - less, i)
-            for shift in range(-EDITS, EDITS + 1):
+            for shift in range(max(-i, less - EDITS + i), min(i, less + EDITS - i) + 1):
                 inside = (length >= less) & (start + shift >= 0) & (start + shift + size <= length)
-                text = F.substring("name", start + shift + 1, size)
-                found.append(F.when(inside, F.struct((length - less).alias("length"), F.lit(i).alias("piece"), text.alias("text"))))
-    pieces = F.array_distinct(F.array_compact(F.array(*found)))
-    longer = names.select("block", F.col("node").alias("b"), F.col("name").alias("name_b"), F.inline(pieces))
-    pairs = shorter.join(longer, ["block", "length", "piece", "text"]).where("a != b")
+                found.append(F.when(inside, key(length - less, i, shift)))
+    inside_longer = F.array_distinct(F.array_compact(F.array(*found)))
+
+    def side(letter: str, keys: Column) -> DataFrame:
+        renamed = [F.col(c).alias(f"{c}_{letter}") for c in ("block", "name", "length")]
+        return names.select(F.col("node").alias(letter), *renamed, F.explode(keys).alias("key"))
+
+    # Spark's estimate leaves out that every name becomes many rows, so a broadcast could fill the driver.
+    pairs = side("a", own).hint("merge").join(side("b", inside_longer), "key")
+    pairs = pairs.where("block_a = block_b AND (length_a < length_b OR length_a = length_b AND a < b)")
     return pairs.where(F.levenshtein("name_a", "name_b", EDITS) >= 0).select("a", "b").distinct()
 
 

@@ -1,5 +1,6 @@
 """Places listed under several spellings, against a comparison of all pairs."""
 
+import itertools
 import random
 
 import pytest
@@ -70,6 +71,21 @@ def test_listings_without_accents(spark, folder):
     check(listed.union(plain))
 
 
+def test_no_pair_of_short_names_is_missed(spark):
+    names = ["".join(letters) for n in range(7) for letters in itertools.product("ab", repeat=n)]
+    table = spark.createDataFrame([(name, "block", name) for name in names], "node string, block string, name string")
+    got = [frozenset(pair) for pair in linkage.similar_names(table).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == {frozenset(pair) for pair in itertools.combinations(names, 2) if edits(*pair) <= 2}
+
+
+def test_pieces_of_names_are_not_broadcast(spark, capsys):
+    # A small table by Spark's estimate, which leaves out that every name becomes many rows.
+    linkage.similar_names(spark.sql("SELECT * FROM VALUES ('1', 'a', 'rue'), ('2', 'a', 'rues') AS t(node, block, name)")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_a_long_chain_is_one_group(spark):
     links = [(f"{i:03}", f"{i + 1:03}") for i in range(60)] + [("900", "800")]
     got = {r["node"]: r["first"] for r in linkage.groups(spark.createDataFrame(links, "a string, b string")).collect()}
