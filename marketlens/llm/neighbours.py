@@ -34,8 +34,10 @@ PROJECTIONS, STOPS = 128, 64
 COLLISION, MARGIN = 0.8, 1.65
 HALF_WINDOW = NormalDist().inv_cdf((1 + COLLISION) / 2)
 THRESHOLD = math.floor(PROJECTIONS * COLLISION - MARGIN * math.sqrt(PROJECTIONS * COLLISION * (1 - COLLISION)))
-# The first searched distance, as a share of the greatest, and its growth.
-FIRST_REACH, GROWTH = 0.1, 1.25
+# Vectors compared with every query to choose its first searched distance, and its growth.
+SAMPLED, GROWTH = 512, 1.25
+# Greatest error of a quick inner product, as a share of the product of both lengths.
+ROUNDING = 1e-9
 
 FOUND = "query_id long, vec_id long, score double"
 
@@ -78,6 +80,15 @@ class Arrays:
         windows = self.before[each, last] ^ self.before[each, np.maximum(first, 0)]
         return at_least(THRESHOLD, counted(windows))
 
+    def promising(self, colliding: np.ndarray, query_id: int, query: np.ndarray, best: np.ndarray) -> np.ndarray:
+        """Which members of a bit set can be among the best of a query, given the scores of its best so far."""
+        some = np.flatnonzero(np.unpackbits(colliding.view(np.uint8), bitorder="little"))
+        some = some[self.ids[some] != query_id]
+        scores = self.vectors[some] @ query
+        least = np.partition(np.concatenate([best, scores]), -len(best))[-len(best)]
+        # A product of a matrix rounds equal vectors differently, so those just below stay in.
+        return some[scores >= least - ROUNDING * self.length * math.sqrt(query @ query)]
+
 
 def counted(sets: np.ndarray) -> list[np.ndarray]:
     """How many of the bit sets along axis 1 (a power of two) hold each member, as the
@@ -128,20 +139,28 @@ class Best:
 def search(arrays: Arrays, query_ids: np.ndarray, queries: np.ndarray, best: Best) -> None:
     """Adds the vectors of the arrays that are among the best of any query.
 
-    Windows start at the distance of the last neighbour known so far, or narrow where
-    there are too few, and grow until they reach as far as the last neighbour found.
+    Windows start at the distance of the last neighbour known so far.  Where there are too
+    few, they start where a sample of the vectors lets expect it.  They grow until they
+    reach as far as the last neighbour found.
     """
     lengths = np.sqrt((queries**2).sum(axis=1))
     scaled = queries * (arrays.length / lengths)[:, None]
     greatest = 2 * arrays.length
 
-    def last_distance() -> np.ndarray:
-        """Of the last neighbour; negative if no vector here can be nearer."""
-        square = 2 * arrays.length * (arrays.length - best.scores[:, -1] / lengths)
+    def distance(scores: np.ndarray) -> np.ndarray:
+        """Of the vectors with these scores; negative if no vector here can be as near."""
+        square = 2 * arrays.length * (arrays.length - scores / lengths)
         return np.sign(square) * np.sqrt(np.abs(square))
 
+    def last_distance() -> np.ndarray:
+        return distance(best.scores[:, -1])
+
     needed = last_distance()
-    reach = np.where(needed <= greatest, needed, FIRST_REACH * greatest)
+    sample = arrays.vectors[:: -(-len(arrays.ids) // SAMPLED)]
+    # Besides the share of the neighbours, one more: the query itself can be in the sample.
+    rank = min(len(sample), math.ceil(best.scores.shape[1] * len(sample) / len(arrays.ids)) + 1)
+    expected = distance(np.partition(queries @ sample.T, -rank, axis=1)[:, -rank])
+    reach = np.where(needed <= greatest, needed, np.clip(expected, 0, greatest))
     seen = np.zeros((len(queries), len(arrays.everything)), np.uint64)
     waiting = np.flatnonzero(needed >= 0)
     while len(waiting):
@@ -151,9 +170,8 @@ def search(arrays: Arrays, query_ids: np.ndarray, queries: np.ndarray, best: Bes
             near[reach[some] >= greatest] = arrays.everything
             new = near & ~seen[some]
             seen[some] |= near
-            place, vector = np.nonzero(np.unpackbits(new.view(np.uint8), axis=1, bitorder="little"))
-            other = arrays.ids[vector] != query_ids[some[place]]
-            place, vector = place[other], vector[other]
+            found = [arrays.promising(bits, query_ids[q], queries[q], best.scores[q]) for bits, q in zip(new, some)]
+            place, vector = np.repeat(np.arange(len(some)), [len(x) for x in found]), np.concatenate(found)
             best.add(some, place, arrays.ids[vector], (arrays.vectors[vector] * queries[some[place]]).sum(axis=1))
         waiting = waiting[(last_distance()[waiting] > reach[waiting]) & (reach[waiting] < greatest)]
         reach[waiting] *= GROWTH

@@ -101,3 +101,16 @@ def test_counted_members():
     for threshold in (0, 1, 30, 33, 64):
         bits = np.unpackbits(neighbours.at_least(threshold, digits).view(np.uint8), axis=1, bitorder="little")
         assert (bits == (sets.sum(axis=1) >= threshold)).all()
+
+
+def test_few_passes_find_the_neighbours(monkeypatch):
+    passes, colliding = [], neighbours.Arrays.colliding
+    monkeypatch.setattr(neighbours.Arrays, "colliding", lambda self, q, reach: passes.append(len(q)) or colliding(self, q, reach))
+    rng = np.random.default_rng(6)
+    vectors, asked = rng.standard_normal((4000, 32)), rng.standard_normal((60, 32))
+    arrays = neighbours.Arrays(np.arange(4000), vectors, rng.standard_normal((33, neighbours.PROJECTIONS)))
+    best = neighbours.Best(60, 20)
+    neighbours.search(arrays, np.full(60, -1), asked, best)
+    want = np.argsort(-(asked @ vectors.T), axis=1)[:, :20]
+    assert sum(len({*a} & {*b}) for a, b in zip(best.ids.tolist(), want.tolist())) >= 0.95 * want.size
+    assert sum(passes) <= 4 * len(asked)
