@@ -151,6 +151,17 @@ def read_text(spark: SparkSession, paths, line_sep: str = "\n") -> DataFrame:
     return spark.read.option("lineSep", line_sep).text(_paths(paths))
 
 
+def read_small_texts(spark: SparkSession, paths) -> DataFrame:
+    """Lines of many small UTF-8 text files (``value``), without a last line after a final newline.
+
+    Opening a file line by line, or starting a task for a few files, takes longer than
+    reading some kilobytes.  So files are read whole, in at most as many tasks as a shuffle has."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = spark.read.format("binaryFile").load(_paths(paths)).where("length > 0").coalesce(tasks)
+    text = F.regexp_replace(F.col("content").cast("string"), r"\n\z", "")
+    return found.select(F.explode(F.split(text, "\n")).alias("value"))
+
+
 def write_text(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write a one-column text table, one line per row."""
     out = df.repartition(1) if single_file else df

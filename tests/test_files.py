@@ -157,3 +157,13 @@ def test_line_splittable_csv_spreads_one_file_over_tasks(spark, tmp_path):
         assert split.count() == whole.count() == 90_000
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_many_small_texts_are_read_in_few_tasks(spark, tmp_path):
+    texts = ["one line", "ends\n", "\n", "", "é\r\n\n", "two\n\nlines", "\ufeffmark\nkept"]
+    for n in range(40 * len(texts)):
+        (tmp_path / f"{n}.txt").write_bytes(texts[n % len(texts)].encode())
+    lines = files.read_small_texts(spark, str(tmp_path))
+    want = ["one line", "ends", "", "é\r", "", "two", "", "lines", "\ufeffmark", "kept"]
+    assert sorted(r.value for r in lines.collect()) == sorted(40 * want)
+    assert lines.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
